@@ -123,3 +123,31 @@ def rank_within(
     return out.withColumn(rank_col, F.col("__before") + F.col("__mid") - F.col("__first") + 1).drop(
         "__pid", "__mid", "__first", "__before"
     )
+
+
+def max_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value_col: str,
+    out_col: str = "max_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the greatest non-null ``value_col`` among earlier rows of the same group.
+
+    A running maximum over a whole group would need the group in one task.
+    Instead the rows are range-partitioned on (group, order) into slices;
+    each slice computes its own running maximum, and a small table of slice
+    maxima, scanned per group, supplies what came before the slice.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group_cols] + list(order_cols)
+    base = df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id())
+    local = Window.partitionBy("__pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = base.withColumn("__local", F.max(value_col).over(local))
+    tops = base.groupBy("__pid", *group_cols).agg(F.max(value_col).alias("__top"))
+    earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.withColumn("__prior", F.max("__top").over(earlier)).drop("__top")
+    out = null_safe_join(sliced, tops, ["__pid", *group_cols])
+    return out.withColumn(out_col, F.greatest("__local", "__prior")).drop("__pid", "__local", "__prior")
