@@ -10,11 +10,12 @@ Python: Spark has no 128-bit integer, and ``conv`` overflows past 2^64.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardstream.functions.order import col_of
+from shardstream.session import ship_package
 
 MAX_HASH_KEY = (1 << 128) - 1
 
@@ -36,6 +37,7 @@ def _decimal_to_hex_udf(values: pd.Series) -> pd.Series:
 
 def hex_of_decimal(c: str | Column) -> Column:
     """Column: a decimal hash key in hex, null when it is not a valid key."""
+    ship_package(SparkSession.active())
     return _decimal_to_hex_udf(col_of(c))
 
 

@@ -18,6 +18,7 @@ from shardstream.operators.offsets import positions_document
 from shardstream.operators.positions import SHARD_KEY, upper_types
 from shardstream.operators.unpack import PHYSICAL_KEY, distinct_records, unpack
 from shardstream.plans.reads import PINNED_NOW
+from shardstream.schema import USER_COLUMNS
 from shardstream.session import run_dir
 from shardstream.sources import tables
 
@@ -130,7 +131,7 @@ def fetch_limit(spark: SparkSession, folder: str) -> DataFrame:
     recs = distinct_records(tables.records(spark, folder).filter(F.col("streamName") == "telemetry-ingest"))
     taken = progress.page_prefix(recs, PAGE_SIZE, MAX_USER_RECORDS).select(*PHYSICAL_KEY, "page")
     picked = recs.join(taken, PHYSICAL_KEY, "left_semi")
-    return unpack(picked).join(taken, PHYSICAL_KEY)
+    return unpack(picked).join(taken, PHYSICAL_KEY).select(*USER_COLUMNS, "page")
 
 
 def _batched(spark: SparkSession, folder: str, consumer: str):
