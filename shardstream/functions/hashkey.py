@@ -48,7 +48,7 @@ def is_valid_decimal_key(c: str | Column) -> Column:
     compared against 2^128 - 1 as an equal-length string.
     """
     c = col_of(c)
-    digits = c.rlike("^[0-9]+$")
+    digits = c.rlike(r"^[0-9]+\z")
     stripped = F.regexp_replace(c, "^0+(?=[0-9])", "")
     fits = (F.length(stripped) < 39) | (
         (F.length(stripped) == 39) & (stripped <= F.lit(str(MAX_HASH_KEY)))

@@ -16,6 +16,12 @@ from shardstream.session import run_dir
 from shardstream.sources import tables
 
 
+# Reference SQL (DuckDB): physical records in the source's five columns.
+SOURCE_ROWS_SQL = """
+SELECT data, streamName, partitionKey, sequenceNumber, approximateArrivalTimestamp FROM stream_records
+"""
+
+
 def unpack_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every physical record unpacked into user records; repeats repeat."""
     return unpack(tables.records(spark, folder))

@@ -26,6 +26,87 @@ PAGE_SIZE = 250
 MAX_USER_RECORDS = 999
 
 
+# Reference SQL (DuckDB): parent links between listed shards, walked recursively.
+_LISTED_LINKS_SQL = """
+links AS (
+  SELECT streamName, shardId, parentShardId AS p FROM shard_listing WHERE parentShardId IS NOT NULL
+  UNION
+  SELECT streamName, shardId, adjacentParentShardId FROM shard_listing WHERE adjacentParentShardId IS NOT NULL
+), ll AS (
+  SELECT links.* FROM links JOIN shard_listing l ON l.streamName = links.streamName AND l.shardId = links.p
+), walk(streamName, shardId, ancestorId, depth) AS (
+  SELECT streamName, shardId, p, 1 FROM ll
+  UNION
+  SELECT w.streamName, w.shardId, ll.p, w.depth + 1
+  FROM walk w JOIN ll ON ll.streamName = w.streamName AND ll.shardId = w.ancestorId
+)
+"""
+
+# Reference SQL: every listed ancestor of every listed shard, with its shortest distance.
+SHARD_ANCESTRY_SQL = (
+    "WITH RECURSIVE "
+    + _LISTED_LINKS_SQL
+    + """
+SELECT streamName, shardId, ancestorId, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY ALL
+"""
+)
+
+# Reference SQL: each listed shard's generation (longest chain of listed ancestors).
+SHARD_GENERATION_SQL = (
+    "WITH RECURSIVE "
+    + _LISTED_LINKS_SQL
+    + """, g AS (
+  SELECT streamName, shardId, max(depth) AS generation FROM walk GROUP BY ALL
+), p AS (
+  SELECT streamName, shardId, count(*) AS parents FROM ll GROUP BY ALL
+)
+SELECT l.streamName, l.shardId, CAST(coalesce(g.generation, 0) AS INTEGER) AS generation,
+       l.endingSequenceNumber IS NULL AS is_open, CAST(coalesce(p.parents, 0) AS INTEGER) AS parents
+FROM shard_listing l
+LEFT JOIN g ON g.streamName = l.streamName AND g.shardId = l.shardId
+LEFT JOIN p ON p.streamName = l.streamName AND p.shardId = l.shardId
+"""
+)
+
+# Reference SQL: tracked, unfinished positions whose shard has left a non-empty listing.
+LOST_SHARDS_SQL = """
+SELECT p.consumer, p.streamName, p.shardId, upper(p.iteratorType) AS iteratorType, p.iteratorPosition
+FROM shard_positions p
+WHERE upper(p.iteratorType) <> 'SHARD_END'
+  AND p.streamName IN (SELECT streamName FROM shard_listing)
+  AND NOT EXISTS (SELECT 1 FROM shard_listing l WHERE l.streamName = p.streamName AND l.shardId = p.shardId)
+"""
+
+# Reference SQL: whether each stream's open shards tile [0, 2^128 - 1].
+SHARD_COVERAGE_SQL = """
+WITH o AS (
+  SELECT streamName, CAST(startingHashKey AS UHUGEINT) AS lo, CAST(endingHashKey AS UHUGEINT) AS hi
+  FROM shard_listing WHERE endingSequenceNumber IS NULL
+), s AS (
+  SELECT DISTINCT streamName FROM shard_listing
+), w AS (
+  SELECT *, lag(hi) OVER (PARTITION BY streamName ORDER BY lo) AS prev_hi,
+         row_number() OVER (PARTITION BY streamName ORDER BY lo) AS rn,
+         count(*) OVER (PARTITION BY streamName) AS n
+  FROM o
+), a AS (
+  SELECT streamName, count(*) AS open_shards,
+         sum(CASE WHEN prev_hi IS NOT NULL AND lo > prev_hi AND lo - prev_hi > 1 THEN 1 ELSE 0 END)
+         + max(CASE WHEN rn = 1 AND lo > 0 THEN 1 ELSE 0 END)
+         + max(CASE WHEN rn = n AND hi < CAST('340282366920938463463374607431768211455' AS UHUGEINT) THEN 1 ELSE 0 END)
+           AS gaps,
+         sum(CASE WHEN prev_hi IS NOT NULL AND lo <= prev_hi THEN 1 ELSE 0 END) AS "overlaps"
+  FROM w GROUP BY streamName
+)
+SELECT s.streamName,
+       CAST(coalesce(open_shards, 0) AS BIGINT) AS open_shards,
+       CAST(coalesce(gaps, 0) AS BIGINT) AS gaps,
+       CAST(coalesce(a."overlaps", 0) AS BIGINT) AS "overlaps",
+       coalesce(open_shards, 0) > 0 AND coalesce(gaps, 0) = 0 AND coalesce(a."overlaps", 0) = 0 AS is_complete
+FROM s LEFT JOIN a ON a.streamName = s.streamName
+"""
+
+
 def shard_ancestry(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed ancestor of every listed shard, with its shortest distance."""
     return lineage.ancestors(tables.listing(spark, folder)).select(

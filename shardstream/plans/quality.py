@@ -23,6 +23,52 @@ from shardstream.sources import tables
 RECORD_COLUMNS = ["data", "streamName", "partitionKey", "sequenceNumber", "approximateArrivalTimestamp", "shardId"]
 
 
+# Reference SQL (DuckDB, tables registered as views): each physical record once.
+DEDUPED_RECORDS_SQL = """
+SELECT DISTINCT data, streamName, partitionKey, sequenceNumber, approximateArrivalTimestamp, shardId
+FROM stream_records
+"""
+
+# Reference SQL: per shard, rows, distinct records, repeated rows and the most copies.
+REPLAY_REPORT_SQL = """
+WITH c AS (
+  SELECT streamName, shardId, sequenceNumber, count(*) AS copies
+  FROM stream_records GROUP BY streamName, shardId, sequenceNumber
+)
+SELECT streamName, shardId,
+       CAST(sum(copies) AS BIGINT) AS physical_rows,
+       CAST(count(*) AS BIGINT) AS distinct_records,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+       CAST(max(copies) AS INTEGER) AS max_copies
+FROM c GROUP BY streamName, shardId
+"""
+
+# Reference SQL: distinct records that break a log rule, with the first rule broken.
+INVALID_RECORDS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (streamName, shardId, sequenceNumber) * FROM stream_records
+), j AS (
+  SELECT d.*, l.startingSequenceNumber AS s0, l.endingSequenceNumber AS s1, l.streamName IS NOT NULL AS listed
+  FROM d LEFT JOIN shard_listing l ON l.streamName = d.streamName AND l.shardId = d.shardId
+), r AS (
+  SELECT streamName, shardId, sequenceNumber, CASE
+    WHEN NOT regexp_full_match(sequenceNumber, '[0-9]+')
+         OR (length(sequenceNumber) > 1 AND sequenceNumber LIKE '0%') THEN 'bad_sequence'
+    WHEN NOT listed THEN 'unlisted_shard'
+    WHEN length(sequenceNumber) < length(s0)
+         OR (length(sequenceNumber) = length(s0) AND sequenceNumber < s0) THEN 'before_shard_start'
+    WHEN s1 IS NOT NULL AND (length(sequenceNumber) > length(s1)
+         OR (length(sequenceNumber) = length(s1) AND sequenceNumber > s1)) THEN 'after_shard_end'
+    WHEN partitionKey IS NULL THEN 'null_key'
+    WHEN data IS NULL THEN 'null_data'
+    WHEN approximateArrivalTimestamp IS NULL THEN 'null_arrival'
+  END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
 def dedupe_replayed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each physical record once; repeated deliveries removed."""
     return distinct_records(tables.records(spark, folder)).select(*RECORD_COLUMNS)
@@ -54,7 +100,7 @@ def invalid_records(records: DataFrame, listing: DataFrame) -> DataFrame:
     ).dropDuplicates(SHARD_KEY)
     j = join_small(recs, bounds, SHARD_KEY, "left")
     seq = F.col("sequenceNumber")
-    bad_seq = ~seq.rlike("^[0-9]+$") | ((F.length(seq) > 1) & seq.startswith("0"))
+    bad_seq = ~seq.rlike(r"^[0-9]+\z") | ((F.length(seq) > 1) & seq.startswith("0"))
     reason = (
         F.when(bad_seq, F.lit("bad_sequence"))
         .when(F.col("__listed").isNull(), F.lit("unlisted_shard"))

@@ -11,6 +11,27 @@ from shardstream.session import run_dir
 from shardstream.sources import tables
 
 
+# Reference SQL (DuckDB): writer input as a key and payload.
+SINK_ROWS_PROJECTED_SQL = "SELECT partitionKey, data FROM sink_rows"
+
+# Reference SQL: writer rows the service would refuse, with the first rule each breaks.
+REFUSED_SINK_ROWS_SQL = """
+SELECT * FROM (
+  SELECT rowId, batchId, streamName, CASE
+    WHEN partitionKey IS NULL THEN 'null_key'
+    WHEN partitionKey = '' THEN 'empty_key'
+    WHEN length(partitionKey) > 256 THEN 'key_too_long'
+    WHEN data IS NULL THEN 'null_data'
+    WHEN octet_length(data) > 1048576 THEN 'data_too_large'
+    WHEN explicitHashKey IS NOT NULL AND NOT (
+      regexp_full_match(explicitHashKey, '[0-9]+') AND TRY_CAST(explicitHashKey AS UHUGEINT) IS NOT NULL
+    ) THEN 'bad_explicit_hash_key'
+  END AS reason
+  FROM sink_rows
+) WHERE reason IS NOT NULL
+"""
+
+
 def sink_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Writer input shaped to a string partitionKey and binary data; bad schemas fail first."""
     return to_sink_rows(tables.sink_rows(spark, folder))
