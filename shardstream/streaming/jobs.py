@@ -281,7 +281,13 @@ def skip_replayed_batch(spark: SparkSession, folder: str) -> DataFrame:
     for attempt in range(2):
         src = tables.stream_sink_rows(spark, folder)
         writer = write_stream(
-            src, target, listing, f"{base}/checkpoint-{attempt}", batch_col="batchId", row_id_col="rowId"
+            src,
+            target,
+            listing,
+            f"{base}/checkpoint-{attempt}",
+            batch_col="batchId",
+            row_id_col="rowId",
+            explicit_keys=True,
         )
         run_available(writer)
     written = spark.read.parquet(target).select(*RECORDS_SCHEMA.names)
