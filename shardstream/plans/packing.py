@@ -8,11 +8,12 @@ byte and entry limit, as a producer must before sending to the service.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardstream.functions.frames import is_frame_candidate
 from shardstream.functions.order import rank_within, seq_sort
+from shardstream.operators.greedy import greedy_frames
 from shardstream.operators.pack import encode_frames, pack
 from shardstream.operators.positions import select_from
 from shardstream.operators.unpack import distinct_records, unpack
@@ -94,3 +95,45 @@ def pack_round_trip(spark: SparkSession, log: DataFrame, per_frame: int) -> Data
         "entries",
         (F.coalesce(F.col("same"), F.lit(False)) & F.col("digests")).alias("roundtrip_ok"),
     )
+
+
+def pack_by_size(rows: DataFrame, order_col: str, max_bytes: int, max_entries: int) -> DataFrame:
+    """Pack rows (order_col, partitionKey, data) in order into frames of at most
+    ``max_bytes`` bytes and ``max_entries`` entries; a record too large for any
+    frame gets one of its own. Partition keys must be distinct.
+
+    Returns frame_index, first (the first record's order value), entries,
+    frame_bytes and data (the frame).
+    """
+    sizes = rows.select(
+        order_col, F.octet_length("partitionKey").alias("key_len"), F.octet_length("data").alias("data_len")
+    )
+    assigned = greedy_frames(sizes, order_col, max_bytes, max_entries)
+    framed = rows.join(assigned, order_col)
+    framed = framed.withColumn(
+        "__i", (F.row_number().over(Window.partitionBy("frame_index").orderBy(order_col)) - 1).cast("int")
+    )
+    frames = encode_frames(framed.select("frame_index", "__i", "partitionKey", "data", order_col), ["frame_index"], "__i")
+    firsts = framed.groupBy("frame_index").agg(F.min(order_col).alias("first"))
+    return frames.join(firsts, "frame_index").select(
+        "frame_index", "first", "entries", F.octet_length("data").cast("bigint").alias("frame_bytes"), "data"
+    )
+
+
+MAX_RECORD_BYTES = 1_048_576
+MAX_FRAME_ENTRIES = 500
+
+
+def documents_as_records(spark: SparkSession, folder: str) -> DataFrame:
+    docs = tables.read_table(spark, folder, "documents").filter(F.col("text").isNotNull())
+    return docs.select(
+        "doc_id", F.col("doc_id").cast("string").alias("partitionKey"), F.col("text").cast("binary").alias("data")
+    )
+
+
+def documents_large_payload_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Document texts packed in doc_id order into frames of at most 1 MiB and 500 entries."""
+    frames = pack_by_size(documents_as_records(spark, folder), "doc_id", MAX_RECORD_BYTES, MAX_FRAME_ENTRIES)
+    return frames.select(
+        "frame_index", F.col("first").alias("first_doc_id"), "entries", "frame_bytes"
+    )
