@@ -30,6 +30,16 @@ def cut_lineage(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and keep it in the shared checkpoint folder.
+
+    Listings, positions and lineage tables are read by several later steps;
+    without this each step would recompute the joins that built them.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def parent_links(listing: DataFrame) -> DataFrame:
     """(streamName, shardId, parentId) for each link to a listed parent."""
     links = listing.select(*SHARD_KEY, F.col("parentShardId").alias("parentId")).unionByName(
@@ -67,7 +77,7 @@ def ancestors(listing: DataFrame) -> DataFrame:
         frontier = cut_lineage(frontier, depth)
         found = cut_lineage(found.unionByName(frontier), depth)
     links.unpersist()
-    return found
+    return materialize_small(found)
 
 
 def generations(listing: DataFrame) -> DataFrame:
@@ -101,8 +111,7 @@ def generations(listing: DataFrame) -> DataFrame:
         if changed.limit(1).count() == 0:
             break
         gen = nxt
-    links.unpersist()
-    return (
+    out = (
         shards.join(gen, SHARD_KEY)
         .join(parents, SHARD_KEY, "left")
         .select(
@@ -112,6 +121,9 @@ def generations(listing: DataFrame) -> DataFrame:
             F.coalesce(F.col("parents"), F.lit(0)).cast("int").alias("parents"),
         )
     )
+    out = materialize_small(out)
+    links.unpersist()
+    return out
 
 
 # ---------------------------------------------------------------------------

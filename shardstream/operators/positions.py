@@ -55,15 +55,17 @@ def upper_types(positions: DataFrame) -> DataFrame:
     return positions.withColumn("iteratorType", F.upper(F.col("iteratorType")))
 
 
-def validate_positions(positions: DataFrame) -> None:
+def validate_positions(positions: DataFrame) -> set[str]:
     """Fail, before any record is read, if a position names an unknown type.
 
-    Positions hold one row per tracked shard, so the check reads a small table.
+    Positions hold one row per tracked shard, so the check reads a small
+    table. Returns the (upper-cased) types present.
     """
-    found = [r[0] for r in upper_types(positions).select("iteratorType").distinct().collect()]
+    found = {r[0] for r in upper_types(positions).select("iteratorType").distinct().collect()}
     unknown = sorted(str(t) for t in found if t not in ITERATOR_TYPES)
     if unknown:
         raise PositionError(f"unknown iterator type(s): {', '.join(unknown)}")
+    return found
 
 
 def _ts_literal(now: dt.datetime | str | None) -> Column:
@@ -97,8 +99,7 @@ def select_from_positions(
     keys = [*extra_keys, *SHARD_KEY]
     types = {default_type}
     if positions is not None:
-        validate_positions(positions)
-        types |= {r[0] for r in upper_types(positions).select("iteratorType").distinct().collect()}
+        types |= validate_positions(positions)
         pos = upper_types(positions).select(
             *keys, F.col("iteratorType").alias("__type"), F.col("iteratorPosition").alias("__pos")
         )

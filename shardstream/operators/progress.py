@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shardstream.functions.order import rank_within, seq_max, seq_sort
 from shardstream.operators.joins import join_small
-from shardstream.operators.lineage import cut_lineage, parent_links
+from shardstream.operators.lineage import cut_lineage, materialize_small, parent_links
 from shardstream.operators.positions import SHARD_KEY, select_from_positions, upper_types
 from shardstream.operators.unpack import PHYSICAL_KEY, classify
 from shardstream.session import ship_package
@@ -108,7 +108,8 @@ def sync_positions(
         F.lit(initial_position).alias("iteratorPosition"),
     )
     cols = ["consumer", *SHARD_KEY, "iteratorType", "iteratorPosition"]
-    return keep.select(*cols).unionByName(additions.select(*cols)).unionByName(unlisted_streams.select(*cols))
+    out = keep.select(*cols).unionByName(additions.select(*cols)).unionByName(unlisted_streams.select(*cols))
+    return materialize_small(out)
 
 
 def user_row_counts(records: DataFrame) -> DataFrame:
