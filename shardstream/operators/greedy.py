@@ -99,6 +99,20 @@ def _exits(max_bytes: int, max_entries: int):
     return run
 
 
+_ENTRY_SCHEMA = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("entry", T.IntegerType())])
+
+
+def _compose_exits(pdf: pd.DataFrame) -> pd.DataFrame:
+    table: dict[int, dict[int, int]] = {}
+    for c, e, x in zip(pdf["chunk"], pdf["entry"], pdf["exit"]):
+        table.setdefault(int(c), {})[int(e)] = int(x)
+    rows, e = [], 0
+    for c in sorted(table):
+        rows.append((c, e))
+        e = table[c].get(e, 0)
+    return pd.DataFrame(rows, columns=["chunk", "entry"])
+
+
 _FRAME_SCHEMA = T.StructType(
     [
         T.StructField("pos", T.LongType()),
@@ -168,17 +182,9 @@ def greedy_frames(
     )
     chunks = own.unionByName(halo).select("pos", "chunk", "halo", "key_len", "data_len")
     exits = chunks.groupBy("chunk").applyInPandas(_exits(max_bytes, max_entries), _EXIT_SCHEMA)
-    # Compose the per-chunk maps in order: one entry point per chunk, at most
-    # ``max_chunks`` chunks, each map at most ``max_entries`` rows.
-    table: dict[int, dict[int, int]] = {}
-    for r in exits.collect():
-        table.setdefault(r.chunk, {})[r.entry] = r.exit
-    entries = []
-    e = 0
-    for c in sorted(table):
-        entries.append((c, e))
-        e = table[c].get(e, 0)
-    entry_df = F.broadcast(spark.createDataFrame(entries, "chunk bigint, entry int"))
+    # Compose the per-chunk maps in order in one task: at most ``max_chunks``
+    # chunks, each map at most ``max_entries`` rows.
+    entry_df = F.broadcast(exits.groupBy(F.lit(0).alias("__all")).applyInPandas(_compose_exits, _ENTRY_SCHEMA))
     framed = chunks.join(entry_df, "chunk").groupBy("chunk").applyInPandas(_assign(max_bytes, max_entries), _FRAME_SCHEMA)
     counts = framed.groupBy("chunk").agg((F.max("local_frame") + 1).alias("n"))
     offsets = counts.withColumn(
@@ -189,3 +195,165 @@ def greedy_frames(
     return out.select(
         order_col, (F.col("before") + F.col("local_frame")).cast("bigint").alias("frame_index"), "frame_bytes"
     )
+
+
+# ---------------------------------------------------------------------------
+# Capped batches: cut each group's items, in order, into consecutive batches.
+# A batch takes items while the weight already in the batch is at most
+# ``cap``; the item that passes the cap is the batch's last. With T_k the
+# weight of a group's items before item k, the batch starting at item s ends
+# before the first j > s with T_j > T_s + cap. A batch still open when a
+# chunk begins therefore started at a weight in [T_c0 - cap, T_c0], so a
+# chunk has at most cap + 2 entry states: that weight, and whether a batch
+# starts exactly at the chunk's first item.
+
+_CAP_MAP_SCHEMA = T.StructType(
+    [
+        T.StructField("g", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("v", T.LongType()),
+        T.StructField("b", T.BooleanType()),
+        T.StructField("exit_v", T.LongType()),
+        T.StructField("exit_b", T.BooleanType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
+
+def _walk(prefix: np.ndarray, cap: int, v: int, b: bool):
+    """Batch starts inside one chunk from entry state (v, b).
+
+    ``prefix`` holds T at each of the chunk's items plus T at the chunk end.
+    Returns (local start indexes, exit weight, exit starts-at-next-chunk).
+    """
+    n = len(prefix) - 1
+    starts = []
+    if b:
+        starts.append(0)
+        cur_t, s = int(prefix[0]), 0
+    else:
+        cur_t, s = v, -1
+    while True:
+        j = int(np.searchsorted(prefix, cur_t + cap, side="right"))
+        j = max(j, s + 1)
+        if j < n:
+            starts.append(j)
+            cur_t, s = int(prefix[j]), j
+        elif j == n:
+            return starts, int(prefix[n]), True
+        else:
+            return starts, cur_t, False
+
+
+def _prefix(pdf: pd.DataFrame) -> np.ndarray:
+    w = pdf["w"].to_numpy(dtype=np.int64)
+    base = int(pdf["base"].iloc[0])
+    return np.concatenate([[base], base + np.cumsum(w)])
+
+
+def _cap_maps(cap: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("item")
+        g, chunk = pdf["g"].iloc[0], int(pdf["chunk"].iloc[0])
+        prefix = _prefix(pdf)
+        t0 = int(prefix[0])
+        entries = [(t0, True)] if chunk == 0 else [(t0, True)] + [(v, False) for v in range(max(0, t0 - cap), t0 + 1)]
+        rows = []
+        for v, b in entries:
+            starts, ev, eb = _walk(prefix, cap, v, b)
+            rows.append((g, chunk, v, b, ev, eb, len(starts)))
+        return pd.DataFrame(rows, columns=_CAP_MAP_SCHEMA.names)
+
+    return run
+
+
+_CAP_OUT_SCHEMA = T.StructType(
+    [
+        T.StructField("g", T.StringType()),
+        T.StructField("item", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+
+def _cap_assign(cap: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("item")
+        prefix = _prefix(pdf)
+        starts, _, _ = _walk(prefix, cap, int(pdf["v"].iloc[0]), bool(pdf["b"].iloc[0]))
+        marks = np.zeros(len(pdf), dtype=np.int64)
+        marks[starts] = 1
+        batch = int(pdf["offset"].iloc[0]) + np.cumsum(marks) - 1
+        return pd.DataFrame({"g": pdf["g"].to_numpy(), "item": pdf["item"].to_numpy(), "batch": batch})
+
+    return run
+
+
+_CAP_ENTRY_SCHEMA = T.StructType(
+    [
+        T.StructField("g", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("v", T.LongType()),
+        T.StructField("b", T.BooleanType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+
+
+def _compose_caps(pdf: pd.DataFrame) -> pd.DataFrame:
+    table = {
+        (int(c), int(v), bool(b)): (int(ev), bool(eb), int(n))
+        for c, v, b, ev, eb, n in zip(pdf["chunk"], pdf["v"], pdf["b"], pdf["exit_v"], pdf["exit_b"], pdf["count"])
+    }
+    rows = []
+    v, b, offset = 0, True, 0
+    for c in sorted({k[0] for k in table}):
+        rows.append((pdf["g"].iloc[0], c, v, b, offset))
+        ev, eb, n = table[(c, v, b)]
+        v, b, offset = ev, eb, offset + n
+    return pd.DataFrame(rows, columns=_CAP_ENTRY_SCHEMA.names)
+
+
+def capped_batches(
+    items: DataFrame,
+    group_cols: list[str],
+    item_col: str,
+    weight_col: str,
+    cap: int,
+    chunk_items: int = 4096,
+    max_chunks: int = 200,
+) -> DataFrame:
+    """Assign each item a batch number (from 0 per group) under a soft weight cap.
+
+    ``item_col`` numbers each group's items 0, 1, 2, ... without gaps; weights
+    are non-negative integers. Works in parallel over chunks of
+    ``chunk_items`` items, so a group with many items is not one task.
+    """
+    spark = items.sparkSession
+    ship_package(spark)
+    gkey = F.to_json(F.struct(*group_cols))
+    largest = items.agg(F.max(item_col)).collect()[0][0] or 0
+    chunk_items = max(chunk_items, -(-(int(largest) + 1) // max_chunks))
+    base = items.select(
+        gkey.alias("g"),
+        F.col(item_col).cast("long").alias("item"),
+        F.col(weight_col).cast("long").alias("w"),
+        F.floor(F.col(item_col) / chunk_items).cast("long").alias("chunk"),
+    )
+    sums = base.groupBy("g", "chunk").agg(F.sum("w").alias("s"))
+    earlier = Window.partitionBy("g").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("base", F.coalesce(F.sum("s").over(earlier), F.lit(0)).cast("long")).drop("s")
+    chunked = base.join(sums, ["g", "chunk"])
+    chunk_counts = sums.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    multi = chunk_counts.filter("n > 1").select("g")
+    maps = chunked.join(multi, "g", "left_semi").groupBy("g", "chunk").applyInPandas(_cap_maps(cap), _CAP_MAP_SCHEMA)
+    # Compose the chunk maps in order, one task per group; a group's maps are
+    # at most cap + 2 rows per chunk, and chunks are sized so a group has at
+    # most ``max_chunks`` of them.
+    entry_df = maps.groupBy("g").applyInPandas(_compose_caps, _CAP_ENTRY_SCHEMA)
+    single = chunk_counts.filter("n = 1").select("g", F.lit(0).cast("long").alias("chunk"))
+    single = single.select("g", "chunk", F.lit(0).cast("long").alias("v"), F.lit(True).alias("b"), F.lit(0).cast("long").alias("offset"))
+    all_entries = entry_df.unionByName(single)
+    assigned = chunked.join(all_entries, ["g", "chunk"]).groupBy("g", "chunk").applyInPandas(_cap_assign(cap), _CAP_OUT_SCHEMA)
+    keyed = items.withColumn("g", gkey).withColumn("item", F.col(item_col).cast("long"))
+    return keyed.join(assigned, ["g", "item"]).drop("g", "item")

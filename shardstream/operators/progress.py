@@ -11,18 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shardstream.functions.order import rank_within, seq_max, seq_sort
+from shardstream.operators.greedy import capped_batches
 from shardstream.operators.joins import join_small
 from shardstream.operators.lineage import cut_lineage, materialize_small, parent_links
 from shardstream.operators.positions import SHARD_KEY, select_from_positions, upper_types
 from shardstream.operators.unpack import PHYSICAL_KEY, classify
-from shardstream.session import ship_package
 
 
 class DataLossError(RuntimeError):
@@ -145,52 +142,18 @@ def page_prefix(records: DataFrame, page_size: int, max_records: int) -> DataFra
     )
 
 
-_SEGMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("streamName", T.StringType()),
-        T.StructField("shardId", T.StringType()),
-        T.StructField("page", T.IntegerType()),
-        T.StructField("batch", T.IntegerType()),
-    ]
-)
-
-
-def _segment_pages(max_records: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("page")
-        users = pdf["users"].to_numpy()
-        batch = np.empty(len(users), dtype=np.int32)
-        b, acc = 0, 0
-        for i, u in enumerate(users):
-            batch[i] = b
-            acc += int(u)
-            if acc > max_records:
-                b, acc = b + 1, 0
-        return pd.DataFrame(
-            {
-                "streamName": pdf["streamName"].to_numpy(),
-                "shardId": pdf["shardId"].to_numpy(),
-                "page": pdf["page"].to_numpy().astype(np.int32),
-                "batch": batch,
-            }
-        )
-
-    return run
-
-
 def batches_of_pages(records: DataFrame, page_size: int, max_records: int) -> DataFrame:
     """Assign every distinct physical record a (page, batch) for repeated capped reads.
 
     Each batch takes whole pages from where the last one stopped while the
     user records already taken in that batch number at most ``max_records``.
-    The greedy cut runs per shard over the page table, one row per page, which
-    is ``page_size`` times smaller than the records.
+    The cut runs on the page table (``page_size`` times smaller than the
+    records) in parallel chunks, so a hot shard is not one task.
     Output: physical key, page, batch, user_rows.
     """
-    ship_package(records.sparkSession)
     pages = paged(records, page_size)
     per_page = pages.groupBy(*SHARD_KEY, "page").agg(F.sum("user_rows").alias("users"))
-    seg = per_page.groupBy(*SHARD_KEY).applyInPandas(_segment_pages(max_records), _SEGMENT_SCHEMA)
+    seg = capped_batches(per_page, SHARD_KEY, "page", "users", max_records).select(*SHARD_KEY, "page", "batch")
     return pages.join(seg, [*SHARD_KEY, "page"]).select(*PHYSICAL_KEY, "page", "batch", "user_rows")
 
 

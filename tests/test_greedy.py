@@ -51,3 +51,32 @@ def test_size_packing_round_trips(spark):
         assert outcome == fr.OK
         back.extend(d.decode("utf-8") for _, _, d in recs)
     assert back == texts
+
+
+def _capped_sequential(weights, cap):
+    out, b, acc = [], 0, 0
+    for w in weights:
+        out.append(b)
+        acc += w
+        if acc > cap:
+            b, acc = b + 1, 0
+    return out
+
+
+def test_capped_batches_match_sequential(spark):
+    from shardstream.operators.greedy import capped_batches
+
+    rnd = random.Random(11)
+    rows = []
+    want = {}
+    for g in ["a", "b", "c"]:
+        n = {"a": 3000, "b": 40, "c": 1}[g]
+        weights = [rnd.choice([0, 0, 1, 3, 250, 260, 900, 1200]) for _ in range(n)]
+        want[g] = _capped_sequential(weights, 999)
+        rows += [(g, i, w) for i, w in enumerate(weights)]
+    df = spark.createDataFrame(rows, "shard string, page long, users long")
+    got = capped_batches(df, ["shard"], "page", "users", 999, chunk_items=97)
+    by = {}
+    for r in got.orderBy("shard", "page").collect():
+        by.setdefault(r.shard, []).append(r.batch)
+    assert by == want
