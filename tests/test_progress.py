@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shardstream.operators.progress import DataLossError, sync_positions
+from shardstream.operators.progress import DataLossError, read_positions, sync_positions
 from shardstream.plans import progress as jobs
+from shardstream.plans.reads import PINNED_NOW
 
 LISTING_DDL = (
     "streamName string, shardId string, parentShardId string, adjacentParentShardId string, "
@@ -47,7 +48,10 @@ def test_sync_walks_to_untracked_ancestors(spark):
 
 def test_drain_reads_every_record_once(spark, mid_dir):
     drained = jobs.drain_in_limited_batches(spark, mid_dir)
-    read = jobs.reshard_read(spark, mid_dir).select("streamName", "shardId", "sequenceNumber").distinct()
+    # The physical records the reconciled positions select (valid frames with no
+    # entries included: they are read, though they yield no user record).
+    pos = jobs.consumer_positions(spark, mid_dir, "cp-telemetry-lagging")
+    read = read_positions(jobs.consumer_records(spark, mid_dir, pos), pos, PINNED_NOW)
     per_shard = read.groupBy("shardId").count().collect()
     got = {r.shardId: r.total for r in drained.groupBy("shardId").agg(F.sum("physical_records").alias("total")).collect()}
     assert got == {r.shardId: r["count"] for r in per_shard}
