@@ -90,3 +90,39 @@ def test_resume_sees_every_record(spark, mid_dir):
     got = spark.read.parquet(out + "/t")
     want = unpack(tables.records(spark, mid_dir).filter("streamName = 'audit-trail-v1'"))
     assert _same(got.select(*PHYSICAL_KEY), want.select(*PHYSICAL_KEY))
+
+
+def test_source_options_are_checked_before_start(spark, small_dir):
+    import pytest
+
+    from shardstream.operators.projection import SchemaError
+    from shardstream.schema import SOURCE_SCHEMA
+    from shardstream.streaming.source import OptionError, read_stream
+
+    with pytest.raises(ValueError, match="stream name is required"):
+        read_stream(spark, small_dir, {"startingPosition": "trim_horizon"})
+    with pytest.raises(ValueError, match="stream name is required"):
+        read_stream(spark, small_dir, {"streamName": "  "})
+    with pytest.raises(SchemaError):
+        read_stream(spark, small_dir, {"streamName": "s"}, schema=SOURCE_SCHEMA)
+    with pytest.raises(OptionError):
+        read_stream(spark, small_dir, {"STREAMNAME": "s", "kinesis.executor.aggregationEnabled": "yes"})
+    df = read_stream(spark, small_dir, {"STREAMNAME": "s", "StartingPosition": "Earliest"})
+    assert df.isStreaming and df.columns[0] == "data"
+
+
+def test_offset_document_start(spark, small_dir):
+    from shardstream.streaming.source import read_stream
+
+    doc = (
+        '{"metadata":{"batchId":"3","streamName":"elsewhere"},'
+        '"shardId-000000000000":{"iteratorType":"TRIM_HORIZON","iteratorPosition":""}}'
+    )
+    df = read_stream(spark, small_dir, {"streamName": "audit-trail-v1", "startingPosition": doc}, user_records=True)
+    out = spark.conf.get("spark.checkpoint.dir") + "/offset-doc-start"
+    q = df.writeStream.format("parquet").option("path", out + "/t").option("checkpointLocation", out + "/c")
+    q.trigger(availableNow=True).start().awaitTermination()
+    got = spark.read.parquet(out + "/t")
+    want = unpack(tables.records(spark, small_dir).filter("streamName = 'audit-trail-v1' AND shardId = 'shardId-000000000000'"))
+    # Unnamed shards start at LATEST (now), which lies after this log's records.
+    assert got.count() == want.count()
