@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardstream.functions.order import seq_sort
 from shardstream.operators.positions import (
     normalize_type,
     require_stream_name,
@@ -42,13 +43,25 @@ def read_slice(
     value: str | None = None,
     now: dt.datetime | None = None,
     shard_id: str | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Read one stream (optionally one shard) from a position and unpack it."""
+    """Read one stream (optionally one shard) from a position and unpack it.
+
+    With ``ordered``, each shard's rows come in sequence order: rows are
+    range-partitioned on (shard, sequence number), so a hot shard spans
+    several partitions whose order follows the partition index, and each
+    partition is sorted (sequence number by length then string, then
+    sub-sequence number).
+    """
     normalize_type(position)
     recs = stream_records(spark, folder, stream_name)
     if shard_id is not None:
         recs = recs.filter(F.col("shardId") == shard_id)
-    return unpack(select_from(recs, position, value, now))
+    rows = unpack(select_from(recs, position, value, now))
+    if ordered:
+        keys = [F.col("shardId"), *seq_sort("sequenceNumber"), F.col("subSequenceNumber").asc_nulls_first()]
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return rows
 
 
 def read_consumer(
