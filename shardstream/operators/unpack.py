@@ -218,7 +218,7 @@ KIND_SCHEMA = T.StructType(
 )
 
 
-def _classify_batches(batches, check_range: bool, keep_data: bool):
+def _classify_batches(batches, check_range: bool, keep_data: bool, carry: tuple[str, ...] = ()):
     for batch in batches:
         payloads = batch.column("data").to_pylist()
         if check_range:
@@ -265,18 +265,25 @@ def _classify_batches(batches, check_range: bool, keep_data: bool):
                 pa.array(sizes, type=pa.int32()),
                 pa.array(users, type=pa.int32()),
             ]
-            + ([batch.column("data")] if keep_data else []),
-            names=KIND_SCHEMA.names + (["data"] if keep_data else []),
+            + ([batch.column("data")] if keep_data else [])
+            + [batch.column(c) for c in carry],
+            names=KIND_SCHEMA.names + (["data"] if keep_data else []) + list(carry),
         )
 
 
-def classify(records: DataFrame, listing: DataFrame | None = None, keep_data: bool = False) -> DataFrame:
+def classify(
+    records: DataFrame,
+    listing: DataFrame | None = None,
+    keep_data: bool = False,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Label each physical record: null, plain, corrupt, frame or unparsable.
 
     Returns streamName, shardId, sequenceNumber, kind, reason (digest_mismatch,
     bad_index or parse_error for bad frames), entries (for frames),
     payload_bytes, user_rows (how many rows ``unpack`` makes of it), and with ``listing`` also entries_outside and range_drop.
-    With ``keep_data`` the raw payload is kept as ``data``.
+    With ``keep_data`` the raw payload is kept as ``data``; ``carry`` names
+    further input columns to pass through unchanged, which saves a join back.
     Apply it to distinct records when each physical record must count once.
     """
     ship_package(records.sparkSession)
@@ -286,7 +293,7 @@ def classify(records: DataFrame, listing: DataFrame | None = None, keep_data: bo
         .when(~fr.looks_packed(d), F.lit("plain"))
         .when(~fr.digest_holds(d), F.lit("corrupt"))
     )
-    marked = records.select(*PHYSICAL_KEY, "data", base.alias("kind"))
+    marked = records.select(*PHYSICAL_KEY, "data", *carry, base.alias("kind"))
     known = marked.filter(F.col("kind").isNotNull()).select(
         *PHYSICAL_KEY,
         "kind",
@@ -297,13 +304,16 @@ def classify(records: DataFrame, listing: DataFrame | None = None, keep_data: bo
         F.length("data").alias("payload_bytes"),
         F.lit(1).alias("user_rows"),
         *(["data"] if keep_data else []),
+        *carry,
     )
     framed = marked.filter(F.col("kind").isNull()).drop("kind")
     check_range = listing is not None
     if check_range:
         framed = join_small(framed, _shard_bounds(listing), ["streamName", "shardId"], "left")
-    schema = T.StructType(KIND_SCHEMA.fields + ([T.StructField("data", T.BinaryType())] if keep_data else []))
-    parsed = framed.mapInArrow(lambda it: _classify_batches(it, check_range, keep_data), schema)
+    extra = [T.StructField("data", T.BinaryType())] if keep_data else []
+    extra += [records.schema[c] for c in carry]
+    schema = T.StructType(KIND_SCHEMA.fields + extra)
+    parsed = framed.mapInArrow(lambda it: _classify_batches(it, check_range, keep_data, carry), schema)
     out = known.unionByName(parsed)
     if not check_range:
         out = out.drop("entries_outside", "range_drop")
