@@ -16,7 +16,7 @@ from shardstream.session import run_dir
 from shardstream.sources import tables
 
 
-# Reference SQL (DuckDB): physical records in the source's five columns.
+# Expected result in SQL (DuckDB): physical records in the source's five columns.
 SOURCE_ROWS_SQL = """
 SELECT data, streamName, partitionKey, sequenceNumber, approximateArrivalTimestamp FROM stream_records
 """

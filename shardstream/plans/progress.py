@@ -26,7 +26,7 @@ PAGE_SIZE = 250
 MAX_USER_RECORDS = 999
 
 
-# Reference SQL (DuckDB): parent links between listed shards, walked recursively.
+# Expected result in SQL (DuckDB): parent links between listed shards, walked recursively.
 _LISTED_LINKS_SQL = """
 links AS (
   SELECT streamName, shardId, parentShardId AS p FROM shard_listing WHERE parentShardId IS NOT NULL
@@ -42,7 +42,7 @@ links AS (
 )
 """
 
-# Reference SQL: every listed ancestor of every listed shard, with its shortest distance.
+# Expected result in SQL: every listed ancestor of every listed shard, with its shortest distance.
 SHARD_ANCESTRY_SQL = (
     "WITH RECURSIVE "
     + _LISTED_LINKS_SQL
@@ -51,7 +51,7 @@ SELECT streamName, shardId, ancestorId, CAST(min(depth) AS INTEGER) AS depth FRO
 """
 )
 
-# Reference SQL: each listed shard's generation (longest chain of listed ancestors).
+# Expected result in SQL: each listed shard's generation (longest chain of listed ancestors).
 SHARD_GENERATION_SQL = (
     "WITH RECURSIVE "
     + _LISTED_LINKS_SQL
@@ -68,7 +68,7 @@ LEFT JOIN p ON p.streamName = l.streamName AND p.shardId = l.shardId
 """
 )
 
-# Reference SQL: tracked, unfinished positions whose shard has left a non-empty listing.
+# Expected result in SQL: tracked, unfinished positions whose shard has left a non-empty listing.
 LOST_SHARDS_SQL = """
 SELECT p.consumer, p.streamName, p.shardId, upper(p.iteratorType) AS iteratorType, p.iteratorPosition
 FROM shard_positions p
@@ -77,7 +77,7 @@ WHERE upper(p.iteratorType) <> 'SHARD_END'
   AND NOT EXISTS (SELECT 1 FROM shard_listing l WHERE l.streamName = p.streamName AND l.shardId = p.shardId)
 """
 
-# Reference SQL: whether each stream's open shards tile [0, 2^128 - 1].
+# Expected result in SQL: whether each stream's open shards tile [0, 2^128 - 1].
 SHARD_COVERAGE_SQL = """
 WITH o AS (
   SELECT streamName, CAST(startingHashKey AS UHUGEINT) AS lo, CAST(endingHashKey AS UHUGEINT) AS hi

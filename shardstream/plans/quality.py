@@ -23,13 +23,13 @@ from shardstream.sources import tables
 RECORD_COLUMNS = ["data", "streamName", "partitionKey", "sequenceNumber", "approximateArrivalTimestamp", "shardId"]
 
 
-# Reference SQL (DuckDB, tables registered as views): each physical record once.
+# Expected result in SQL (DuckDB, tables registered as views): each physical record once.
 DEDUPED_RECORDS_SQL = """
 SELECT DISTINCT data, streamName, partitionKey, sequenceNumber, approximateArrivalTimestamp, shardId
 FROM stream_records
 """
 
-# Reference SQL: per shard, rows, distinct records, repeated rows and the most copies.
+# Expected result in SQL: per shard, rows, distinct records, repeated rows and the most copies.
 REPLAY_REPORT_SQL = """
 WITH c AS (
   SELECT streamName, shardId, sequenceNumber, count(*) AS copies
@@ -43,7 +43,7 @@ SELECT streamName, shardId,
 FROM c GROUP BY streamName, shardId
 """
 
-# Reference SQL: distinct records that break a log rule, with the first rule broken.
+# Expected result in SQL: distinct records that break a log rule, with the first rule broken.
 INVALID_RECORDS_SQL = """
 WITH d AS (
   SELECT DISTINCT ON (streamName, shardId, sequenceNumber) * FROM stream_records

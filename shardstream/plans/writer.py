@@ -11,10 +11,10 @@ from shardstream.session import run_dir
 from shardstream.sources import tables
 
 
-# Reference SQL (DuckDB): writer input as a key and payload.
+# Expected result in SQL (DuckDB): writer input as a key and payload.
 SINK_ROWS_PROJECTED_SQL = "SELECT partitionKey, data FROM sink_rows"
 
-# Reference SQL: writer rows the service would refuse, with the first rule each breaks.
+# Expected result in SQL: writer rows the service would refuse, with the first rule each breaks.
 REFUSED_SINK_ROWS_SQL = """
 SELECT * FROM (
   SELECT rowId, batchId, streamName, CASE

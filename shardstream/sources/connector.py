@@ -94,8 +94,8 @@ def read_shard(options: dict[str, str], part: ShardSlice) -> Iterator[tuple]:
     """Page through one shard from the slice's start and yield source rows."""
     client = load_client(options)
     stream = _stream_name(options)
-    unpack = options.get("kinesis.executor.aggregationenabled", "true").lower() == "true"
-    limit = int(options.get("kinesis.executor.maxrecordperread", _PAGE))
+    unpack = options.get("aggregationenabled", "true").lower() == "true"
+    limit = int(options.get("maxrecordperread", _PAGE))
     token = client.get_iterator(stream, part.shard_id, part.start_type, part.start_position)
     while token is not None:
         records, token, behind = client.get_records(token, limit)

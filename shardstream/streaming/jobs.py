@@ -311,7 +311,7 @@ def write_stream_sink(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{base}/stream"
     src = tables.stream_sink_rows(spark, folder)
     writer = write_stream(
-        src, target, listing, f"{base}/checkpoint", {"kinesis.executor.aggregationEnabled": "true"},
+        src, target, listing, f"{base}/checkpoint", {"aggregationEnabled": "true"},
         batch_col="batchId", row_id_col="rowId",
     )
     run_available(writer)

@@ -5,7 +5,7 @@ Options follow the connector's names and ignore case:
 * ``streamName`` (required, non-empty);
 * ``startingPosition``: ``latest`` (default), ``trim_horizon``, ``earliest``
   or an offset document (JSON) with one position per shard;
-* ``kinesis.executor.aggregationEnabled``: ``true`` (default) unpacks frames.
+* ``aggregationEnabled``: ``true`` (default) unpacks frames.
 
 The record table is watched as a file stream with a fixed schema; a
 user-supplied schema is rejected before the stream starts. On a stream,
@@ -154,9 +154,9 @@ def read_stream(
     check_source_schema(schema)
     opts = lower_options(options)
     name = require_stream_name(opts.get("streamname"))
-    unpack_frames = str(opts.get("kinesis.executor.aggregationenabled", "true")).lower()
+    unpack_frames = str(opts.get("aggregationenabled", "true")).lower()
     if unpack_frames not in ("true", "false"):
-        raise OptionError("kinesis.executor.aggregationEnabled must be 'true' or 'false'")
+        raise OptionError("aggregationEnabled must be 'true' or 'false'")
     start = str(opts.get("startingposition", "latest")).strip()
     if records_dir is not None:
         reader = spark.readStream.schema(RECORDS_SCHEMA)

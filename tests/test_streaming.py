@@ -106,7 +106,7 @@ def test_source_options_are_checked_before_start(spark, small_dir):
     with pytest.raises(SchemaError):
         read_stream(spark, small_dir, {"streamName": "s"}, schema=SOURCE_SCHEMA)
     with pytest.raises(OptionError):
-        read_stream(spark, small_dir, {"STREAMNAME": "s", "kinesis.executor.aggregationEnabled": "yes"})
+        read_stream(spark, small_dir, {"STREAMNAME": "s", "aggregationEnabled": "yes"})
     df = read_stream(spark, small_dir, {"STREAMNAME": "s", "StartingPosition": "Earliest"})
     assert df.isStreaming and df.columns[0] == "data"
 
