@@ -35,3 +35,21 @@ def test_max_before_matches_window(spark):
     w = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w)).select("id", "m")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hot_group_is_split_across_tasks(spark):
+    # A made-up log where one key holds a third of the rows.
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", f"{i:08d}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, seq string, id int")
+    keys = [F.col("g"), *seq_sort("seq")]
+    spread = (
+        df.repartitionByRange(8, *keys)
+        .withColumn("pid", F.spark_partition_id())
+        .filter("g = 'hot'")
+        .select("pid")
+        .distinct()
+        .count()
+    )
+    assert spread >= 3
+    ranked = rank_within(df, ["g"], seq_sort("seq"), "r", num_partitions=8).filter("g = 'hot'")
+    assert sorted(r.r for r in ranked.collect()) == list(range(1, 2001))
