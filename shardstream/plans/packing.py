@@ -125,7 +125,7 @@ MAX_FRAME_ENTRIES = 500
 
 
 def documents_as_records(spark: SparkSession, folder: str) -> DataFrame:
-    docs = tables.read_table(spark, folder, "documents").filter(F.col("text").isNotNull())
+    docs = tables.read_table(spark, folder, "documents", spread=True).filter(F.col("text").isNotNull())
     return docs.select(
         "doc_id", F.col("doc_id").cast("string").alias("partitionKey"), F.col("text").cast("binary").alias("data")
     )

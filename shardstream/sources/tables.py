@@ -25,13 +25,40 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+# A table stored as fewer files than there are task slots, and between these
+# sizes, is spread over all slots after the scan: a few-file table would
+# otherwise run every map-side step (digests, frame decoding) in a few tasks.
+# Tiny tables are not worth the extra stage; large tables come in many files
+# and row groups and are left alone.
+SPREAD_ABOVE_BYTES = 32 << 20
+SPREAD_BELOW_BYTES = 2 << 30
+
+
+def _spread_small(spark: SparkSession, df: DataFrame) -> DataFrame:
+    files = df.inputFiles()
+    slots = spark.sparkContext.defaultParallelism
+    if not files or len(files) >= slots:
+        return df
+    jvm = spark._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+        if total > SPREAD_BELOW_BYTES:
+            return df
+    return df.repartition(slots) if total >= SPREAD_ABOVE_BYTES else df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of ``folder``; with ``spread``, a small few-file table is spread over all task slots."""
+    df = spark.read.parquet(table_path(folder, name))
+    return _spread_small(spark, df) if spread else df
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Physical records: data, streamName, partitionKey, sequenceNumber, approximateArrivalTimestamp, shardId."""
-    return read_table(spark, folder, RECORDS)
+    return read_table(spark, folder, RECORDS, spread=True)
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +78,7 @@ def commit_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SINK_ROWS)
+    return read_table(spark, folder, SINK_ROWS, spread=True)
 
 
 def stream_table(
