@@ -184,13 +184,14 @@ def greedy_frames(
     exits = chunks.groupBy("chunk").applyInPandas(_exits(max_bytes, max_entries), _EXIT_SCHEMA)
     # Compose the per-chunk maps in order in one task: at most ``max_chunks``
     # chunks, each map at most ``max_entries`` rows.
+    # One row per chunk, and there are at most ``max_chunks`` chunks.
     entry_df = F.broadcast(exits.groupBy(F.lit(0).alias("__all")).applyInPandas(_compose_exits, _ENTRY_SCHEMA))
     framed = chunks.join(entry_df, "chunk").groupBy("chunk").applyInPandas(_assign(max_bytes, max_entries), _FRAME_SCHEMA)
     counts = framed.groupBy("chunk").agg((F.max("local_frame") + 1).alias("n"))
     offsets = counts.withColumn(
         "before", F.coalesce(F.sum("n").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    framed = framed.join(F.broadcast(offsets.select("chunk", "before")), "chunk")
+    framed = framed.join(F.broadcast(offsets.select("chunk", "before")), "chunk")  # one row per chunk
     out = framed.join(ranked.select("pos", order_col), "pos")
     return out.select(
         order_col, (F.col("before") + F.col("local_frame")).cast("bigint").alias("frame_index"), "frame_bytes"

@@ -114,6 +114,7 @@ def _apply_positions(records: DataFrame, spark: SparkSession, rows, default: tup
     pos = pos.select(
         "streamName", "shardId", F.col("iteratorType").alias("__type"), F.col("iteratorPosition").alias("__pos")
     )
+    # One row per shard named in the option's document, already held by the driver.
     j = records.join(F.broadcast(pos), ["streamName", "shardId"], "left")
     typ = F.coalesce(F.col("__type"), F.lit(default[0]))
     val = F.when(F.col("__type").isNull(), F.lit(default[1]).cast("string")).otherwise(F.col("__pos"))
