@@ -19,7 +19,7 @@ from shardstream.operators.greedy import capped_batches
 from shardstream.operators.joins import join_small
 from shardstream.operators.lineage import cut_lineage, materialize_small, parent_links
 from shardstream.operators.positions import SHARD_KEY, select_from_positions, upper_types
-from shardstream.operators.unpack import PHYSICAL_KEY, classify
+from shardstream.operators.unpack import PHYSICAL_KEY, distinct_kinds
 
 
 class DataLossError(RuntimeError):
@@ -110,8 +110,11 @@ def sync_positions(
 
 
 def user_row_counts(records: DataFrame) -> DataFrame:
-    """Physical key plus how many user records each distinct physical record yields."""
-    return classify(records).select(*PHYSICAL_KEY, "user_rows")
+    """Physical key plus how many user records each distinct physical record yields.
+
+    Repeated deliveries may be present; they are dropped after labelling.
+    """
+    return distinct_kinds(records).select(*PHYSICAL_KEY, "user_rows")
 
 
 def paged(records: DataFrame, page_size: int) -> DataFrame:

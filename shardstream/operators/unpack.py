@@ -318,3 +318,28 @@ def classify(
     if not check_range:
         out = out.drop("entries_outside", "range_drop")
     return out
+
+
+def distinct_kinds(
+    records: DataFrame,
+    listing: DataFrame | None = None,
+    keep_data: bool = False,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """``classify`` with each physical record once.
+
+    Copies of a record are equal, so the labels are computed on every
+    delivery where the rows already are, and copies are dropped afterwards on
+    the small labelled rows: the payload never crosses the shuffle.
+    """
+    return classify(records, listing, keep_data=keep_data, carry=carry).dropDuplicates(PHYSICAL_KEY)
+
+
+def distinct_user_rows(records: DataFrame, columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Each user record once, with its key and only the ``columns`` asked for.
+
+    Frames are unpacked where the rows are; copies are dropped afterwards on
+    the projected rows, so a payload is shuffled only when it is asked for.
+    """
+    extra = [c for c in columns if c not in USER_KEY]
+    return unpack(records).select(*USER_KEY, *extra).dropDuplicates(USER_KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardstream.operators.projection import to_source_rows
-from shardstream.operators.unpack import classify, distinct_records, unpack
+from shardstream.operators.unpack import classify, distinct_kinds, unpack
 from shardstream.session import run_dir
 from shardstream.sources import tables
 
@@ -34,15 +34,16 @@ def unpack_in_hash_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct physical record: its kind, entry count and payload size."""
-    kinds = classify(distinct_records(tables.records(spark, folder)))
+    kinds = distinct_kinds(tables.records(spark, folder))
     return kinds.select("streamName", "shardId", "sequenceNumber", "kind", "entries", "payload_bytes")
 
 
 def bad_frames(records: DataFrame) -> DataFrame:
     """Distinct records that look packed but cannot be unpacked, with the reason and raw bytes."""
-    kinds = classify(distinct_records(records), keep_data=True)
-    return kinds.filter(F.col("kind").isin("corrupt", "unparsable")).select(
-        "streamName", "shardId", "sequenceNumber", "reason", "data"
+    kinds = classify(records, keep_data=True).filter(F.col("kind").isin("corrupt", "unparsable"))
+    # Only bad frames reach the shuffle that drops repeated deliveries.
+    return kinds.select("streamName", "shardId", "sequenceNumber", "reason", "data").dropDuplicates(
+        ["streamName", "shardId", "sequenceNumber"]
     )
 
 
@@ -55,7 +56,7 @@ def quarantine_bad_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_frames(records: DataFrame) -> DataFrame:
     """Per stream and shard: plain rows, frames, bad frames, entries and packing density."""
-    kinds = classify(distinct_records(records))
+    kinds = distinct_kinds(records)
     k = F.col("kind")
     return kinds.groupBy("streamName", "shardId").agg(
         F.count(F.when(k.isin("plain", "null"), 1)).alias("plain_rows"),

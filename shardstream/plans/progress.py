@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from shardstream.functions.order import seq_max
 from shardstream.operators import lineage, progress
-from shardstream.operators.joins import join_small
+from shardstream.operators.joins import bounded, join_small
 from shardstream.operators.offsets import positions_document
 from shardstream.operators.positions import SHARD_KEY, upper_types
-from shardstream.operators.unpack import PHYSICAL_KEY, distinct_records, unpack
+from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, unpack
 from shardstream.plans.reads import PINNED_NOW
 from shardstream.schema import USER_COLUMNS
 from shardstream.session import run_dir
@@ -148,10 +148,13 @@ def consumer_positions(spark: SparkSession, folder: str, consumer: str, fail_on_
 
 
 def consumer_records(spark: SparkSession, folder: str, positions: DataFrame) -> DataFrame:
-    """Distinct physical records of the streams ``positions`` cover."""
+    """Physical records of the streams ``positions`` cover, repeated deliveries included.
+
+    Jobs drop the copies after projecting to the columns they need, so payloads
+    are shuffled only for rows that are returned.
+    """
     streams = positions.select("streamName").distinct()
-    recs = tables.records(spark, folder)
-    return distinct_records(join_small(recs, streams, ["streamName"], "left_semi"))
+    return join_small(tables.records(spark, folder), streams, ["streamName"], "left_semi")
 
 
 def reshard_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +186,9 @@ def shard_backlog(spark: SparkSession, folder: str) -> DataFrame:
     pos = upper_types(tables.positions(spark, folder)).join(listing.select(*SHARD_KEY), SHARD_KEY, "left_semi")
     recs = consumer_records(spark, folder, pos)
     read = progress.read_positions(recs, pos, PINNED_NOW)
+    read = read.select("consumer", *PHYSICAL_KEY, "approximateArrivalTimestamp").dropDuplicates(
+        ["consumer", *PHYSICAL_KEY]
+    )
     unread = read.groupBy("consumer", *SHARD_KEY).agg(
         F.count(F.lit(1)).alias("unread_records"),
         F.min("approximateArrivalTimestamp").alias("oldest_unread_arrival"),
@@ -209,10 +215,12 @@ def shard_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_limit(spark: SparkSession, folder: str) -> DataFrame:
     """telemetry-ingest from TRIM_HORIZON: whole pages of 250 records under a soft cap of 999 user records."""
-    recs = distinct_records(tables.records(spark, folder).filter(F.col("streamName") == "telemetry-ingest"))
-    taken = progress.page_prefix(recs, PAGE_SIZE, MAX_USER_RECORDS).select(*PHYSICAL_KEY, "page")
-    picked = recs.join(taken, PHYSICAL_KEY, "left_semi")
-    return unpack(picked).join(taken, PHYSICAL_KEY).select(*USER_COLUMNS, "page")
+    recs = tables.records(spark, folder).filter(F.col("streamName") == "telemetry-ingest")
+    # The first pages of each shard: about cap + page size records per shard.
+    taken = bounded(progress.page_prefix(recs, PAGE_SIZE, MAX_USER_RECORDS).select(*PHYSICAL_KEY, "page"), materialize=True)
+    picked = recs.join(taken, PHYSICAL_KEY)
+    rows = unpack(picked.drop("page")).dropDuplicates(USER_KEY)
+    return rows.join(taken, PHYSICAL_KEY).select(*USER_COLUMNS, "page")
 
 
 def _batched(spark: SparkSession, folder: str, consumer: str):
@@ -240,7 +248,7 @@ def incremental_batch_read(spark: SparkSession, folder: str) -> DataFrame:
     pos, read, batched = _batched(spark, folder, consumer)
     first = batched.filter(F.col("batch") == 0).select(*PHYSICAL_KEY)
     taken = read.join(first, PHYSICAL_KEY, "left_semi")
-    rows = unpack(taken)
+    rows = unpack(taken).dropDuplicates(USER_KEY)
     rows.write.parquet(f"{out}/rows")
     last = taken.groupBy(*SHARD_KEY).agg(seq_max("sequenceNumber").alias("__last"))
     remaining = read.join(first, PHYSICAL_KEY, "left_anti").select(*SHARD_KEY).distinct().withColumn("__more", F.lit(True))

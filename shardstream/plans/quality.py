@@ -16,7 +16,14 @@ from shardstream.functions.hashkey import hex_of_decimal, md5_key
 from shardstream.functions.order import max_before, seq_gt, seq_lt, seq_sort
 from shardstream.operators.joins import join_small
 from shardstream.operators.positions import SHARD_KEY
-from shardstream.operators.unpack import PHYSICAL_KEY, classify, distinct_records, unpack
+from shardstream.operators.unpack import (
+    PHYSICAL_KEY,
+    USER_KEY,
+    distinct_kinds,
+    distinct_records,
+    distinct_user_rows,
+    unpack,
+)
 from shardstream.session import run_dir
 from shardstream.sources import tables
 
@@ -91,7 +98,12 @@ def replay_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_records(records: DataFrame, listing: DataFrame) -> DataFrame:
     """Distinct records that break a log rule, with the first rule broken."""
-    recs = distinct_records(records)
+    recs = records.select(
+        *PHYSICAL_KEY,
+        F.col("partitionKey").isNull().alias("__no_key"),
+        F.col("data").isNull().alias("__no_data"),
+        F.col("approximateArrivalTimestamp").isNull().alias("__no_arrival"),
+    ).dropDuplicates(PHYSICAL_KEY)
     bounds = listing.select(
         *SHARD_KEY,
         F.col("startingSequenceNumber").alias("__start"),
@@ -106,9 +118,9 @@ def invalid_records(records: DataFrame, listing: DataFrame) -> DataFrame:
         .when(F.col("__listed").isNull(), F.lit("unlisted_shard"))
         .when(seq_lt(seq, F.col("__start")), F.lit("before_shard_start"))
         .when(F.col("__end").isNotNull() & seq_gt(seq, F.col("__end")), F.lit("after_shard_end"))
-        .when(F.col("partitionKey").isNull(), F.lit("null_key"))
-        .when(F.col("data").isNull(), F.lit("null_data"))
-        .when(F.col("approximateArrivalTimestamp").isNull(), F.lit("null_arrival"))
+        .when(F.col("__no_key"), F.lit("null_key"))
+        .when(F.col("__no_data"), F.lit("null_data"))
+        .when(F.col("__no_arrival"), F.lit("null_arrival"))
     )
     return j.select(*PHYSICAL_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
@@ -122,7 +134,7 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(records: DataFrame) -> DataFrame:
     """Records whose arrival is earlier than some earlier record's in the same shard."""
-    recs = distinct_records(records).select(*PHYSICAL_KEY, "approximateArrivalTimestamp")
+    recs = records.select(*PHYSICAL_KEY, "approximateArrivalTimestamp").dropDuplicates(PHYSICAL_KEY)
     marked = max_before(recs, SHARD_KEY, seq_sort("sequenceNumber"), "approximateArrivalTimestamp", "__prev")
     arrival = F.col("approximateArrivalTimestamp")
     late = marked.filter(arrival.isNotNull() & (F.col("__prev") > arrival))
@@ -137,8 +149,8 @@ def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 _JSON_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 
-def encoding_counts(user_rows: DataFrame) -> DataFrame:
-    """Per stream: null, empty, invalid UTF-8, valid UTF-8 and JSON-object payloads."""
+def encoding_flags(user_rows: DataFrame) -> DataFrame:
+    """Per user record: whether its payload is null, empty, valid UTF-8 and a JSON object."""
     d = F.col("data")
     text = d.cast("string")
     valid = F.is_valid_utf8(text)
@@ -149,18 +161,32 @@ def encoding_counts(user_rows: DataFrame) -> DataFrame:
         & text.rlike(_JSON_OBJECT_TEXT)
         & F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
     )
-    return user_rows.groupBy("streamName").agg(
+    return user_rows.select(
+        *USER_KEY,
+        d.isNull().alias("is_null"),
+        (d.isNotNull() & (F.octet_length(d) == 0)).alias("is_empty"),
+        (non_empty & ~valid).alias("is_invalid"),
+        (non_empty & valid).alias("is_valid"),
+        is_json.alias("is_json"),
+    )
+
+
+def encoding_counts(flags: DataFrame) -> DataFrame:
+    """Per stream: null, empty, invalid UTF-8, valid UTF-8 and JSON-object payloads."""
+    return flags.groupBy("streamName").agg(
         F.count(F.lit(1)).alias("user_records"),
-        F.count(F.when(d.isNull(), 1)).alias("null_payloads"),
-        F.count(F.when(d.isNotNull() & (F.octet_length(d) == 0), 1)).alias("empty_payloads"),
-        F.count(F.when(non_empty & ~valid, 1)).alias("invalid_utf8"),
-        F.count(F.when(non_empty & valid, 1)).alias("valid_utf8"),
-        F.count(F.when(is_json, 1)).alias("json_objects"),
+        F.count(F.when(F.col("is_null"), 1)).alias("null_payloads"),
+        F.count(F.when(F.col("is_empty"), 1)).alias("empty_payloads"),
+        F.count(F.when(F.col("is_invalid"), 1)).alias("invalid_utf8"),
+        F.count(F.when(F.col("is_valid"), 1)).alias("valid_utf8"),
+        F.count(F.when(F.col("is_json"), 1)).alias("json_objects"),
     )
 
 
 def payload_encoding_check(spark: SparkSession, folder: str) -> DataFrame:
-    return encoding_counts(unpack(distinct_records(tables.records(spark, folder))))
+    """Payload encodings per stream; flags are computed before copies are dropped."""
+    flags = encoding_flags(unpack(tables.records(spark, folder))).dropDuplicates(USER_KEY)
+    return encoding_counts(flags)
 
 
 def _bounds(listing: DataFrame) -> DataFrame:
@@ -184,7 +210,7 @@ def hash_keys(user_rows: DataFrame, listing: DataFrame) -> DataFrame:
 
 def effective_hash_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct user record with its routing hash key and shard-range check."""
-    rows = unpack(distinct_records(tables.records(spark, folder)))
+    rows = distinct_user_rows(tables.records(spark, folder), ["partitionKey", "explicitHashKey"])
     keyed = hash_keys(rows, tables.listing(spark, folder))
     return keyed.select(
         *PHYSICAL_KEY, "subSequenceNumber", "partitionKey", "explicitHashKey", "hash_key", "in_shard_range"
@@ -193,15 +219,15 @@ def effective_hash_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def misrouting(records: DataFrame, listing: DataFrame) -> DataFrame:
     """Per shard: plain records and frame entries whose hash key is outside its range."""
-    recs = distinct_records(records)
-    shards = recs.select(*SHARD_KEY).distinct()
+    shards = records.select(*SHARD_KEY).distinct()
     d = F.col("data")
-    plain = recs.filter(d.isNotNull() & ~F.coalesce(fr.looks_packed(d), F.lit(False)))
-    plain = plain.filter(F.col("partitionKey").isNotNull()).withColumn("__h", md5_key("partitionKey"))
+    plain = records.filter(d.isNotNull() & ~F.coalesce(fr.looks_packed(d), F.lit(False)))
+    plain = plain.filter(F.col("partitionKey").isNotNull()).select(*PHYSICAL_KEY, "partitionKey")
+    plain = plain.dropDuplicates(PHYSICAL_KEY).withColumn("__h", md5_key("partitionKey"))
     plain = join_small(plain, _bounds(listing), SHARD_KEY, "left")
     outside = (F.col("__h") < F.col("__lo")) | (F.col("__h") > F.col("__hi"))
     plain_out = plain.groupBy(*SHARD_KEY).agg(F.count(F.when(outside, 1)).alias("plain_outside"))
-    kinds = classify(recs, listing).filter(F.col("kind") == "frame")
+    kinds = distinct_kinds(records, listing).filter(F.col("kind") == "frame")
     frames_out = kinds.groupBy(*SHARD_KEY).agg(
         F.count(F.when(F.col("range_drop"), 1)).alias("frames_dropped"),
         F.coalesce(F.sum("entries_outside"), F.lit(0)).cast("bigint").alias("entries_outside"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardstream.functions.order import utc_date
-from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, classify, distinct_records, unpack, unpack_stream
+from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, classify, distinct_user_rows, unpack, unpack_stream
 from shardstream.plans.writer import valid_rows
 from shardstream.schema import RECORDS_SCHEMA, USER_COLUMNS
 from shardstream.session import run_dir
@@ -220,7 +220,7 @@ def stream_windowed_key_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _batch_user_rows(spark: SparkSession, folder: str, stream_name: str) -> DataFrame:
     recs = tables.records(spark, folder).filter(F.col("streamName") == stream_name)
-    return unpack(distinct_records(recs))
+    return distinct_user_rows(recs, ["partitionKey", "approximateArrivalTimestamp"])
 
 
 def sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -52,6 +52,7 @@ def test_drain_reads_every_record_once(spark, mid_dir):
     # entries included: they are read, though they yield no user record).
     pos = jobs.consumer_positions(spark, mid_dir, "cp-telemetry-lagging")
     read = read_positions(jobs.consumer_records(spark, mid_dir, pos), pos, PINNED_NOW)
+    read = read.select("streamName", "shardId", "sequenceNumber").distinct()
     per_shard = read.groupBy("shardId").count().collect()
     got = {r.shardId: r.total for r in drained.groupBy("shardId").agg(F.sum("physical_records").alias("total")).collect()}
     assert got == {r.shardId: r["count"] for r in per_shard}
