@@ -49,23 +49,46 @@ def ensure_local_dir(path: str) -> None:
 _SHIPPED: set[str] = set()
 
 
+def _package_archive() -> bytes:
+    """This package's source files as a zip archive, built in memory."""
+    import io
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    return buf.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Operators that run Python on executors (frame decoding, decimal hash keys,
-    the connector) call this once per application; it zips the package and
-    hands it to ``addPyFile``, which Spark distributes with the job.
+    the connector) call this once per application. The archive is written to
+    the shared work folder and added with ``addPyFile``, which Spark
+    distributes with the job.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="shardstream-pkg-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "shardstream"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
-    )
-    sc.addPyFile(archive)
+    import hashlib
+
+    data = _package_archive()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{work_root(spark)}/_packages/{app}/shardstream-{digest}.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
