@@ -126,3 +126,22 @@ def test_offset_document_start(spark, small_dir):
     want = unpack(tables.records(spark, small_dir).filter("streamName = 'audit-trail-v1' AND shardId = 'shardId-000000000000'"))
     # Unnamed shards start at LATEST (now), which lies after this log's records.
     assert got.count() == want.count()
+
+
+def test_sink_write_error_fails_the_batch(spark, small_dir):
+    import pytest
+
+    from shardstream.streaming.jobs import run_available
+    from shardstream.streaming.sink import write_stream
+
+    base = spark.conf.get("spark.checkpoint.dir") + "/sink-error"
+    os_target = base + "/not-a-folder"
+    import os
+
+    os.makedirs(base, exist_ok=True)
+    with open(os_target, "w") as f:
+        f.write("a file where the stream's folder should be")
+    src = tables.stream_sink_rows(spark, small_dir)
+    writer = write_stream(src, os_target, tables.listing(spark, small_dir), base + "/ckpt", batch_col="batchId", row_id_col="rowId")
+    with pytest.raises(Exception):
+        run_available(writer)
