@@ -237,34 +237,35 @@ def drain_in_limited_batches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def incremental_batch_read(spark: SparkSession, folder: str) -> DataFrame:
-    """One scheduled run for cp-checkout-audit: report lost shards, read one capped batch,
-    store the rows, the next positions and an offset document; return the rows read."""
-    consumer = "cp-checkout-audit"
+def run_capped_batch(spark: SparkSession, folder: str, positions: DataFrame, out: str) -> DataFrame:
+    """Read one capped batch from ``positions`` (consumer, stream, shard, type,
+    position) and store what a scheduled consumer keeps between runs.
+
+    Writes ``out/rows`` (the user records read, each physical record once),
+    ``out/next_positions`` and ``out/offset_document``; returns the rows.
+    Running it again from ``out/next_positions`` continues where it stopped.
+    """
     listing = tables.listing(spark, folder)
-    raw = tables.positions(spark, folder).filter(F.col("consumer") == consumer)
-    out = run_dir(spark, "incremental_batch_read")
-    progress.lost_shards(raw, listing).write.parquet(f"{out}/lost_shards")
-    pos, read, batched = _batched(spark, folder, consumer)
+    read = progress.read_positions(consumer_records(spark, folder, positions), positions, PINNED_NOW)
+    batched = progress.batches_of_pages(read.drop("consumer"), PAGE_SIZE, MAX_USER_RECORDS)
     first = batched.filter(F.col("batch") == 0).select(*PHYSICAL_KEY)
     taken = read.join(first, PHYSICAL_KEY, "left_semi")
-    rows = unpack(taken).dropDuplicates(USER_KEY)
-    rows.write.parquet(f"{out}/rows")
+    unpack(taken.drop("consumer")).dropDuplicates(USER_KEY).write.parquet(f"{out}/rows")
     last = taken.groupBy(*SHARD_KEY).agg(seq_max("sequenceNumber").alias("__last"))
-    remaining = read.join(first, PHYSICAL_KEY, "left_anti").select(*SHARD_KEY).distinct().withColumn("__more", F.lit(True))
-    closed = listing.filter(F.col("endingSequenceNumber").isNotNull()).select(*SHARD_KEY).withColumn("__closed", F.lit(True))
-    nxt = (
-        pos.join(last, SHARD_KEY, "left")
-        .join(remaining, SHARD_KEY, "left")
-        .join(closed, SHARD_KEY, "left")
+    remaining = (
+        read.join(first, PHYSICAL_KEY, "left_anti").select(*SHARD_KEY).distinct().withColumn("__more", F.lit(True))
+    )
+    closed = listing.filter(F.col("endingSequenceNumber").isNotNull()).select(*SHARD_KEY).withColumn(
+        "__closed", F.lit(True)
     )
-    done = (F.col("iteratorType") == "SHARD_END") | (F.col("__closed").isNotNull() & F.col("__more").isNull())
+    nxt = positions.join(last, SHARD_KEY, "left").join(remaining, SHARD_KEY, "left").join(closed, SHARD_KEY, "left")
+    done = (F.upper(F.col("iteratorType")) == "SHARD_END") | (F.col("__closed").isNotNull() & F.col("__more").isNull())
     nxt = nxt.select(
         "consumer",
         *SHARD_KEY,
         F.when(done, F.lit("SHARD_END"))
         .when(F.col("__last").isNotNull(), F.lit("AFTER_SEQUENCE_NUMBER"))
-        .otherwise(F.col("iteratorType"))
+        .otherwise(F.upper(F.col("iteratorType")))
         .alias("iteratorType"),
         F.when(done, F.lit(""))
         .when(F.col("__last").isNotNull(), F.col("__last"))
@@ -275,3 +276,15 @@ def incremental_batch_read(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/next_positions")
     positions_document(stored, batch_id=F.lit("0")).write.parquet(f"{out}/offset_document")
     return spark.read.parquet(f"{out}/rows")
+
+
+def incremental_batch_read(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run for cp-checkout-audit: report lost shards, reconcile its
+    positions, read one capped batch, store the rows, the next positions and an
+    offset document; return the rows read."""
+    consumer = "cp-checkout-audit"
+    raw = tables.positions(spark, folder).filter(F.col("consumer") == consumer)
+    out = run_dir(spark, "incremental_batch_read")
+    progress.lost_shards(raw, tables.listing(spark, folder)).write.parquet(f"{out}/lost_shards")
+    pos = consumer_positions(spark, folder, consumer)
+    return run_capped_batch(spark, folder, pos, out)

@@ -72,3 +72,21 @@ def test_fetch_limit_soft_cap(spark, mid_dir):
         for _, users in ps:
             assert before <= 999
             before += users
+
+
+def test_capped_runs_continue_without_gap_or_overlap(spark, mid_dir):
+    base = spark.conf.get("spark.checkpoint.dir") + "/capped-runs"
+    pos0 = jobs.consumer_positions(spark, mid_dir, "cp-telemetry-lagging")
+    rows0 = jobs.run_capped_batch(spark, mid_dir, pos0, base + "/run0")
+    pos1 = spark.read.parquet(base + "/run0/next_positions")
+    rows1 = jobs.run_capped_batch(spark, mid_dir, pos1, base + "/run1")
+    keys0 = {(r.shardId, r.sequenceNumber) for r in rows0.select("shardId", "sequenceNumber").distinct().collect()}
+    keys1 = {(r.shardId, r.sequenceNumber) for r in rows1.select("shardId", "sequenceNumber").distinct().collect()}
+    assert keys0 and keys1 and not keys0 & keys1
+    _, _, batched = jobs._batched(spark, mid_dir, "cp-telemetry-lagging")
+    want = {}
+    for r in batched.filter("batch < 2").collect():
+        want.setdefault(r.batch, set()).add((r.shardId, r.sequenceNumber))
+    # Records without user rows (empty frames) are read but leave no row.
+    assert keys0 <= want[0] and keys1 <= want[1]
+    assert len(want[0] - keys0) + len(want[1] - keys1) < 0.01 * (len(want[0]) + len(want[1]))
