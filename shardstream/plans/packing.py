@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shardstream.functions.frames import is_frame_candidate
 from shardstream.functions.order import rank_within, seq_sort
 from shardstream.operators.greedy import greedy_frames
-from shardstream.operators.pack import encode_frames, pack
+from shardstream.operators.pack import encode_frames, pack_keyed
 from shardstream.operators.positions import select_from
 from shardstream.operators.unpack import unpack
 from shardstream.session import run_dir
@@ -24,10 +24,11 @@ from shardstream.sources import tables
 def pack_records(spark: SparkSession, folder: str) -> DataFrame:
     """telemetry-ingest's user records packed per shard, in order, into frames of 100."""
     recs = tables.records(spark, folder).filter(F.col("streamName") == "telemetry-ingest")
+    # Repeated deliveries are dropped inside the packing join, not before it.
     rows = unpack(recs).filter(F.col("data").isNotNull() & F.col("partitionKey").isNotNull())
-    rows = rows.dropDuplicates(["streamName", "shardId", "sequenceNumber", "subSequenceNumber"])
     order = [*seq_sort("sequenceNumber"), F.col("subSequenceNumber").asc_nulls_first()]
-    frames = pack(rows, ["streamName", "shardId"], order, 100)
+    key = ["streamName", "shardId", "sequenceNumber", "subSequenceNumber"]
+    frames = pack_keyed(rows, ["streamName", "shardId"], order, key, 100)
     return frames.select("streamName", "shardId", "frame_index", "partitionKey", "entries", "data")
 
 
