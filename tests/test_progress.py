@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardstream.operators.progress import DataLossError, read_positions, sync_positions
 from shardstream.plans import progress as jobs
 from shardstream.plans.reads import PINNED_NOW
+from shardstream.session import run_dir
 
 LISTING_DDL = (
     "streamName string, shardId string, parentShardId string, adjacentParentShardId string, "
@@ -75,7 +76,7 @@ def test_fetch_limit_soft_cap(spark, mid_dir):
 
 
 def test_capped_runs_continue_without_gap_or_overlap(spark, mid_dir):
-    base = spark.conf.get("spark.checkpoint.dir") + "/capped-runs"
+    base = run_dir(spark, "capped-runs")
     pos0 = jobs.consumer_positions(spark, mid_dir, "cp-telemetry-lagging")
     rows0 = jobs.run_capped_batch(spark, mid_dir, pos0, base + "/run0")
     pos1 = spark.read.parquet(base + "/run0/next_positions")

@@ -10,6 +10,7 @@ from shardstream.operators.unpack import PHYSICAL_KEY, distinct_records, unpack
 from shardstream.plans.writer import valid_rows
 from shardstream.sources import tables
 from shardstream.streaming import jobs
+from shardstream.session import run_dir
 
 
 def _bag(df):
@@ -84,7 +85,7 @@ def test_skip_replayed_batch_counts(spark, small_dir):
 def test_resume_sees_every_record(spark, mid_dir):
     from shardstream.streaming.jobs import stream_to_table
 
-    out = spark.conf.get("spark.checkpoint.dir") + "/resume-test"
+    out = run_dir(spark, "resume-test")
     stream_to_table(spark, mid_dir, "audit-trail-v1", out + "/t", out + "/c")
     stream_to_table(spark, mid_dir, "audit-trail-v1", out + "/t", out + "/c")
     got = spark.read.parquet(out + "/t")
@@ -119,7 +120,7 @@ def test_offset_document_start(spark, small_dir):
         '"shardId-000000000000":{"iteratorType":"TRIM_HORIZON","iteratorPosition":""}}'
     )
     df = read_stream(spark, small_dir, {"streamName": "audit-trail-v1", "startingPosition": doc}, user_records=True)
-    out = spark.conf.get("spark.checkpoint.dir") + "/offset-doc-start"
+    out = run_dir(spark, "offset-doc-start")
     q = df.writeStream.format("parquet").option("path", out + "/t").option("checkpointLocation", out + "/c")
     q.trigger(availableNow=True).start().awaitTermination()
     got = spark.read.parquet(out + "/t")
@@ -134,7 +135,7 @@ def test_sink_write_error_fails_the_batch(spark, small_dir):
     from shardstream.streaming.jobs import run_available
     from shardstream.streaming.sink import write_stream
 
-    base = spark.conf.get("spark.checkpoint.dir") + "/sink-error"
+    base = run_dir(spark, "sink-error")
     os_target = base + "/not-a-folder"
     import os
 
