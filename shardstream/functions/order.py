@@ -88,7 +88,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*renamed.values())
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize_slices(df: DataFrame) -> DataFrame:
     """Compute slice ids once and keep them in the shared checkpoint folder.
 
     The slices are read twice (for the per-slice table and for the rows).
@@ -128,7 +128,7 @@ def rank_within(
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
     )
-    ordered = _materialize(ordered)
+    ordered = materialize_slices(ordered)
     slices = ordered.groupBy("__pid", *group_cols).agg(
         F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
@@ -158,7 +158,7 @@ def max_before(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group_cols] + list(order_cols)
-    base = _materialize(df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()))
+    base = materialize_slices(df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()))
     local = Window.partitionBy("__pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     sliced = base.withColumn("__local", F.max(value_col).over(local))
     tops = base.groupBy("__pid", *group_cols).agg(F.max(value_col).alias("__top"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardstream.functions.order import utc_date
+from shardstream.operators.sessions import sessions as session_runs
 from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, classify, distinct_user_rows, unpack, unpack_stream
 from shardstream.plans.writer import valid_rows
 from shardstream.schema import RECORDS_SCHEMA, USER_COLUMNS
@@ -224,17 +225,8 @@ def _batch_user_rows(spark: SparkSession, folder: str, stream_name: str) -> Data
 
 
 def sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Batch sessionization: maximal runs per key with gaps under ``gap_minutes``."""
-    t = F.col("approximateArrivalTimestamp")
-    w = Window.partitionBy("partitionKey").orderBy(t)
-    gap = F.unix_micros(t) - F.unix_micros(F.lag(t).over(w))
-    marked = rows.withColumn("__new", F.when(gap.isNull() | (gap >= gap_minutes * 60_000_000), 1).otherwise(0))
-    marked = marked.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy("partitionKey", "__sid").agg(
-        F.min(t).alias("session_start"),
-        (F.max(t) + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.count(F.lit(1)).alias("records"),
-    ).drop("__sid")
+    """Batch sessions per partition key with gaps under ``gap_minutes`` (skew-safe)."""
+    return session_runs(rows, "partitionKey", "approximateArrivalTimestamp", gap_minutes * 60)
 
 
 def stream_key_sessions(spark: SparkSession, folder: str) -> DataFrame:

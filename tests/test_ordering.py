@@ -53,3 +53,28 @@ def test_hot_group_is_split_across_tasks(spark):
     assert spread >= 3
     ranked = rank_within(df, ["g"], seq_sort("seq"), "r", num_partitions=8).filter("g = 'hot'")
     assert sorted(r.r for r in ranked.collect()) == list(range(1, 2001))
+
+
+def test_sessions_match_plain_window(spark):
+    import datetime as dt
+
+    from shardstream.operators.sessions import sessions
+
+    rnd = random.Random(9)
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(4000):
+        key = "hot" if rnd.random() < 0.35 else f"k{rnd.randrange(30)}"
+        rows.append((key, base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 3))))
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    got = sessions(df, "k", "t", 1800, num_partitions=9)
+    w = Window.partitionBy("k").orderBy("t")
+    gap = F.unix_micros("t") - F.unix_micros(F.lag("t").over(w))
+    marked = df.withColumn("n", F.when(gap.isNull() | (gap >= 1_800_000_000), 1).otherwise(0))
+    marked = marked.withColumn("sid", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want = marked.groupBy("k", "sid").agg(
+        F.min("t").alias("session_start"),
+        (F.max("t") + F.expr("INTERVAL 1800 SECONDS")).alias("session_end"),
+        F.count(F.lit(1)).alias("records"),
+    ).drop("sid")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
