@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardstream.functions import frames as fr
-from shardstream.functions.hashkey import hex_of_decimal, md5_key
+from shardstream.functions.hashkey import effective_key, hex_of_decimal, md5_key
 from shardstream.functions.order import max_before, seq_gt, seq_lt, seq_sort
 from shardstream.operators.joins import join_small
 from shardstream.operators.positions import SHARD_KEY
@@ -199,9 +199,7 @@ def _bounds(listing: DataFrame) -> DataFrame:
 
 def hash_keys(user_rows: DataFrame, listing: DataFrame) -> DataFrame:
     """Each user record's routing key in hex and whether its shard's range holds it."""
-    explicit = F.col("explicitHashKey")
-    key = F.when(explicit.isNotNull(), hex_of_decimal(explicit)).otherwise(md5_key("partitionKey"))
-    rows = user_rows.withColumn("hash_key", key)
+    rows = user_rows.withColumn("hash_key", effective_key("partitionKey", "explicitHashKey"))
     j = join_small(rows, _bounds(listing), SHARD_KEY, "left")
     h = F.col("hash_key")
     in_range = F.when(h.isNotNull(), (h >= F.col("__lo")) & (h <= F.col("__hi")))
