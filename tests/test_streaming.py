@@ -146,3 +146,24 @@ def test_sink_write_error_fails_the_batch(spark, small_dir):
     writer = write_stream(src, os_target, tables.listing(spark, small_dir), base + "/ckpt", batch_col="batchId", row_id_col="rowId")
     with pytest.raises(Exception):
         run_available(writer)
+
+
+def test_ingest_writes_each_user_record_once(spark, small_dir):
+    got = jobs.ingest_stream_to_table(spark, small_dir)
+    assert got.count() == got.select("streamName", "shardId", "sequenceNumber", "subSequenceNumber").distinct().count()
+    want = unpack(distinct_records(tables.records(spark, small_dir).filter("streamName = 'telemetry-ingest'")))
+    assert _same(got.drop("arrival_date"), want)
+    bad_dates = got.filter(
+        F.col("approximateArrivalTimestamp").isNotNull()
+        & (F.col("arrival_date") != F.to_date(F.col("approximateArrivalTimestamp")))
+    )
+    assert bad_dates.count() == 0
+
+
+def test_mirror_equals_source_minus_refused(spark, small_dir):
+    from shardstream.operators.projection import refusal_reason
+
+    got = jobs.mirror_stream(spark, small_dir)
+    src = unpack(tables.records(spark, small_dir).filter("streamName = 'checkout-events'")).select("partitionKey", "data")
+    kept = src.withColumn("explicitHashKey", F.lit(None).cast("string")).filter(refusal_reason().isNull())
+    assert _same(got, kept.select("partitionKey", "data"))
