@@ -32,6 +32,57 @@ SELECT * FROM (
 """
 
 
+# Expected results in SQL (DuckDB). Shared part: valid writer rows with their
+# hash key (fixed-width hex) and the open shard whose range holds it.
+_ROUTED_SQL = r"""
+WITH v AS (
+  SELECT * FROM sink_rows
+  WHERE partitionKey IS NOT NULL AND partitionKey <> '' AND length(partitionKey) <= 256
+    AND data IS NOT NULL AND octet_length(data) <= 1048576
+    AND (explicitHashKey IS NULL OR (regexp_full_match(explicitHashKey, '[0-9]+')
+         AND TRY_CAST(explicitHashKey AS UHUGEINT) IS NOT NULL))
+), k AS (
+  SELECT *, CASE WHEN explicitHashKey IS NOT NULL
+                 THEN lower(lpad(to_hex(CAST(explicitHashKey AS UHUGEINT)), 32, '0'))
+                 ELSE md5(partitionKey) END AS hash_key
+  FROM v
+), o AS (
+  SELECT streamName, shardId,
+         lower(lpad(to_hex(CAST(startingHashKey AS UHUGEINT)), 32, '0')) AS lo,
+         lower(lpad(to_hex(CAST(endingHashKey AS UHUGEINT)), 32, '0')) AS hi
+  FROM shard_listing WHERE endingSequenceNumber IS NULL
+), r AS (
+  SELECT k.*, o.shardId FROM k JOIN o ON o.streamName = k.streamName AND k.hash_key BETWEEN o.lo AND o.hi
+)
+"""
+
+# Expected result in SQL: each valid writer row with its hash key and shard.
+ROUTED_ROWS_SQL = _ROUTED_SQL + "SELECT rowId, batchId, streamName, partitionKey, hash_key, shardId FROM r"
+
+# Expected result in SQL: how routed rows spread over each stream's open shards.
+OPEN_SHARD_LOAD_SQL = _ROUTED_SQL + r""", s AS (
+  SELECT o.streamName, o.shardId FROM o WHERE o.streamName IN (SELECT streamName FROM sink_rows)
+), pk AS (
+  SELECT streamName, shardId, partitionKey, count(*) AS n, sum(octet_length(data)) AS b FROM r GROUP BY ALL
+), ps AS (
+  SELECT streamName, shardId, sum(n) AS rows_, sum(b) AS bytes_, count(*) AS keys_ FROM pk GROUP BY ALL
+), top AS (
+  SELECT streamName, shardId, partitionKey AS top_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY streamName, shardId ORDER BY n DESC, encode(partitionKey)) AS rn FROM pk
+  ) WHERE rn = 1
+)
+SELECT s.streamName, s.shardId,
+       CAST(coalesce(ps.rows_, 0) AS BIGINT) AS "rows",
+       CAST(coalesce(ps.bytes_, 0) AS BIGINT) AS bytes,
+       CAST(coalesce(ps.keys_, 0) AS BIGINT) AS distinct_keys,
+       CASE WHEN sum(coalesce(ps.rows_, 0)) OVER (PARTITION BY s.streamName) = 0 THEN NULL
+            ELSE coalesce(ps.rows_, 0) / sum(coalesce(ps.rows_, 0)) OVER (PARTITION BY s.streamName) END AS share,
+       top.top_key
+FROM s LEFT JOIN ps ON ps.streamName = s.streamName AND ps.shardId = s.shardId
+LEFT JOIN top ON top.streamName = s.streamName AND top.shardId = s.shardId
+"""
+
+
 def sink_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Writer input shaped to a string partitionKey and binary data; bad schemas fail first."""
     return to_sink_rows(tables.sink_rows(spark, folder))
