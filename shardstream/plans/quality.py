@@ -142,6 +142,21 @@ def late_arrivals(records: DataFrame) -> DataFrame:
     return late.select(*PHYSICAL_KEY, "approximateArrivalTimestamp", lateness.alias("lateness_ms"))
 
 
+# Expected result in SQL (DuckDB): records that arrived before an earlier record in their shard.
+LATE_ARRIVALS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT streamName, shardId, sequenceNumber, approximateArrivalTimestamp AS a FROM stream_records
+), w AS (
+  SELECT *, max(a) OVER (PARTITION BY streamName, shardId ORDER BY length(sequenceNumber), sequenceNumber
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+  FROM d
+)
+SELECT streamName, shardId, sequenceNumber, a AS approximateArrivalTimestamp,
+       CAST(floor((epoch_us(pm) - epoch_us(a)) / 1000) AS BIGINT) AS lateness_ms
+FROM w WHERE a IS NOT NULL AND pm > a
+"""
+
+
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrivals(tables.records(spark, folder))
 
