@@ -180,6 +180,43 @@ def next_positions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# Expected result in SQL (DuckDB): unread records per consumer and listed shard (LATEST = 2026-03-20 00:00 UTC).
+SHARD_BACKLOG_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT streamName, shardId, sequenceNumber, approximateArrivalTimestamp AS a FROM stream_records
+), pl AS (
+  SELECT p.consumer, p.streamName, p.shardId, upper(p.iteratorType) AS t, p.iteratorPosition AS v
+  FROM shard_positions p
+  WHERE EXISTS (SELECT 1 FROM shard_listing l WHERE l.streamName = p.streamName AND l.shardId = p.shardId)
+), j AS (
+  SELECT pl.consumer, pl.t, pl.v, d.*,
+         CASE WHEN pl.t = 'LATEST' THEN 1773964800000
+              WHEN pl.t = 'AT_TIMESTAMP' THEN TRY_CAST(pl.v AS BIGINT) END AS ms
+  FROM pl JOIN d ON d.streamName = pl.streamName AND d.shardId = pl.shardId
+), s AS (
+  SELECT consumer, streamName, shardId, arg_min(sequenceNumber, (length(sequenceNumber), sequenceNumber)) AS s0
+  FROM j WHERE ms IS NOT NULL AND epoch_ms(a) >= ms GROUP BY consumer, streamName, shardId
+), sel AS (
+  SELECT j.* FROM j LEFT JOIN s ON s.consumer = j.consumer AND s.streamName = j.streamName AND s.shardId = j.shardId
+  WHERE j.t = 'TRIM_HORIZON'
+     OR (j.t = 'AT_SEQUENCE_NUMBER' AND NOT (length(j.sequenceNumber) < length(j.v) OR (length(j.sequenceNumber) = length(j.v) AND j.sequenceNumber < j.v)))
+     OR (j.t = 'AFTER_SEQUENCE_NUMBER' AND (length(j.v) < length(j.sequenceNumber) OR (length(j.v) = length(j.sequenceNumber) AND j.v < j.sequenceNumber)))
+     OR (j.t IN ('LATEST', 'AT_TIMESTAMP') AND s.s0 IS NOT NULL AND NOT (length(j.sequenceNumber) < length(s.s0) OR (length(j.sequenceNumber) = length(s.s0) AND j.sequenceNumber < s.s0)))
+), u AS (
+  SELECT consumer, streamName, shardId, count(*) AS n, min(a) AS oldest FROM sel GROUP BY consumer, streamName, shardId
+), tip AS (
+  SELECT streamName, shardId, max(a) AS tip FROM d GROUP BY streamName, shardId
+)
+SELECT pl.consumer, pl.streamName, pl.shardId, l.endingSequenceNumber IS NULL AS is_open,
+       CAST(coalesce(u.n, 0) AS BIGINT) AS unread_records, u.oldest AS oldest_unread_arrival,
+       tip.tip AS tip_arrival, coalesce(u.n, 0) > 0 AS has_new_data
+FROM pl
+JOIN shard_listing l ON l.streamName = pl.streamName AND l.shardId = pl.shardId
+LEFT JOIN u ON u.consumer = pl.consumer AND u.streamName = pl.streamName AND u.shardId = pl.shardId
+LEFT JOIN tip ON tip.streamName = pl.streamName AND tip.shardId = pl.shardId
+"""
+
+
 def shard_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Per consumer and listed tracked shard: unread records, oldest unread and tip arrival."""
     listing = tables.listing(spark, folder)
