@@ -107,6 +107,68 @@ FROM s LEFT JOIN a ON a.streamName = s.streamName
 """
 
 
+# Expected result in SQL (DuckDB): every consumer's positions reconciled with the listing.
+SYNC_POSITIONS_SQL = r"""
+WITH RECURSIVE pos AS (
+  SELECT consumer, streamName, shardId, upper(iteratorType) AS iteratorType, iteratorPosition FROM shard_positions
+), links AS (
+  SELECT l.streamName, l.shardId, p.shardId AS parent
+  FROM shard_listing l
+  JOIN shard_listing p ON p.streamName = l.streamName
+   AND (p.shardId = l.parentShardId OR p.shardId = l.adjacentParentShardId)
+), fresh AS (
+  SELECT c.consumer, o.streamName, o.shardId
+  FROM (SELECT DISTINCT consumer, streamName FROM pos) c
+  JOIN shard_listing o ON o.streamName = c.streamName AND o.endingSequenceNumber IS NULL
+  WHERE NOT EXISTS (SELECT 1 FROM pos t WHERE t.consumer = c.consumer AND t.streamName = o.streamName AND t.shardId = o.shardId)
+), walk(consumer, streamName, shardId) AS (
+  SELECT consumer, streamName, shardId FROM fresh
+  UNION
+  SELECT w.consumer, w.streamName, k.parent
+  FROM walk w JOIN links k ON k.streamName = w.streamName AND k.shardId = w.shardId
+  WHERE NOT EXISTS (SELECT 1 FROM pos t WHERE t.consumer = w.consumer AND t.streamName = w.streamName AND t.shardId = k.parent)
+)
+SELECT consumer, streamName, shardId, iteratorType, iteratorPosition FROM pos
+WHERE EXISTS (SELECT 1 FROM shard_listing l WHERE l.streamName = pos.streamName AND l.shardId = pos.shardId)
+   OR NOT EXISTS (SELECT 1 FROM shard_listing l WHERE l.streamName = pos.streamName)
+UNION ALL
+SELECT consumer, streamName, shardId, 'TRIM_HORIZON', '' FROM walk
+"""
+
+# Expected result in SQL: cp-telemetry-lagging's positions after a full read (LATEST = 2026-03-20 00:00 UTC).
+NEXT_POSITIONS_SQL = "WITH sync AS (" + SYNC_POSITIONS_SQL + ")" + r""", s0 AS (
+  SELECT * FROM sync WHERE consumer = 'cp-telemetry-lagging'
+), d AS (
+  SELECT DISTINCT streamName, shardId, sequenceNumber, approximateArrivalTimestamp AS a FROM stream_records
+), j AS (
+  SELECT s0.consumer, s0.iteratorType AS t, s0.iteratorPosition AS v, d.*,
+         CASE WHEN s0.iteratorType = 'LATEST' THEN 1773964800000
+              WHEN s0.iteratorType = 'AT_TIMESTAMP' THEN TRY_CAST(s0.iteratorPosition AS BIGINT) END AS ms
+  FROM s0 JOIN d ON d.streamName = s0.streamName AND d.shardId = s0.shardId
+), st AS (
+  SELECT streamName, shardId, arg_min(sequenceNumber, (length(sequenceNumber), sequenceNumber)) AS first_seq
+  FROM j WHERE ms IS NOT NULL AND epoch_ms(a) >= ms GROUP BY streamName, shardId
+), sel AS (
+  SELECT j.* FROM j LEFT JOIN st ON st.streamName = j.streamName AND st.shardId = j.shardId
+  WHERE j.t = 'TRIM_HORIZON'
+     OR (j.t = 'AT_SEQUENCE_NUMBER' AND NOT (length(j.sequenceNumber) < length(j.v) OR (length(j.sequenceNumber) = length(j.v) AND j.sequenceNumber < j.v)))
+     OR (j.t = 'AFTER_SEQUENCE_NUMBER' AND (length(j.v) < length(j.sequenceNumber) OR (length(j.v) = length(j.sequenceNumber) AND j.v < j.sequenceNumber)))
+     OR (j.t IN ('LATEST', 'AT_TIMESTAMP') AND st.first_seq IS NOT NULL AND NOT (length(j.sequenceNumber) < length(st.first_seq) OR (length(j.sequenceNumber) = length(st.first_seq) AND j.sequenceNumber < st.first_seq)))
+), last AS (
+  SELECT streamName, shardId, arg_max(sequenceNumber, (length(sequenceNumber), sequenceNumber)) AS last_seq
+  FROM sel GROUP BY streamName, shardId
+)
+SELECT s0.consumer, s0.streamName, s0.shardId,
+       CASE WHEN s0.iteratorType = 'SHARD_END' OR l.endingSequenceNumber IS NOT NULL THEN 'SHARD_END'
+            WHEN last.last_seq IS NOT NULL THEN 'AFTER_SEQUENCE_NUMBER' ELSE s0.iteratorType END AS iteratorType,
+       CASE WHEN s0.iteratorType = 'SHARD_END' OR l.endingSequenceNumber IS NOT NULL THEN ''
+            WHEN last.last_seq IS NOT NULL THEN last.last_seq ELSE s0.iteratorPosition END AS iteratorPosition
+FROM s0
+LEFT JOIN shard_listing l ON l.streamName = s0.streamName AND l.shardId = s0.shardId
+LEFT JOIN last ON last.streamName = s0.streamName AND last.shardId = s0.shardId
+"""
+
+
 def shard_ancestry(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed ancestor of every listed shard, with its shortest distance."""
     return lineage.ancestors(tables.listing(spark, folder)).select(
