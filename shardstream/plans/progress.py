@@ -186,6 +186,48 @@ def shard_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.coverage(tables.listing(spark, folder))
 
 
+# Expected result in SQL (DuckDB): split and merge checks with 128-bit hash keys.
+RESHARD_CHECKS_SQL = r"""
+WITH l AS (
+  SELECT streamName, shardId, parentShardId AS p1, adjacentParentShardId AS p2,
+         CAST(startingHashKey AS UHUGEINT) AS lo, CAST(endingHashKey AS UHUGEINT) AS hi,
+         startingSequenceNumber AS s0, endingSequenceNumber AS s1
+  FROM shard_listing
+), links AS (
+  SELECT c.streamName, c.shardId, p.shardId AS parent, p.lo AS plo, p.hi AS phi, p.s1 AS pend, c.s0 AS cstart,
+         c.lo AS clo, c.hi AS chi
+  FROM l c JOIN l p ON p.streamName = c.streamName AND (p.shardId = c.p1 OR p.shardId = c.p2)
+), kids AS (
+  SELECT p.streamName, p.shardId AS parent, c.lo, c.hi,
+         lag(c.hi) OVER (PARTITION BY p.streamName, p.shardId ORDER BY c.lo) AS prev_hi
+  FROM l p JOIN l c ON c.streamName = p.streamName AND (c.p1 = p.shardId OR c.p2 = p.shardId)
+), tiles AS (
+  SELECT k.streamName, k.parent,
+         min(k.lo) = any_value(p.lo) AND max(k.hi) = any_value(p.hi)
+         AND bool_and(k.prev_hi IS NULL OR (k.lo > k.prev_hi AND k.lo - k.prev_hi = 1)) AS ok
+  FROM kids k JOIN l p ON p.streamName = k.streamName AND p.shardId = k.parent
+  GROUP BY k.streamName, k.parent
+), per_child AS (
+  SELECT streamName, shardId, count(*) AS n, min(parent) AS first_parent,
+         min(plo) AS lo_min, max(phi) AS hi_max, any_value(clo) AS clo, any_value(chi) AS chi,
+         bool_and(pend IS NOT NULL AND (length(pend) < length(cstart) OR (length(pend) = length(cstart) AND pend < cstart))) AS sequence_ok
+  FROM links GROUP BY streamName, shardId
+), merges AS (
+  SELECT a.streamName, a.shardId,
+         bool_or((a.phi < b.plo AND b.plo - a.phi = 1) OR (b.phi < a.plo AND a.plo - b.phi = 1)) AS adjacent
+  FROM links a JOIN links b ON a.streamName = b.streamName AND a.shardId = b.shardId AND a.parent < b.parent
+  GROUP BY a.streamName, a.shardId
+)
+SELECT c.streamName, c.shardId, CASE WHEN c.n = 2 THEN 'merge' ELSE 'split' END AS kind,
+       CASE WHEN c.n = 2 THEN coalesce(m.adjacent, false) AND c.lo_min = c.clo AND c.hi_max = c.chi
+            ELSE coalesce(t.ok, false) END AS range_ok,
+       coalesce(c.sequence_ok, false) AS sequence_ok
+FROM per_child c
+LEFT JOIN merges m ON m.streamName = c.streamName AND m.shardId = c.shardId
+LEFT JOIN tiles t ON t.streamName = c.streamName AND t.parent = c.first_parent
+"""
+
+
 def reshard_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Range and sequence checks of every split and merge in the listing."""
     return lineage.reshard_checks(tables.listing(spark, folder))
