@@ -158,6 +158,7 @@ FROM w WHERE a IS NOT NULL AND pm > a
 
 
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that arrived earlier than an earlier record of their shard, and by how much."""
     return late_arrivals(tables.records(spark, folder))
 
 
@@ -258,4 +259,5 @@ def misrouting(records: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def misrouted_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: plain records and frame entries whose hash key lies outside its range."""
     return misrouting(tables.records(spark, folder), tables.listing(spark, folder))
