@@ -26,3 +26,28 @@ def test_read_and_positions(spark, small_dir):
     docs = api.to_offsets(synced)
     back = api.from_offsets(docs.withColumn("batchId", F.lit(0)), ["consumer", "batchId"])
     assert back.count() == synced.count()
+
+
+def test_read_commits_and_limit_per_shard(spark, small_dir):
+    import json
+    import os
+
+    from shardstream.session import run_dir
+
+    root = run_dir(spark, "api-commits")
+    for shard in ("s0", "s1"):
+        path = f"{root}/sources/0/shard-commit/7/{shard}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(json.dumps({"shardId": shard, "iteratorType": "shard_end", "iteratorPosition": ""}))
+    rows = api.read_commits(spark, root).collect()
+    assert sorted((r.batchId, r.shardId, r.iteratorType) for r in rows) == [(7, "s0", "SHARD_END"), (7, "s1", "SHARD_END")]
+
+    recs = tables.records(spark, small_dir).filter(F.col("streamName") == "telemetry-ingest")
+    taken = api.limit_per_shard(recs, 99, 25)
+    per_page = taken.groupBy("shardId", "page").agg(F.count(F.lit(1)).alias("users")).collect()
+    by_shard: dict[str, list] = {}
+    for r in sorted(per_page, key=lambda r: (r.shardId, r.page)):
+        by_shard.setdefault(r.shardId, []).append(r.users)
+    for users in by_shard.values():
+        assert all(sum(users[:k]) <= 99 for k in range(len(users)))
