@@ -12,11 +12,11 @@ are compared one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardstream.llm import words
@@ -128,84 +128,69 @@ class _Index:
         return start, window
 
 
-HITS = "row long, doc_id long, n_words long, hits array<long>, items array<string>"
+HITS = "n_words long, hits array<long>, items array<string>"
 
 
-def _scan(docs: DataFrame, index: _Index) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _scan(shared: Broadcast[_Index]):
+    """For each text, its number of words, the words hit and the items that hit them."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def part_hits(texts: pa.Array) -> pa.StructArray:
         index = shared.value
-        for batch in batches:
-            for part in words.slices(batch, "text"):
-                found, hashes = _split(part.column("text"))
-                start, window = index.match(found, hashes)
-                hits = [[] for _ in range(part.num_rows)]
-                items = [set() for _ in range(part.num_rows)]
-                text = np.searchsorted(found.first, start, side="right") - 1
-                for t in np.unique(text).tolist():
-                    own = text == t
-                    s, w = start[own], window[own]
-                    n = index.sizes[w]
-                    covered = np.repeat(s - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-                    hits[t] = np.unique(covered) - found.first[t]
-                    items[t] = {index.items[i] for i in np.unique(w)}
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("row"), part.column("doc_id"), pa.array(found.counts),
-                        pa.array(hits, pa.list_(pa.int64())), pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-                    ],
-                    ["row", "doc_id", "n_words", "hits", "items"],
-                )
-
-    return docs.mapInArrow(run, HITS)
-
-
-def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_windows: int = MAX_WINDOWS) -> DataFrame:
-    """Mark the words of ``docs`` (``doc_id``, ``text``) that lie in windows of ``items`` (``item_id``, ``text``).
-
-    Returns a row per document: ``doc_id``, ``n_words``, ``hits`` (word numbers
-    from 0), ``items`` (ids as strings, sorted) and ``contaminated``. Null texts
-    have no words; items without words or without an id match nothing; repeated
-    items count once; repeated documents repeat; other columns are ignored.
+        found, hashes = _split(texts)
+        start, window = index.match(found, hashes)
+        hits, items = [[] for _ in texts], [[] for _ in texts]
+        text = np.searchsorted(found.first, start, side="right") - 1
+        for t in np.unique(text).tolist():
+            own = text == t
+            s, n = start[own], index.sizes[window[own]]
+            covered = np.repeat(s - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+            hits[t] = np.unique(covered) - found.first[t]
+            items[t] = sorted({index.items[i] for i in np.unique(window[own])})
+        arrays = [pa.array(found.counts), pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
+        return pa.StructArray.from_arrays(arrays, ["n_words", "hits", "items"])
+
+    def run(texts: pa.Array) -> pa.Array:
+        whole = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.concat_arrays([part_hits(p.column("text")) for p in words.slices(whole, "text")] or [part_hits(texts)])
+
+    return F.arrow_udf(run, HITS)
+
+
+def overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_windows: int = MAX_WINDOWS) -> Column:
+    """A column for ``docs`` (``text``): the words that lie in windows of ``items`` (``item_id``, ``text``).
+
+    It holds ``n_words``, ``hits`` (word numbers from 0), ``items`` (their ids as
+    strings, sorted) and ``contaminated``. Null texts have no words; items
+    without words or without an id match nothing; repeated items count once.
     """
+    sc = docs.sparkSession.sparkContext
     ship_package(docs.sparkSession)
+    text = F.col("text").cast("string")
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     windows = _item_windows(items.where("item_id IS NOT NULL"), window).distinct()
     blocks = max(1, -(-windows.count() // max_windows))
-    # xxhash64 of the text tells apart rows that share a doc_id when blocks are merged.
-    docs = docs.select(
-        F.xxhash64("text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-    )
     parts = []
     for block in range(blocks):
-        rows = windows.where(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(blocks)) == block).collect()  # at most about max_windows
+        rows = windows.where(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(blocks)) == block).collect()  # about max_windows at most
         vocabulary = np.array(sorted({h for r in rows for h in r.hashes}), np.int64).view(np.uint64)
-        parts.append(_scan(docs, _Index(rows, _rarity(docs, vocabulary) if rows else {}, window)))
-    found = parts[0]
-    if blocks > 1:
-        found = _merge(reduce(DataFrame.unionByName, parts), blocks)
-    n_hit = F.size("hits")
-    return found.select(
-        "doc_id", "n_words", "hits", "items", ((n_hit > 0) & (n_hit * WORDS_PER_HIT >= F.col("n_words"))).alias("contaminated")
-    )
+        index = _Index(rows, _rarity(docs.select(text.alias("text")), vocabulary) if rows else {}, window)
+        parts.append(_scan(sc.broadcast(index))(text))
+    joined = lambda name: F.array_sort(F.array_distinct(F.concat(*(p[name] for p in parts)))) if blocks > 1 else parts[0][name]
+    n_words, hits = parts[0]["n_words"], joined("hits")
+    contaminated = (F.size(hits) > 0) & (F.size(hits) * WORDS_PER_HIT >= n_words)
+    return F.struct(n_words.alias("n_words"), hits.alias("hits"), joined("items").alias("items"), contaminated.alias("contaminated"))
 
 
-def _merge(found: DataFrame, blocks: int) -> DataFrame:
-    """One row per document from the rows of all blocks; repeated documents repeat again."""
-    merged = found.groupBy("row", "doc_id", "n_words").agg(
-        (F.count(F.lit(1)) / blocks).cast("int").alias("copies"),
-        F.array_distinct(F.flatten(F.collect_set("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    )
-    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copy", "copies")
+def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, with their columns unchanged. Texts are never shuffled."""
+    return docs.where(~overlap(docs, items)["contaminated"])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = benchmark_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.select(
+    found = docs.select("doc_id", overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).alias("found"))
+    return found.select("doc_id", "found.*").select(
         "doc_id", "n_words",
         F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),

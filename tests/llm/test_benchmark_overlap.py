@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from shardstream.llm.benchmark_overlap import benchmark_overlap
+from shardstream.llm.benchmark_overlap import clean_documents, overlap
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -41,15 +41,17 @@ def test_overlap_matches_direct_search(spark, max_windows):
     docs += [(103, "Unique benchmark words ONLY here"), (103, "other text of the id"), docs[3], (104, items[0][1][:40])]
     frame = spark.createDataFrame([(*d, "z") for d in docs], "doc_id long, text string, items string")
     bench = spark.createDataFrame(items, "item_id int, text string")
-    got = benchmark_overlap(frame, bench, max_windows=max_windows).collect()
+    got = frame.select("doc_id", overlap(frame, bench, max_windows=max_windows).alias("x")).select("doc_id", "x.*").collect()
     key = lambda r: (r[0] is None, r[0] or 0, *map(str, r[1:]))
     assert sorted(((r.doc_id, r.n_words, sorted(r.hits), r["items"], r.contaminated) for r in got), key=key) == sorted(
         ((i, *expected(t, items)) for i, t in docs), key=key
     )
+    clean = clean_documents(frame, bench)
+    assert clean.columns == frame.columns and clean.count() == sum(not expected(t, items)[-1] for _, t in docs)
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id int, text string")
-    assert [tuple(r) for r in benchmark_overlap(docs, none).collect()] == [(1, 2, [], [], False)]
-    assert benchmark_overlap(docs.limit(0), none).count() == 0
+    assert [tuple(r[0]) for r in docs.select(overlap(docs, none)).collect()] == [(2, [], [], False)]
+    assert clean_documents(docs.limit(0), none).count() == 0
