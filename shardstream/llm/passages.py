@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from shardstream.session import ship_package
 
 WINDOW = 13
 # Bytes of text whose windows are packed together; the more, the fewer rows.
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 
 # Stands for a null doc_id: the smallest, so the first to hold any passage.
 NO_ID = -(2**63)
@@ -74,7 +73,7 @@ def _windows(window: int, blocks: int):
                 leads[order] = ids[text[order]] == holder
                 out = []
                 if later.any():
-                    out.append(_pack(int(block[0]), True, key[:0], place[later], text[later], ids, rows))
+                    out.append(_pack(int(key[0] % np.uint64(blocks)), True, key[:0], place[later], text[later], ids, rows))
                 leading = np.flatnonzero(leads)
                 by_block = leading[np.argsort(block[leading], kind="stable")]
                 bounds = np.searchsorted(block[by_block], np.arange(blocks + 1, dtype=np.uint64))
@@ -155,22 +154,26 @@ def factors(places: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
 
 
 def _removal(window: int):
-    def run(text: pd.Series, places: pd.Series) -> pd.DataFrame:
-        """The words that stay, joined by one space, and how many there were and went."""
-        found = words.split(pa.array(text, pa.string()))
-        raw, out = found.data.tobytes(), []
-        for i, packed in enumerate(places):
-            a, b = int(found.first[i]), int(found.first[i + 1])
-            keep = np.ones(b - a, dtype=bool)
-            if packed is not None:
-                for start, end in factors(np.concatenate([np.frombuffer(p, "<u4") for p in packed]).astype(np.int64), window):
-                    keep[start:end] = False
-            at = np.flatnonzero(keep) + a
-            spans = zip(found.starts[at].tolist(), found.ends[at].tolist(), strict=True)
-            out.append((b - a, b - a - len(at), b" ".join([raw[s:e] for s, e in spans]).decode()))
-        return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
+    """The words that stay, joined by one space, and how many there were and went."""
 
-    return run
+    def cut(text: bytes, places: list[bytes] | None) -> tuple[int, int, str]:
+        kept = text.split()  # at ASCII white space, as in words.SPACED
+        n = len(kept)
+        if places:
+            matched = np.concatenate([np.frombuffer(p, "<u4") for p in places]).astype(np.int64)
+            for start, end in reversed(factors(matched, window)):
+                del kept[start:end]
+        return n, n - len(kept), b" ".join(kept).decode()
+
+    def run(texts: pa.Array, places: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts, places], ["text", "places"])
+        out = []
+        for part in words.slices(rows, "text"):
+            found = [cut(t, p) for t, p in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)]
+            out.append(pa.StructArray.from_arrays([pa.array([f[k] for f in found]) for k in range(3)], ["n_words", "n_removed", "kept"]))
+        return pa.concat_arrays(out)
+
+    return F.arrow_udf(run, "n_words long, n_removed long, kept string")
 
 
 def matched_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -181,9 +184,9 @@ def matched_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("row"), "text")
-    packed = rows.mapInArrow(_windows(window, blocks), _PACKED).repartition("block")
+    packed = rows.mapInArrow(_windows(window, blocks), _PACKED).repartitionById(blocks, F.col("block"))
     single = packed.mapInArrow(_unpack, "block int, key long, doc_id long, row long, place int")
     found = single.sortWithinPartitions("block", "key", "doc_id").mapInArrow(_matches, _MATCHES)
     return found.groupBy("doc_id", "row").agg(F.collect_list("places").alias("places"))
@@ -200,8 +203,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     found = matched_windows(docs, window).select(F.col("doc_id").alias("__doc"), F.col("row").alias("__row"), F.col("places").alias("__places"))
     same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("__doc")) & (F.xxhash64("text") == F.col("__row"))
-    removal = F.pandas_udf(_removal(window), "n_words long, n_removed long, kept string")
-    out = docs.join(found, same, "left").withColumn("__out", removal(F.coalesce("text", F.lit("")), "__places"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    out = docs.join(found, same, "left").withColumn("__out", _removal(window)(text, "__places"))
     return out.withColumns({c: F.col(f"__out.{c}") for c in ("n_words", "n_removed", "kept")}).drop("__doc", "__row", "__places", "__out")
 
 
