@@ -199,7 +199,7 @@ def shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
     texts have no long lines.
     """
     ship_package(docs.sparkSession)
-    lines = _hashed_lines(docs, min_length)
+    lines = materialize_slices(_hashed_lines(docs, min_length))  # range partitioning reads them twice
     order = [F.col("h1"), F.col("h2"), F.col("doc_id").desc(), F.col("row").desc()]
     ordered = materialize_slices(lines.repartitionByRange(*order).sortWithinPartitions(*order, "at"))
     edges = ordered.mapInArrow(_edges, "part long, f1 long, f2 long, n_first long, l1 long, l2 long, n_last long")
