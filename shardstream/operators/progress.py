@@ -45,7 +45,7 @@ def lost_shards(positions: DataFrame, listing: DataFrame) -> DataFrame:
 def check_data_loss(lost: DataFrame, fail_on_data_loss: bool = True) -> DataFrame:
     """Raise when shards are lost and ``fail_on_data_loss``; otherwise return them as a report."""
     if fail_on_data_loss:
-        names = [f"{r.streamName}/{r.shardId}" for r in lost.select(*SHARD_KEY).distinct().limit(100).collect()]
+        names = [f"{r.streamName}/{r.shardId}" for r in lost.select(*SHARD_KEY).distinct().collect()]
         if names:
             raise DataLossError(
                 "tracked shards are missing from the listing (set failOnDataLoss=false to skip them): "

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shardstream.functions import frames as fr
 from shardstream.functions.hashkey import effective_key, hex_of_decimal, md5_key
 from shardstream.functions.order import max_before, seq_gt, seq_lt, seq_sort
+from shardstream.operators.offsets import parse_one_json
 from shardstream.operators.joins import join_small
 from shardstream.operators.positions import SHARD_KEY
 from shardstream.operators.unpack import (
@@ -175,7 +176,7 @@ def encoding_flags(user_rows: DataFrame) -> DataFrame:
         non_empty
         & valid
         & text.rlike(_JSON_OBJECT_TEXT)
-        & F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+        & F.coalesce(F.schema_of_variant(parse_one_json(text)).startswith("OBJECT"), F.lit(False))
     )
     return user_rows.select(
         *USER_KEY,

@@ -19,46 +19,21 @@ POSITIONS = "shard_positions"
 OFFSET_DOCS = "offset_docs"
 COMMIT_FILES = "commit_files"
 SINK_ROWS = "sink_rows"
+SINK_DELIVERIES = "sink_deliveries"
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# A table stored as fewer files than there are task slots, and between these
-# sizes, is spread over all slots after the scan: a few-file table would
-# otherwise run every map-side step (digests, frame decoding) in a few tasks.
-# Tiny tables are not worth the extra stage; large tables come in many files
-# and row groups and are left alone.
-SPREAD_ABOVE_BYTES = 32 << 20
-SPREAD_BELOW_BYTES = 2 << 30
-
-
-def _spread_small(spark: SparkSession, df: DataFrame) -> DataFrame:
-    files = df.inputFiles()
-    slots = spark.sparkContext.defaultParallelism
-    if not files or len(files) >= slots:
-        return df
-    jvm = spark._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-        if total > SPREAD_BELOW_BYTES:
-            return df
-    return df.repartition(slots) if total >= SPREAD_ABOVE_BYTES else df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One table of ``folder``; with ``spread``, a small few-file table is spread over all task slots."""
-    df = spark.read.parquet(table_path(folder, name))
-    return _spread_small(spark, df) if spread else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of ``folder``."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Physical records: data, streamName, partitionKey, sequenceNumber, approximateArrivalTimestamp, shardId."""
-    return read_table(spark, folder, RECORDS, spread=True)
+    return read_table(spark, folder, RECORDS)
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +53,7 @@ def commit_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SINK_ROWS, spread=True)
+    return read_table(spark, folder, SINK_ROWS)
 
 
 def stream_table(
@@ -86,13 +61,21 @@ def stream_table(
 ) -> DataFrame:
     """Read one table of ``folder`` as a stream of its files, with a fixed schema.
 
-    Files that land in the folder later, under the same name pattern, become
-    new micro-batches.
+    The table is one file or a folder of part files. Files added later become new
+    micro-batches: part files in the table's folder, or files beside a
+    single-file table whose names begin with the table's.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(folder, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        raise FileNotFoundError(f"no table {name} in {folder}")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if store.getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def stream_records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -101,3 +84,8 @@ def stream_records(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def stream_sink_rows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, folder, SINK_ROWS, SINK_SCHEMA, max_files_per_trigger)
+
+
+def stream_sink_deliveries(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    schema = T.StructType([*SINK_SCHEMA.fields, T.StructField("delivery", T.LongType())])
+    return stream_table(spark, folder, SINK_DELIVERIES, schema, max_files_per_trigger)

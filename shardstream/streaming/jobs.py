@@ -29,6 +29,8 @@ from shardstream.streaming.sink import write_stream, writer_batch_id
 from shardstream.streaming.source import read_stream
 
 WATERMARK = "3 hours"
+# session_window joins arrivals that are exactly the gap apart; 30 idle minutes must split them.
+SESSION_GAP = "29 minutes 59 seconds 999 milliseconds 999 microseconds"
 
 
 def run_available(writer, name: str | None = None):
@@ -234,12 +236,12 @@ def stream_key_sessions(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream_key_sessions")
     rows = _timed_user_stream(spark, folder, "telemetry-ingest", f"{base}/checkpoint")
     grouped = (
-        rows.groupBy(F.session_window("approximateArrivalTimestamp", "30 minutes"), "partitionKey")
+        rows.groupBy(F.session_window("approximateArrivalTimestamp", SESSION_GAP), "partitionKey")
         .agg(F.count(F.lit(1)).alias("records"))
         .select(
             "partitionKey",
             F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
+            F.timestamp_micros(F.unix_micros("session_window.end") + 1).alias("session_end"),
             "records",
         )
     )
@@ -271,26 +273,23 @@ def skip_replayed_batch(spark: SparkSession, folder: str) -> DataFrame:
     listing = tables.listing(spark, folder)
     target = f"{base}/stream"
     for attempt in range(2):
-        src = tables.stream_sink_rows(spark, folder)
         writer = write_stream(
-            src,
+            tables.stream_sink_deliveries(spark, folder),
             target,
             listing,
             f"{base}/checkpoint-{attempt}",
             batch_col="batchId",
             row_id_col="rowId",
+            delivery_col="delivery",
             explicit_keys=True,
+            writer="batches",
         )
         run_available(writer)
     written = spark.read.parquet(target).select(*RECORDS_SCHEMA.names)
     user = unpack(written).withColumn("batchId", writer_batch_id("sequenceNumber"))
     per_batch = user.groupBy("batchId").agg(F.count(F.lit(1)).alias("rows_written"))
-    src = tables.sink_rows(spark, folder)
-    deliveries = (
-        src.groupBy("batchId", "rowId").agg(F.count(F.lit(1)).alias("n")).groupBy("batchId").agg(
-            F.max("n").cast("int").alias("deliveries")
-        )
-    )
+    src = tables.read_table(spark, folder, tables.SINK_DELIVERIES)
+    deliveries = src.groupBy("batchId").agg(F.count_distinct("delivery").cast("int").alias("deliveries"))
     return deliveries.join(per_batch, "batchId", "left").select(
         "batchId", "deliveries", F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written")
     )
