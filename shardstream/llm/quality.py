@@ -223,7 +223,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     estimates = fit(materialize_slices(with_statistics(plain).drop("text")))
     row = F.struct(*(F.col(c) for c in columns)).alias("__row")
     judged = judge(with_statistics(docs.select(row, "text", "lang", "source")), materialize_slices(estimates))
-    return judged.where("kept").select("__row.*")
+    # The generator keeps the filter above it; pushed below, it would repeat the counts' expressions many times over.
+    return judged.select("__row", F.explode(F.array("kept")).alias("kept")).where("kept").select("__row.*")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
