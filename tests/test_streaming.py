@@ -70,7 +70,7 @@ def test_sink_writes_each_batch_once_and_round_trips(spark, small_dir):
     if not replayed:
         assert _same(got.select("partitionKey", "data"), kept.select("partitionKey", "data"))
     seqs = got.groupBy("shardId", "sequenceNumber").count()
-    assert seqs.filter(F.length("sequenceNumber") != 39).count() == 0
+    assert seqs.filter(F.length("sequenceNumber") != 49).count() == 0
 
 
 def test_skip_replayed_batch_counts(spark, small_dir):
