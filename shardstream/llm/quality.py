@@ -55,11 +55,11 @@ def _word_counts(text: Column) -> Column:
 
     def windows(h: Column) -> Column:
         whole = F.slice(h, F.lit(1), F.greatest(F.size(h) - 2, F.lit(0)))
-        return F.array_sort(F.transform(whole, lambda x, i: F.struct(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("w"), i.alias("i"))))
+        return F.sort_array(F.transform(whole, lambda x, i: F.struct(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("w"), i.alias("i"))))
 
     def repeated(s: Column) -> Column:
         twice = F.filter(s, lambda e, k: (e.w == F.get(s, k + 1).w) | (e.w == F.get(s, k - 1).w))
-        return F.array_sort(F.transform(twice, lambda e: e.i))
+        return F.sort_array(F.transform(twice, lambda e: e.i))
 
     def covered(p: Column) -> Column:
         new = F.transform(p, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1), x + 3) - x))
