@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shardstream.functions.order import materialize_slices
 from shardstream.operators.joins import bounded
+from shardstream.session import run_dir
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -127,18 +128,19 @@ def _consistency(core: float) -> float:
 
 
 def _with_inverse_root(groups: DataFrame) -> DataFrame:
-    """From each group's scatter ``c_i_j``, the inverse ``r_i_j`` of its Cholesky factor, column by column."""
-    for i in range(_N):
-        for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            groups = groups.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
-    for i in range(_N):
-        for j in reversed(range(i + 1)):
-            if i == j:
-                groups = groups.withColumn(f"r_{i}_{i}", 1 / F.col(f"l_{i}_{i}"))
-            else:
-                rest = sum((F.col(f"l_{i}_{k}") * F.col(f"r_{k}_{j}") for k in range(j, i)), F.lit(0.0))
-                groups = groups.withColumn(f"r_{i}_{j}", -rest / F.col(f"l_{i}_{i}"))
+    """From each group's scatter ``c_i_j``, the inverse ``r_i_j`` of its Cholesky factor.
+
+    Entries that don't need each other are added together, which keeps the plan short.
+    """
+    zero = F.lit(0.0)
+    for j in range(_N):
+        rest = {i: F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), zero) for i in range(j, _N)}
+        groups = groups.withColumn(f"l_{j}_{j}", F.sqrt(F.greatest(rest.pop(j), F.lit(1e-9))))
+        groups = groups.withColumns({f"l_{i}_{j}": r / F.col(f"l_{j}_{j}") for i, r in rest.items()}) if rest else groups
+    groups = groups.withColumns({f"r_{i}_{i}": 1 / F.col(f"l_{i}_{i}") for i in range(_N)})
+    for gap in range(1, _N):
+        rest = {(j + gap, j): sum((F.col(f"l_{j + gap}_{k}") * F.col(f"r_{k}_{j}") for k in range(j, j + gap)), zero) for j in range(_N - gap)}
+        groups = groups.withColumns({f"r_{i}_{j}": -r / F.col(f"l_{i}_{i}") for (i, j), r in rest.items()})
     return groups
 
 
@@ -214,17 +216,17 @@ def judge(statistics: DataFrame, estimates: DataFrame, cut: float = CUT) -> Data
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents (``text``, ``lang``, ``source``) that pass all rules, with their columns unchanged.
 
-    The texts are read twice, once to fit and once to judge, and never shuffled.
-    Null and empty texts are too short; null languages and sources are groups of
-    their own; repeated rows are judged alike.
+    The documents are stored once with their counts, under the shared work
+    folder; fitting reads only the counts, and texts are never shuffled. Null and
+    empty texts are too short; null languages and sources are groups of their
+    own; repeated rows are judged alike.
     """
-    columns = docs.columns
-    plain = docs.select("text", "lang", "source")
-    estimates = fit(materialize_slices(with_statistics(plain).drop("text")))
-    row = F.struct(*(F.col(c) for c in columns)).alias("__row")
-    judged = judge(with_statistics(docs.select(row, "text", "lang", "source")), materialize_slices(estimates))
-    # The generator keeps the filter above it; pushed below, it would repeat the counts' expressions many times over.
-    return judged.select("__row", F.explode(F.array("kept")).alias("kept")).where("kept").select("__row.*")
+    spark = docs.sparkSession
+    path = run_dir(spark, "counted_documents")
+    row = F.struct(*(F.col(c) for c in docs.columns)).alias("__row")
+    with_statistics(docs.select(row, "text", "lang", "source")).drop("text").write.parquet(path)
+    counted = spark.read.parquet(path)
+    return judge(counted, materialize_slices(fit(counted))).where("kept").select("__row.*")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
