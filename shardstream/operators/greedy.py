@@ -12,7 +12,8 @@ before. Pass one computes, per chunk and for each of those possible entry
 points, where the chunk's last frame ends in the next chunk (a small table:
 at most ``max_entries`` rows per chunk; paths from different entry points
 merge quickly and are memoised). The chunks' true entry points then follow
-by composing those maps in order, which touches one small row per chunk.
+by composing those maps in order: blocks of chunks are composed in parallel,
+then blocks of blocks, so no task holds more than one block's maps.
 Pass two frames every chunk from its true entry point, again in parallel.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardstream.functions.order import rank_within
+from shardstream.functions.order import materialize_slices, rank_within
 from shardstream.session import ship_package
 
 
@@ -66,13 +67,60 @@ def _frame_end(keys: np.ndarray, datas: np.ndarray, start: int, max_bytes: int,
     return i
 
 
-_EXIT_SCHEMA = T.StructType(
-    [
-        T.StructField("chunk", T.LongType()),
-        T.StructField("entry", T.IntegerType()),
-        T.StructField("exit", T.IntegerType()),
-    ]
-)
+# What a chunk does to each state it may be entered in: the state it leaves, and
+# how many frames or batches start inside.
+_MAPS = "g string, chunk long, v long, b boolean, exit_v long, exit_b boolean, count long"
+# The state each chunk is entered in, and how many frames or batches start before it.
+_ENTRIES = "g string, chunk long, v long, b boolean, offset long"
+# Chunks whose maps are composed in one task.
+BLOCK = 200
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
+def _by_chunk(pdf: pd.DataFrame) -> dict[int, dict[tuple[int, bool], tuple[int, bool, int]]]:
+    """Per chunk, in order, its map from entry to exit states."""
+    out: dict = {}
+    for c, v, b, exit_v, exit_b, n in pdf.sort_values("chunk")[_names(_MAPS)[1:]].itertuples(index=False, name=None):
+        out.setdefault(c, {})[v, b] = exit_v, exit_b, n
+    return out
+
+
+def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One map for a whole block of chunks."""
+    first, *others = _by_chunk(pdf).values()
+    rows = []
+    for (v, b), (to_v, to_b, count) in first.items():
+        for chunk in others:
+            to_v, to_b, n = chunk.get((to_v, to_b), (0, True, 0))  # only past the end of the last, short chunk
+            count += n
+        rows.append((pdf["g"].iloc[0], pdf["block"].iloc[0], v, b, to_v, to_b, count))
+    return pd.DataFrame(rows, columns=_names(_MAPS))
+
+
+def _follow(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The entry state of each chunk of a block, from that of the block."""
+    v, b, offset = (pdf[c].iloc[0] for c in ("start_v", "start_b", "start_offset"))
+    rows = []
+    for chunk, states in _by_chunk(pdf).items():
+        rows.append((pdf["g"].iloc[0], chunk, v, b, offset))
+        v, b, n = states.get((v, b), (0, True, 0))
+        offset += n
+    return pd.DataFrame(rows, columns=_names(_ENTRIES))
+
+
+def _entry_states(maps: DataFrame, chunks: int, block: int) -> DataFrame:
+    """The state in which each of a group's ``chunks`` chunks is entered; the first one in (0, true)."""
+    blocks = maps.withColumn("block", F.floor(F.col("chunk") / block).cast("long"))
+    if chunks <= block:
+        start = {"start_v": F.lit(0).cast("long"), "start_b": F.lit(True), "start_offset": F.lit(0).cast("long")}
+        return blocks.withColumns(start).groupBy("g").applyInPandas(_follow, _ENTRIES)
+    blocks = materialize_slices(blocks)
+    whole = blocks.groupBy("g", "block").applyInPandas(_compose, _MAPS)
+    starts = _entry_states(whole, -(-chunks // block), block).toDF("g", "block", "start_v", "start_b", "start_offset")
+    return blocks.join(starts, ["g", "block"]).groupBy("g", "block").applyInPandas(_follow, _ENTRIES)
 
 
 def _exits(max_bytes: int, max_entries: int):
@@ -93,26 +141,12 @@ def _exits(max_bytes: int, max_entries: int):
             out = memo[s] if s in memo else s - own
             for p in path:
                 memo[p] = out
-            rows.append((chunk, e, out))
-        return pd.DataFrame(rows, columns=["chunk", "entry", "exit"])
+            rows.append(("", chunk, e, True, out, True, 0))
+        return pd.DataFrame(rows, columns=_names(_MAPS))
 
     return run
 
 
-_ENTRY_SCHEMA = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("entry", T.IntegerType())])
-
-
-def _compose_exits(pdf: pd.DataFrame) -> pd.DataFrame:
-    table: dict[int, dict[int, int]] = {}
-    for c, e, x in zip(pdf["chunk"], pdf["entry"], pdf["exit"]):
-        table.setdefault(int(c), {})[int(e)] = int(x)
-    rows, e = [], 0
-    for c in sorted(table):
-        rows.append((c, e))
-        e = table[c].get(e, 0)
-    return pd.DataFrame(rows, columns=["chunk", "entry"])
-
-
 _FRAME_SCHEMA = T.StructType(
     [
         T.StructField("pos", T.LongType()),
@@ -127,7 +161,7 @@ def _assign(max_bytes: int, max_entries: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")
         own = int((~pdf["halo"]).sum())
-        start = int(pdf["entry"].iloc[0])
+        start = int(pdf["v"].iloc[0])
         keys = pdf["key_len"].to_numpy()
         datas = pdf["data_len"].to_numpy()
         pos = pdf["pos"].to_numpy()
@@ -159,7 +193,7 @@ def greedy_frames(
     max_bytes: int,
     max_entries: int,
     chunk_rows: int = 50_000,
-    max_chunks: int = 1000,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Frame ``sizes`` (order_col, key_len, data_len) greedily in ``order_col`` order.
 
@@ -171,8 +205,7 @@ def greedy_frames(
     if chunk_rows <= max_entries:
         raise ValueError("chunks must be longer than a frame")
     ranked = rank_within(sizes.select(order_col, "key_len", "data_len"), [], [F.col(order_col)], "pos")
-    total = ranked.count()
-    chunk_rows = max(chunk_rows, -(-total // max_chunks))
+    n_chunks = -(-ranked.count() // chunk_rows)
     pos0 = F.col("pos") - 1
     own = ranked.withColumn("chunk", F.floor(pos0 / chunk_rows).cast("bigint")).withColumn("halo", F.lit(False))
     halo = (
@@ -181,17 +214,14 @@ def greedy_frames(
         .withColumn("halo", F.lit(True))
     )
     chunks = own.unionByName(halo).select("pos", "chunk", "halo", "key_len", "data_len")
-    exits = chunks.groupBy("chunk").applyInPandas(_exits(max_bytes, max_entries), _EXIT_SCHEMA)
-    # Compose the per-chunk maps in order in one task: at most ``max_chunks``
-    # chunks, each map at most ``max_entries`` rows.
-    # One row per chunk, and there are at most ``max_chunks`` chunks.
-    entry_df = F.broadcast(exits.groupBy(F.lit(0).alias("__all")).applyInPandas(_compose_exits, _ENTRY_SCHEMA))
-    framed = chunks.join(entry_df, "chunk").groupBy("chunk").applyInPandas(_assign(max_bytes, max_entries), _FRAME_SCHEMA)
+    exits = chunks.groupBy("chunk").applyInPandas(_exits(max_bytes, max_entries), _MAPS)
+    entries = _entry_states(exits, n_chunks, block).select("chunk", "v")
+    framed = chunks.join(entries, "chunk").groupBy("chunk").applyInPandas(_assign(max_bytes, max_entries), _FRAME_SCHEMA)
     counts = framed.groupBy("chunk").agg((F.max("local_frame") + 1).alias("n"))
     offsets = counts.withColumn(
         "before", F.coalesce(F.sum("n").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    framed = framed.join(F.broadcast(offsets.select("chunk", "before")), "chunk")  # one row per chunk
+    framed = framed.join(offsets.select("chunk", "before"), "chunk")
     out = framed.join(ranked.select("pos", order_col), "pos")
     return out.select(
         order_col, (F.col("before") + F.col("local_frame")).cast("bigint").alias("frame_index"), "frame_bytes"
@@ -208,18 +238,6 @@ def greedy_frames(
 # chunk has at most cap + 2 entry states: that weight, and whether a batch
 # starts exactly at the chunk's first item.
 
-_CAP_MAP_SCHEMA = T.StructType(
-    [
-        T.StructField("g", T.StringType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("v", T.LongType()),
-        T.StructField("b", T.BooleanType()),
-        T.StructField("exit_v", T.LongType()),
-        T.StructField("exit_b", T.BooleanType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
 
 def _walk(prefix: np.ndarray, cap: int, v: int, b: bool):
     """Batch starts inside one chunk from entry state (v, b).
@@ -263,7 +281,7 @@ def _cap_maps(cap: int):
         for v, b in entries:
             starts, ev, eb = _walk(prefix, cap, v, b)
             rows.append((g, chunk, v, b, ev, eb, len(starts)))
-        return pd.DataFrame(rows, columns=_CAP_MAP_SCHEMA.names)
+        return pd.DataFrame(rows, columns=_names(_MAPS))
 
     return run
 
@@ -290,31 +308,6 @@ def _cap_assign(cap: int):
     return run
 
 
-_CAP_ENTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("g", T.StringType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("v", T.LongType()),
-        T.StructField("b", T.BooleanType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
-
-
-def _compose_caps(pdf: pd.DataFrame) -> pd.DataFrame:
-    table = {
-        (int(c), int(v), bool(b)): (int(ev), bool(eb), int(n))
-        for c, v, b, ev, eb, n in zip(pdf["chunk"], pdf["v"], pdf["b"], pdf["exit_v"], pdf["exit_b"], pdf["count"])
-    }
-    rows = []
-    v, b, offset = 0, True, 0
-    for c in sorted({k[0] for k in table}):
-        rows.append((pdf["g"].iloc[0], c, v, b, offset))
-        ev, eb, n = table[(c, v, b)]
-        v, b, offset = ev, eb, offset + n
-    return pd.DataFrame(rows, columns=_CAP_ENTRY_SCHEMA.names)
-
-
 def capped_batches(
     items: DataFrame,
     group_cols: list[str],
@@ -322,7 +315,7 @@ def capped_batches(
     weight_col: str,
     cap: int,
     chunk_items: int = 4096,
-    max_chunks: int = 200,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Assign each item a batch number (from 0 per group) under a soft weight cap.
 
@@ -334,7 +327,6 @@ def capped_batches(
     ship_package(spark)
     gkey = F.to_json(F.struct(*group_cols))
     largest = items.agg(F.max(item_col)).collect()[0][0] or 0
-    chunk_items = max(chunk_items, -(-(int(largest) + 1) // max_chunks))
     base = items.select(
         gkey.alias("g"),
         F.col(item_col).cast("long").alias("item"),
@@ -345,16 +337,8 @@ def capped_batches(
     earlier = Window.partitionBy("g").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("base", F.coalesce(F.sum("s").over(earlier), F.lit(0)).cast("long")).drop("s")
     chunked = base.join(sums, ["g", "chunk"])
-    chunk_counts = sums.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    multi = chunk_counts.filter("n > 1").select("g")
-    maps = chunked.join(multi, "g", "left_semi").groupBy("g", "chunk").applyInPandas(_cap_maps(cap), _CAP_MAP_SCHEMA)
-    # Compose the chunk maps in order, one task per group; a group's maps are
-    # at most cap + 2 rows per chunk, and chunks are sized so a group has at
-    # most ``max_chunks`` of them.
-    entry_df = maps.groupBy("g").applyInPandas(_compose_caps, _CAP_ENTRY_SCHEMA)
-    single = chunk_counts.filter("n = 1").select("g", F.lit(0).cast("long").alias("chunk"))
-    single = single.select("g", "chunk", F.lit(0).cast("long").alias("v"), F.lit(True).alias("b"), F.lit(0).cast("long").alias("offset"))
-    all_entries = entry_df.unionByName(single)
+    maps = chunked.groupBy("g", "chunk").applyInPandas(_cap_maps(cap), _MAPS)
+    all_entries = _entry_states(maps, int(largest) // chunk_items + 1, block)
     assigned = chunked.join(all_entries, ["g", "chunk"]).groupBy("g", "chunk").applyInPandas(_cap_assign(cap), _CAP_OUT_SCHEMA)
     keyed = items.withColumn("g", gkey).withColumn("item", F.col(item_col).cast("long"))
     return keyed.join(assigned, ["g", "item"]).drop("g", "item")

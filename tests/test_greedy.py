@@ -80,3 +80,18 @@ def test_capped_batches_match_sequential(spark):
     for r in got.orderBy("shard", "page").collect():
         by.setdefault(r.shard, []).append(r.batch)
     assert by == want
+
+
+def test_more_chunks_than_one_block_composes(spark):
+    from shardstream.operators.greedy import capped_batches
+
+    rnd = random.Random(12)
+    weights = {g: [rnd.choice([0, 1, 2, 5, 30]) for _ in range(n)] for g, n in (("a", 5000), ("b", 3))}
+    df = spark.createDataFrame([(g, i, w) for g, ws in weights.items() for i, w in enumerate(ws)], "shard string, page long, users long")
+    got = {(r.shard, r.page): r.batch for r in capped_batches(df, ["shard"], "page", "users", 20, chunk_items=4, block=40).collect()}
+    assert got == {(g, i): b for g, ws in weights.items() for i, b in enumerate(_capped_sequential(ws, 20))}
+
+    sizes = [(1, rnd.randrange(0, 60)) for _ in range(4500)]
+    df = spark.createDataFrame([(i, k, d) for i, (k, d) in enumerate(sizes)], "id long, key_len int, data_len int")
+    frames = greedy_frames(df, "id", 150, 3, chunk_rows=4, block=40).orderBy("id").collect()
+    assert [r.frame_index for r in frames] == _sequential(sizes, 150, 3)
