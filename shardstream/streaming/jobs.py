@@ -18,13 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardstream.functions.order import utc_date
 from shardstream.operators.sessions import sessions as session_runs
-from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, classify, distinct_user_rows, unpack, unpack_stream
+from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, distinct_user_rows, unpack
 from shardstream.plans.writer import valid_rows
 from shardstream.schema import RECORDS_SCHEMA, USER_COLUMNS
 from shardstream.session import run_dir
 from shardstream.sources import tables
+from shardstream.streaming.ingest import ingest, table_rows
 from shardstream.streaming.sink import write_stream, writer_batch_id
 from shardstream.streaming.source import read_stream
 
@@ -108,41 +108,11 @@ def stream_to_table(
 
 
 def ingest_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """telemetry-ingest into a table partitioned by stream and UTC arrival date.
-
-    Replayed physical records are dropped before unpacking; bad frames are kept
-    as plain rows and also written to a quarantine by a second query over the
-    same stream. Both use Spark's exactly-once file sink, so a stop and a
-    restart from the checkpoints lose nothing and write nothing twice.
-    """
+    """telemetry-ingest into a table partitioned by stream and UTC arrival date, each user record once."""
     base = run_dir(spark, "ingest_stream_to_table")
-    name = "telemetry-ingest"
-    raw = tables.stream_records(spark, folder).filter(F.col("streamName") == name)
-    unique = dedupe_stream(raw, PHYSICAL_KEY)
-    rows = unpack_stream(unique).withColumn("arrival_date", utc_date("approximateArrivalTimestamp"))
     table = f"{base}/table"
-    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
-        run_available(
-            rows.writeStream.format("parquet")
-            .partitionBy("streamName", "arrival_date")
-            .option("path", table)
-            .option("checkpointLocation", f"{base}/checkpoint")
-        )
-    quarantine = _stream_bad_frames(unique.select(*PHYSICAL_KEY, "data"))
-    run_available(
-        quarantine.writeStream.format("parquet")
-        .option("path", f"{base}/quarantine")
-        .option("checkpointLocation", f"{base}/quarantine-checkpoint")
-    )
-    out = spark.read.parquet(table)
-    return out.select(*USER_COLUMNS, "arrival_date")
-
-
-def _stream_bad_frames(df: DataFrame) -> DataFrame:
-    """Bad frames of a stream of candidate rows, with the reason (streaming-safe)."""
-    return classify(df, keep_data=True).filter(F.col("kind").isin("corrupt", "unparsable")).select(
-        *PHYSICAL_KEY, "reason", "data"
-    )
+    run_available(ingest(spark, folder, "telemetry-ingest", table, f"{base}/quarantine", f"{base}/checkpoint"))
+    return table_rows(spark, table).select(*USER_COLUMNS, "arrival_date")
 
 
 def payload_count(spark: SparkSession, folder: str) -> DataFrame:
