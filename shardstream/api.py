@@ -22,7 +22,7 @@ from shardstream.operators.routing import route, with_hash_key
 from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, classify, unpack
 from shardstream.sources import checkpoint_files, tables
 from shardstream.streaming.sink import write_stream
-from shardstream.streaming.source import lower_options, parse_offset_option, read_stream
+from shardstream.streaming.source import lower_options, read_stream, start_positions
 
 __all__ = [
     "advance",
@@ -55,8 +55,8 @@ def read(spark: SparkSession, folder: str, options: dict[str, str], now: dt.date
     """A bounded read of one stream of the log in ``folder``, in the five source columns.
 
     Options as for ``read_stream`` (names ignore case): streamName,
-    startingPosition (latest, trim_horizon, earliest or an offset document)
-    and aggregationEnabled. ``latest`` starts at ``now`` (default: the
+    startingPosition (latest, trim_horizon, earliest or an offset document),
+    aggregationEnabled and failOnDataLoss. ``latest`` starts at ``now`` (default: the
     current time).
     """
     opts = lower_options(options)
@@ -67,7 +67,7 @@ def read(spark: SparkSession, folder: str, options: dict[str, str], now: dt.date
     now = now or dt.datetime.now(dt.timezone.utc)
     recs = tables.records(spark, folder).filter(F.col("streamName") == name)
     if start.startswith("{"):
-        rows = parse_offset_option(start, name)
+        rows = start_positions(spark, folder, opts, name)
         pos = spark.createDataFrame(rows, "streamName string, shardId string, iteratorType string, iteratorPosition string")
         picked = select_from_positions(recs, pos, "LATEST", None, now)
     else:

@@ -1,10 +1,9 @@
 """Expanding frames into user records, and labelling physical records.
 
-Plain records never leave the JVM: the length, magic and digest tests are
-column expressions, and only rows that pass all three go through
-``mapInArrow`` to the Python decoder. Both branches keep the input's
-partitioning, so unpacking adds no shuffle and runs the same way on a batch
-DataFrame and on a stream.
+Plain payloads never leave the JVM: the length, magic and digest tests are
+column expressions, and only payloads that pass all three are sent to the
+Python decoder. Unpacking reads its input once and keeps its partitioning, so
+it adds no shuffle and runs the same way on a batch DataFrame and on a stream.
 """
 
 from __future__ import annotations
@@ -17,14 +16,12 @@ from pyspark.sql import types as T
 from shardstream.functions import frames as fr
 from shardstream.functions.hashkey import hex_of_decimal
 from shardstream.operators.joins import join_small
-from shardstream.schema import USER_COLUMNS, USER_SCHEMA
+from shardstream.schema import USER_SCHEMA
 from shardstream.session import ship_package
 
 PHYSICAL_KEY = ["streamName", "shardId", "sequenceNumber"]
 USER_KEY = ["streamName", "shardId", "sequenceNumber", "subSequenceNumber"]
 
-_PASS_COLS = ["streamName", "shardId", "sequenceNumber", "approximateArrivalTimestamp"]
-
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per physical record (streamName, shardId, sequenceNumber).
@@ -36,19 +33,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(PHYSICAL_KEY)
 
 
-def _plain_rows(records: DataFrame) -> DataFrame:
-    return records.select(
-        "streamName",
-        "shardId",
-        "partitionKey",
-        "sequenceNumber",
-        F.lit(None).cast("int").alias("subSequenceNumber"),
-        F.lit(None).cast("string").alias("explicitHashKey"),
-        "approximateArrivalTimestamp",
-        "data",
-    )
-
-
 def _out_of_range(records, lo: str | None, hi: str | None) -> bool:
     if lo is None or hi is None:
         return False
@@ -60,49 +44,22 @@ def _out_of_range(records, lo: str | None, hi: str | None) -> bool:
     return False
 
 
-def _unpack_batches(batches, check_range: bool):
-    """mapInArrow body: frames in, user records out (see ``unpack``)."""
-    for batch in batches:
-        payloads = batch.column("data").to_pylist()
-        keys = batch.column("partitionKey").to_pylist()
-        if check_range:
-            lows = batch.column("__lo").to_pylist()
-            highs = batch.column("__hi").to_pylist()
-        idx: list[int] = []
-        out_key: list = []
-        out_sub: list = []
-        out_ehk: list = []
-        out_data: list = []
-        for i, payload in enumerate(payloads):
-            outcome, recs = fr.decode_frame(payload)
-            if check_range and outcome != fr.PARSE_ERROR and _out_of_range(recs, lows[i], highs[i]):
-                continue
-            for j, (key, ehk, data) in enumerate(recs):
-                idx.append(i)
-                out_key.append(key)
-                out_sub.append(j)
-                out_ehk.append(ehk)
-                out_data.append(data)
-            if outcome != fr.OK:
-                idx.append(i)
-                out_key.append(keys[i])
-                out_sub.append(None)
-                out_ehk.append(None)
-                out_data.append(payload)
-        taken = batch.select(_PASS_COLS).take(pa.array(idx, type=pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [
-                taken.column(0),
-                taken.column(1),
-                pa.array(out_key, type=pa.string()),
-                taken.column(2),
-                pa.array(out_sub, type=pa.int32()),
-                pa.array(out_ehk, type=pa.string()),
-                taken.column(3),
-                pa.array(out_data, type=pa.binary()),
-            ],
-            names=USER_COLUMNS,
-        )
+_ENTRY = T.StructType([f for f in USER_SCHEMA if f.name in ("partitionKey", "subSequenceNumber", "explicitHashKey", "data")])
+
+
+def _frame_entries(frames: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+    """The entries of each frame; null for a null. An entry without a number stands for the frame itself."""
+    entry = pa.struct({"partitionKey": pa.string(), "subSequenceNumber": pa.int32(), "explicitHashKey": pa.string(), "data": pa.binary()})
+    ends, rows = [0], []
+    for payload, low, high in zip(frames.to_pylist(), lows.to_pylist(), highs.to_pylist(), strict=True):
+        if payload is not None:
+            outcome, entries = fr.decode_frame(payload)
+            if outcome == fr.PARSE_ERROR or not _out_of_range(entries, low, high):
+                rows += [(key, i, explicit, data) for i, (key, explicit, data) in enumerate(entries)]
+                if outcome != fr.OK:
+                    rows.append((None, None, None, None))
+        ends.append(len(rows))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows, entry), mask=frames.is_null())
 
 
 def _shard_bounds(listing: DataFrame) -> DataFrame:
@@ -129,74 +86,26 @@ def unpack(records: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     outside its shard's inclusive hash range; plain rows are never dropped.
     """
     ship_package(records.sparkSession)
-    cand = fr.is_frame_candidate("data")
-    plain = _plain_rows(records.filter(~cand))
-    framed = records.filter(cand).select(
-        "streamName", "shardId", "partitionKey", "sequenceNumber", "approximateArrivalTimestamp", "data"
-    )
-    check_range = listing is not None
-    if check_range:
-        framed = join_small(framed, _shard_bounds(listing), ["streamName", "shardId"], "left")
-    decoded = framed.mapInArrow(lambda it: _unpack_batches(it, check_range), USER_SCHEMA)
-    return plain.unionByName(decoded)
-
-
-def unpack_stream(records: DataFrame) -> DataFrame:
-    """``unpack`` for streaming DataFrames.
-
-    A stream may not be split into two branches of one source, so every row
-    goes through one ``mapInArrow`` pass; plain rows are copied through.
-    """
-    ship_package(records.sparkSession)
-    marked = records.select(
+    bounds = [F.lit(None).cast("string")] * 2
+    if listing is not None:
+        records = join_small(records, _shard_bounds(listing), ["streamName", "shardId"], "left")
+        bounds = [F.col("__lo"), F.col("__hi")]
+    decode = F.arrow_udf(_frame_entries, T.ArrayType(_ENTRY))
+    entries = decode(F.when(fr.is_frame_candidate("data"), F.col("data")), *bounds)
+    itself = F.array(F.lit(None).cast(_ENTRY))
+    rows = records.withColumn("__entries", entries).withColumn("__entry", F.explode(F.coalesce("__entries", itself)))
+    entry = F.col("__entry")
+    whole = entry["subSequenceNumber"].isNull()
+    return rows.select(
         "streamName",
         "shardId",
-        "partitionKey",
+        F.when(whole, F.col("partitionKey")).otherwise(entry["partitionKey"]).alias("partitionKey"),
         "sequenceNumber",
+        entry["subSequenceNumber"].alias("subSequenceNumber"),
+        entry["explicitHashKey"].alias("explicitHashKey"),
         "approximateArrivalTimestamp",
-        "data",
-        fr.is_frame_candidate("data").alias("__cand"),
+        F.when(whole, F.col("data")).otherwise(entry["data"]).alias("data"),
     )
-    return marked.mapInArrow(_unpack_mixed_batches, USER_SCHEMA)
-
-
-def _unpack_mixed_batches(batches):
-    for batch in batches:
-        cand = batch.column("__cand").to_pylist()
-        payloads = batch.column("data").to_pylist()
-        keys = batch.column("partitionKey").to_pylist()
-        idx, out_key, out_sub, out_ehk, out_data = [], [], [], [], []
-        for i, payload in enumerate(payloads):
-            if cand[i]:
-                outcome, recs = fr.decode_frame(payload)
-            else:
-                outcome, recs = fr.PARSE_ERROR, []
-            for j, (key, ehk, data) in enumerate(recs):
-                idx.append(i)
-                out_key.append(key)
-                out_sub.append(j)
-                out_ehk.append(ehk)
-                out_data.append(data)
-            if outcome != fr.OK:
-                idx.append(i)
-                out_key.append(keys[i])
-                out_sub.append(None)
-                out_ehk.append(None)
-                out_data.append(payload)
-        taken = batch.select(_PASS_COLS).take(pa.array(idx, type=pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [
-                taken.column(0),
-                taken.column(1),
-                pa.array(out_key, type=pa.string()),
-                taken.column(2),
-                pa.array(out_sub, type=pa.int32()),
-                pa.array(out_ehk, type=pa.string()),
-                taken.column(3),
-                pa.array(out_data, type=pa.binary()),
-            ],
-            names=USER_COLUMNS,
-        )
 
 
 # ---------------------------------------------------------------------------

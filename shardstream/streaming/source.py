@@ -5,7 +5,9 @@ Options follow the connector's names and ignore case:
 * ``streamName`` (required, non-empty);
 * ``startingPosition``: ``latest`` (default), ``trim_horizon``, ``earliest``
   or an offset document (JSON) with one position per shard;
-* ``aggregationEnabled``: ``true`` (default) unpacks frames.
+* ``aggregationEnabled``: ``true`` (default) unpacks frames;
+* ``failOnDataLoss``: ``true`` (default) refuses an offset document that names
+  shards missing from the listing; ``false`` skips them and reads the rest.
 
 The record table is watched as a file stream with a fixed schema; a
 user-supplied schema is rejected before the stream starts. On a stream,
@@ -25,8 +27,9 @@ from pyspark.sql import types as T
 
 from shardstream.functions.order import seq_ge, seq_gt
 from shardstream.operators.positions import POSITION_SCHEMA, normalize_type, require_stream_name
+from shardstream.operators.progress import check_data_loss, lost_shards
 from shardstream.operators.projection import check_source_schema, to_source_rows
-from shardstream.operators.unpack import unpack_stream
+from shardstream.operators.unpack import unpack
 from shardstream.schema import RECORDS_SCHEMA
 from shardstream.sources import tables
 
@@ -109,6 +112,23 @@ def parse_offset_option(text: str, stream_name: str) -> list[tuple[str, str, str
     return rows
 
 
+def start_positions(spark: SparkSession, folder: str | None, opts: dict[str, str], stream_name: str) -> list[tuple[str, str, str, str]]:
+    """The positions of the offset document in ``startingPosition``, checked for lost shards.
+
+    Without ``failOnDataLoss`` a lost shard counts as ended, so nothing is read
+    from it. A reader without a ``folder`` has no listing to check against.
+    """
+    fail = str(opts.get("failondataloss", "true")).lower()
+    if fail not in ("true", "false"):
+        raise OptionError("failOnDataLoss must be 'true' or 'false'")
+    rows = parse_offset_option(opts["startingposition"], stream_name)
+    if not rows or folder is None:
+        return rows
+    lost = lost_shards(spark.createDataFrame(rows, POSITION_SCHEMA), tables.listing(spark, folder))
+    gone = {r.shardId for r in check_data_loss(lost, fail == "true").collect()}
+    return [(stream, shard, "SHARD_END", "") if shard in gone else (stream, shard, kind, at) for stream, shard, kind, at in rows]
+
+
 def _apply_positions(records: DataFrame, spark: SparkSession, rows, default: tuple[str, str | None], now):
     pos = spark.createDataFrame(rows, POSITION_SCHEMA) if rows else spark.createDataFrame([], POSITION_SCHEMA)
     pos = pos.select(
@@ -169,7 +189,9 @@ def read_stream(
     records = records.filter(F.col("streamName") == name)
     now = None
     if start.startswith("{"):
-        rows = parse_offset_option(start, name)
+        # A restarted query has long read from these shards; they may expire meanwhile.
+        restarted = checkpoint is not None and read_text(spark, f"{checkpoint.rstrip('/')}/{_START_FILE}") is not None
+        rows = start_positions(spark, None if records_dir or restarted else folder, opts, name)
         # Shards the document does not name start at LATEST, so the start time is always needed.
         now = pinned_start(spark, checkpoint) if checkpoint else dt.datetime.now(dt.timezone.utc)
         records = _apply_positions(records, spark, rows, ("LATEST", None), now)
@@ -181,7 +203,7 @@ def read_stream(
         elif kind != "TRIM_HORIZON":
             raise OptionError("startingPosition must be latest, trim_horizon, earliest or an offset document")
     if unpack_frames == "true":
-        rows = unpack_stream(records)
+        rows = unpack(records)
     else:
         rows = records.select(
             "streamName",

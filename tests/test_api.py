@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from shardstream import api
+from shardstream.operators.progress import DataLossError
 from shardstream.sources import tables
+from shardstream.streaming.jobs import run_available
 
 
 def test_read_and_positions(spark, small_dir):
@@ -51,3 +56,22 @@ def test_read_commits_and_limit_per_shard(spark, small_dir):
         by_shard.setdefault(r.shardId, []).append(r.users)
     for users in by_shard.values():
         assert all(sum(users[:k]) <= 99 for k in range(len(users)))
+
+
+def test_offset_document_with_a_lost_shard(spark, small_dir, tmp_path):
+    name = "telemetry-ingest"
+    log = tables.records(spark, small_dir).filter(F.col("streamName") == name)
+    lost, *others = sorted(r.shardId for r in log.select("shardId").distinct().collect())
+    log.write.parquet(f"{tmp_path}/{tables.RECORDS}.parquet")
+    tables.listing(spark, small_dir).filter(F.col("shardId") != lost).write.parquet(f"{tmp_path}/{tables.LISTING}.parquet")
+    start = {"iteratorType": "TRIM_HORIZON", "iteratorPosition": ""}
+    document = json.dumps({"metadata": {"streamName": name, "batchId": "1"}} | {shard: start for shard in (lost, *others)})
+    options = {"streamName": name, "startingPosition": document, "aggregationEnabled": "false"}
+    for reader in (api.read, api.read_stream):
+        with pytest.raises(DataLossError, match=lost):
+            reader(spark, str(tmp_path), options)
+    rest = api.read(spark, str(tmp_path), options | {"failOnDataLoss": "false"})
+    assert others and rest.count() == log.filter(F.col("shardId") != lost).count()
+    stream = api.read_stream(spark, str(tmp_path), options | {"failondataloss": "false"}, user_records=True)
+    run_available(stream.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/checkpoint"))
+    assert {r.shardId for r in spark.read.parquet(f"{tmp_path}/out").select("shardId").distinct().collect()} == set(others)

@@ -12,6 +12,7 @@ from shardstream.functions import frames as fr
 from shardstream.operators.pack import encode_frames, pack
 from shardstream.operators.unpack import classify, unpack
 from shardstream.schema import RECORDS_SCHEMA
+from shardstream.sources import tables
 
 SEQ = "49590338271490256608559692538361571095921575989136588898"
 ARRIVAL = dt.datetime(2023, 11, 14, 22, 13, 20, tzinfo=dt.timezone.utc)
@@ -142,3 +143,9 @@ def test_pack_then_unpack_round_trip(spark):
         assert outcome == fr.OK
         back.extend((k, bytes(d)) for k, _, d in recs)
     assert back == [(k, bytes(d)) for *_, k, d in rows]
+
+
+def test_the_log_is_read_once(spark, small_dir):
+    rows = unpack(tables.records(spark, small_dir))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
