@@ -7,10 +7,12 @@ texts that share a prefix stand together, and the longer the prefix, the closer.
 The shortest prefix that counts is found from the wanted recall: it is shortened
 until a pair at the least similarity shares it in some tree often enough.
 
-Texts that share a prefix are compared in runs of up to 32 neighbours, first by
-their signatures. The likely pairs are then verified on the whole texts. So a
-group of thousands of near copies is never compared pair by pair, yet every text
-in it meets its nearest neighbours in every tree, which links the group.
+All texts that share a prefix are compared. In groups of up to 32 this is done
+by their signatures first, and the likely pairs are then verified on the whole
+texts. Larger groups, joined where they share texts, are crowds: most of their
+pairs may be links, too many to be rows. A crowd is dealt into parts, and each
+two parts meet in one task. It counts every pair's common shingles at once, and
+returns only each text's number of links and what it is connected to.
 """
 
 from __future__ import annotations
@@ -25,14 +27,19 @@ from pyspark.sql import functions as F
 from shardstream.functions.order import materialize_slices
 from shardstream.llm import words
 from shardstream.llm.components import components
+from shardstream.operators.joins import bounded
 from shardstream.session import ship_package
 
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 TREES, DEPTH = 12, 8
-# Neighbours in a tree that are compared with each other.
+# Texts that share a prefix with more others than this are compared as a crowd.
 RUN = 32
+# A crowd is dealt into parts of about so many texts and shingles; one task holds two parts.
+PART_TEXTS, PART_SHINGLES = 2000, 4_000_000
+# Shingles that are counted in one matrix product.
+COLUMNS = 4096
 # Signatures may understate a pair's similarity by this many standard deviations.
 SLACK = 4.0
 
@@ -95,12 +102,12 @@ def _fingerprints(size: int, values: int):
     return run
 
 
-def _neighbours(prefix: int, depth: int, least: float):
-    """Read a sorted tree and yield the likely pairs, with the run they were found in."""
+def _neighbours(least: float):
+    """Read groups of texts that share a prefix and yield the likely pairs, with the group they were found in."""
 
-    def pairs(nodes: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(nodes: np.ndarray, crowds: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         a, b = np.triu_indices(len(nodes), 1)
-        close = (marks[a] == marks[b]).mean(axis=1) >= least
+        close = ((marks[a] == marks[b]).mean(axis=1) >= least) & (crowds[a] != crowds[b])
         return nodes[a[close]], nodes[b[close]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,28 +119,26 @@ def _neighbours(prefix: int, depth: int, least: float):
             if not batch.num_rows:
                 continue
             rows = [
-                np.frombuffer(b"".join(batch.column("label").to_pylist()), ">u2").reshape(-1, depth)[:, :prefix],
+                np.array(batch.column("label").to_pylist(), object),
                 batch.column("tree").to_numpy(),
                 batch.column("node").to_numpy(),
+                batch.column("crowd").to_numpy(),
                 np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(batch.num_rows, -1),
             ]
             if held:
                 rows = [np.concatenate([h, r]) for h, r in zip(held, rows, strict=True)]
             label, tree = rows[:2]
             new = np.ones(len(tree), dtype=bool)
-            new[1:] = (label[1:] != label[:-1]).any(axis=1) | (tree[1:] != tree[:-1])
+            new[1:] = (label[1:] != label[:-1]) | (tree[1:] != tree[:-1])
             bounds = np.append(np.flatnonzero(new), len(tree))
-            last = int(bounds[-2]) + (len(tree) - int(bounds[-2])) // RUN * RUN  # the open run waits for the next batch
             out = []
-            for i in np.flatnonzero(np.diff(bounds) > 1).tolist():
-                for start in range(int(bounds[i]), min(int(bounds[i + 1]), last), RUN):
-                    stop = min(start + RUN, int(bounds[i + 1]))
-                    tile += 1
-                    out.append((tile, *pairs(rows[2][start:stop], rows[3][start:stop])))
-            held = [r[last:] for r in rows]
+            for i in np.flatnonzero(np.diff(bounds[:-1]) > 1).tolist():
+                tile += 1
+                out.append((tile, *pairs(*(r[bounds[i] : bounds[i + 1]] for r in rows[2:]))))
+            held = [r[bounds[-2] :] for r in rows]  # the last group may go on in the next batch
             yield _pairs(out)
-        if held and len(held[2]) > 1:
-            yield _pairs([(tile + 1, *pairs(held[2], held[3]))])
+        if held:
+            yield _pairs([(tile + 1, *pairs(*held[2:]))])
 
     return run
 
@@ -147,7 +152,7 @@ def _pairs(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _verify(size: int, similarity: float):
-    """Texts arrive by run, each with the smaller nodes it may be similar to."""
+    """Texts arrive by group, each with the smaller nodes it may be similar to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, sets = None, {}
@@ -169,22 +174,104 @@ def _verify(size: int, similarity: float):
     return run
 
 
+def _common(key: np.ndarray, text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``left`` has in common with each of ``right``."""
+    _, column, times = np.unique(key, return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[times[column[order]] > 1]
+    text, column = text[order], column[order]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) > 0)
+    common = np.zeros((len(left), len(right)), np.float64)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        i, j = np.searchsorted(column, (start, start + COLUMNS))
+        holds = np.zeros((int(max(left[-1], right[-1])) + 1, COLUMNS), np.float32)
+        holds[text[i:j], column[i:j] - start] = 1
+        common += holds[left] @ holds[right].T
+    return common
+
+
+def _connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is connected to."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        new = np.flatnonzero(first[i : i + 1] < 0) + i
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(linked[new].any(axis=0) & (first < 0))
+    return first
+
+
+def _meet(size: int, similarity: float):
+    """Compare two parts of a crowd, or one part with itself."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
+        keys, counts = [], []
+        for batch in table.select(["text"]).to_batches():
+            for some in words.slices(batch, "text"):
+                key, offsets = _shingles(some.column("text"), size)
+                keys.append(key)
+                counts.append(np.diff(offsets))
+        counts = np.concatenate(counts)
+        node, copies, part = (table.column(c).to_numpy() for c in ("node", "copies", "part"))
+        every, own = np.arange(len(node)), bool(table.column("own")[0].as_py())
+        left, right = (every, every) if own else (every[part == part[0]], every[part != part[0]])
+        linked = np.zeros((len(node), len(node)), dtype=bool)
+        if len(right):
+            common = _common(np.concatenate(keys), np.repeat(every, counts), left, right)
+            close = common >= similarity * (counts[left][:, None] + counts[right] - common)
+            linked[left[0] : left[-1] + 1, right[0] : right[-1] + 1] = close
+            linked |= linked.T
+            np.fill_diagonal(linked, False)
+        found = np.flatnonzero(linked.any(axis=1))
+        n = np.array([copies[linked[i]].sum() for i in found], np.int64)
+        return pa.table({"a": node[_connected(linked)[found]], "b": node[found], "linked": n})
+
+    return run
+
+
+def _crowds(trees: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prefixes that more than ``RUN`` classes share, and the crowd of each class that has one."""
+    shared = trees.groupBy("tree", "label").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"))
+    shared = bounded(materialize_slices(shared.where(F.col("n") > RUN).drop("n")))
+    crowds = components(trees.join(shared, ["tree", "label"]).select(F.col("least").alias("a"), F.col("node").alias("b")))
+    return shared, materialize_slices(crowds.withColumnRenamed("root", "crowd"))
+
+
+def _crowd_links(docs: DataFrame, classes: DataFrame, crowds: DataFrame, similarity: float) -> DataFrame:
+    """For classes ``b`` in crowds: a class ``a`` they are connected to, and how many documents are ``linked``, by task."""
+    members = classes.join(crowds, "node").select("crowd", "node", "doc_id", "row", "copies", "n_shingles")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_TEXTS, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+    members = members.join(bounded(members.groupBy("crowd").agg(parts.alias("parts"))), "crowd")
+    texts = docs.join(members, ["doc_id", "row"]).dropDuplicates(["node"])
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    dealt = texts.select("crowd", "node", "copies", "text", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    task = [F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")]
+    dealt = dealt.select("crowd", *task, "part", (F.col("part") == F.col("other")).alias("own"), "node", "copies", "text")
+    return materialize_slices(dealt.groupBy("crowd", "one", "two").applyInArrow(_meet(SHINGLE, similarity), "a long, b long, linked long"))
+
+
 def _links(docs: DataFrame, classes: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Verified links ``a``, ``b`` between classes."""
+    """Connections ``a``, ``b`` between classes, and the number of documents ``linked`` to ``b`` by each."""
     least = similarity - SLACK * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-    label = F.expr(f"substring(labels, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("label")
-    trees = classes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "node", "labels", "marks")
-    ordered = trees.select("tree", label, "node", "marks").repartitionByRange("tree", "label", "node")
-    read = _neighbours(shortest_prefix(similarity, recall), DEPTH, least)
-    likely = ordered.sortWithinPartitions("tree", "label", "node").mapInArrow(read, "tile long, a long, b long")
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    label = F.expr(f"substring(labels, tree * {2 * DEPTH} + 1, {2 * shortest_prefix(similarity, recall)})").alias("label")
+    shared, crowds = _crowds(classes.select(tree, "node", "labels").select("tree", label, "node"))
+    # Pairs of one crowd are compared there, whatever else they share.
+    known = classes.join(bounded(crowds), "node", "left").select(tree, "node", F.coalesce("crowd", "node").alias("crowd"), "labels", "marks")
+    groups = known.select("tree", label, "node", "crowd", "marks").join(shared, ["tree", "label"], "left_anti").repartition("tree", "label")
+    likely = groups.sortWithinPartitions("tree", "label", "node").mapInArrow(_neighbours(least), "tile long, a long, b long")
     pairs = materialize_slices(likely.groupBy("a", "b").agg(F.min("tile").alias("tile")))
-    # Each text goes once to every run it has pairs in; the larger node of a pair is compared there.
+    # Each text goes once to every group it has pairs in; the larger node of a pair is compared there.
     larger = pairs.select("tile", F.col("b").alias("node"), F.col("a").alias("partner"))
     smaller = pairs.select("tile", F.col("a").alias("node"), F.lit(None).cast("long").alias("partner"))
     needed = larger.unionByName(smaller).groupBy("tile", "node").agg(F.collect_list("partner").alias("partners"))
     texts = docs.join(needed.join(classes.select("node", "doc_id", "row"), "node"), ["doc_id", "row"])
     together = texts.select("tile", "node", "partners", "text").repartition("tile").sortWithinPartitions("tile", "node")
-    return materialize_slices(together.mapInArrow(_verify(SHINGLE, similarity), "a long, b long").distinct())
+    links = materialize_slices(together.mapInArrow(_verify(SHINGLE, similarity), "a long, b long").distinct())
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    counted = ends.join(classes.select(F.col("node").alias("a"), F.col("copies").alias("linked")), "a")
+    return counted.select("a", "b", "linked").unionByName(_crowd_links(docs, classes, crowds, similarity))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -203,14 +290,12 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("row"), F.col("text").cast("string").alias("text")
     )
     prints = materialize_slices(docs.mapInArrow(_fingerprints(SHINGLE, TREES * DEPTH), _PRINTS))
-    best = F.min(F.struct("doc_id", "row", "labels", "marks")).alias("best")
+    best = F.min(F.struct("doc_id", "row", "n_shingles", "labels", "marks")).alias("best")
     classes = prints.where("n_shingles > 0").groupBy("node").agg(best, F.count(F.lit(1)).alias("copies")).select("node", "copies", "best.*")
     classes = materialize_slices(classes)
     links = _links(docs, classes, similarity, recall)
 
-    sizes = classes.select("node", "copies")
-    ends = links.select(F.col("a").alias("to"), F.col("b").alias("node")).unionByName(links.select(F.col("b").alias("to"), F.col("a").alias("node")))
-    degrees = ends.join(sizes, "node").groupBy(F.col("to").alias("node")).agg(F.sum("copies").alias("linked"))
+    degrees = links.groupBy(F.col("b").alias("node")).agg(F.sum("linked").alias("linked"))
     members = classes.select("node", "copies", "doc_id", "row").join(components(links), "node", "left").join(degrees, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     heads = members.groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("head"))

@@ -81,6 +81,22 @@ def test_large_group_is_one_class(spark):
     assert all((r.class_id, r.n_links) == (r.doc_id, 0) for r in rows if r.doc_id >= 1000)
 
 
+def test_crowds_match_all_pairs(spark, monkeypatch):
+    """Every text of a large group counts all its links, and pairs among texts just below the threshold are found."""
+    monkeypatch.setattr("shardstream.llm.near_copies.PART_TEXTS", 150)
+    random.seed(8)
+    base = [f"w{random.randrange(5000)}" for _ in range(300)]
+    docs = [(i, edited(base, 3)) for i in range(500)]
+    docs += [(500 + i, docs[i][1]) for i in range(20)]
+    page = [f"p{i}" for i in range(200)]
+    for i in range(0, 400, 2):  # pages of one template, 0.7 alike; each two have more in common
+        own = [*page, *(f"own{i}-{k}" for k in range(40))]
+        docs += [(1000 + i, " ".join(own)), (1001 + i, " ".join([*own[:-15], *(f"new{i}-{k}" for k in range(15))]))]
+    rows = near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in rows) == expected(docs)
+    assert len({r.class_id for r in rows}) == 201
+
+
 def test_prefix_is_shortened_for_recall():
     assert shortest_prefix(0.8, 0.9, 12, 8) > shortest_prefix(0.8, 0.999, 12, 8) >= 3
     assert shortest_prefix(0.8, 0.999999, 12, 8) < 3
