@@ -1,12 +1,11 @@
-"""Remove passages that repeat an earlier document, by relative Lempel-Ziv parsing.
+"""Remove passages that repeat an earlier document, by looking up every window of 13 words.
 
-A document is parsed against all documents with smaller ids: from each word on,
-a factor runs as far as the same words follow each other in the reference. The
-reference is indexed by its 13-word windows and split into blocks by hash, so
-every window of a document meets the one block that could hold it, and no pair
-of documents is ever formed. A factor starts at a window that is found and grows
-greedily, word by word, while the next window is found too. Looking up every
-window also checks the places where one factor ends and the next begins.
+A word is repeated if it lies in 13 consecutive words that also stand in a
+document with a smaller id. Windows are split into blocks by hash, so every
+window of a document meets the one block that could hold it, and no pair of
+documents is ever formed. Matched windows that begin at neighbouring words are
+merged into one factor. These windows may come from different documents, so a
+factor as a whole need not stand in any of them; each of its windows does.
 
 Windows travel packed: a batch of texts sends each distinct window once, to its
 block, so a passage in a third of all documents arrives once per batch. Blocks
@@ -161,7 +160,7 @@ def _matches(targets: int):
 
 
 def _documents(window: int):
-    """Gather a partition's matches and parse each document into its factors."""
+    """Gather a partition's matches and merge each document's into factors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [_unpack(r) for batch in batches for r in batch.to_pylist()]
@@ -183,7 +182,7 @@ def _documents(window: int):
 
 
 def factors(places: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
-    """Greedy factors from the matched windows' first words: (first word, end), each at least ``window`` long."""
+    """Runs of matched windows, from their first words: (first word, end), each at least ``window`` long."""
     places = np.unique(places)
     if not len(places):
         return []
