@@ -28,7 +28,7 @@ MAX_REPEAT_PERCENT = 50
 # The share of each group that the estimate rests on.
 CORE = 0.75
 STEPS = 4
-# Groups with fewer documents share an estimate with their language's others, then with all others.
+# Groups with fewer documents share an estimate with their language's others, then with all others, then with all documents.
 MIN_GROUP = 100
 # Squared distance beyond which a document is rejected.
 CUT = 25.0
@@ -172,7 +172,7 @@ def _groups(docs: DataFrame, min_group: int) -> DataFrame:
     joined = sizes.join(rest.withColumnRenamed("lang", "__lang"), F.col("lang").eqNullSafe(F.col("__lang")), "left")
     name = lambda *parts: F.to_json(F.struct(*parts))
     group = F.when(~small, name(F.lit(2).alias("by"), "lang", "source")).when(F.col("others") >= min_group, name(F.lit(1).alias("by"), "lang"))
-    return joined.select("lang", "source", F.coalesce(group, F.lit("rest")).alias("group"))
+    return joined.select("lang", "source", "n", F.coalesce(group, F.lit("rest")).alias("group"))
 
 
 def _join_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -185,12 +185,18 @@ def fit(statistics: DataFrame, core: float = CORE, steps: int = STEPS, min_group
     """The MCD estimate for every language and source, from documents that pass the fixed limits.
 
     ``statistics`` comes from :func:`with_statistics` and is read several times,
-    so it should be stored. A last group of fewer than ``min_group`` documents
-    has no estimate.
+    so it should be stored. If fewer than ``min_group`` documents are left without
+    a group of their own, they get the estimate of all documents. Only a table
+    with fewer than ``min_group`` such documents in all has no estimate: then
+    nothing says what is usual, and the fixed limits alone decide.
     """
     docs = statistics.where(~F.col("base_failed")).select("lang", "source", *FEATURES)
     groups = materialize_slices(_groups(docs, min_group))
+    left = groups.where("group = 'rest'").agg(F.sum("n")).first()[0] or 0
+    groups = groups.drop("n")
     rows = _join_groups(docs, groups)
+    if 0 < left < min_group:
+        rows = rows.where("group <> 'rest'").unionByName(docs.withColumn("group", F.lit("rest")))
     middle = rows.groupBy("group").agg(
         F.count(F.lit(1)).alias("n"), *(F.percentile_approx(x, F.lit(0.5), F.lit(1000)).alias(f"m_{i}") for i, x in enumerate(FEATURES))
     )

@@ -53,6 +53,14 @@ def test_junk_is_rejected_and_clean_documents_stay(spark):
     assert keep_good(df.limit(0)).count() == 0
 
 
+def test_few_documents_of_rare_languages_are_judged(spark):
+    random.seed(12)
+    say = lambda between: between.join("".join(random.choice("abcdefghij") for _ in range(random.randint(1, 9))) for _ in range(300))
+    rows = [(i, say(" "), "en", "a") for i in range(300)] + [(1000 + i, say(" "), f"rare{i}", "b") for i in range(9)] + [(2000, say(" | "), "rare1", "b")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in keep_good(df).collect()} == {r[0] for r in rows} - {2000}
+
+
 def test_estimates_ignore_the_outliers(spark):
     random.seed(9)
     rows = [(random.gauss(5, 1) if i % 5 else 50.0, "en", "s") for i in range(2000)]
