@@ -154,9 +154,9 @@ def absorb(prints: DataFrame, index: DataFrame) -> DataFrame:
     first = index.select("buckets").first()
     if first is None:
         return new
-    parts = -(-new.count() // (BUCKET * first.buckets))  # a batch that outgrows the index meets each bucket in parts
-    part = F.pmod(F.xxhash64("digest"), F.lit(max(1, parts))).alias("part")
-    parted = index.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(1, parts) - 1))).cast("long").alias("part"))
+    parts = max(1, -(-new.count() // (BUCKET * first.buckets)))  # a batch that outgrows the index meets each bucket in parts
+    part = F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part")
+    parted = index.select("*", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"))
     sides = [_buckets(new, first.buckets).select("*", part).groupBy("bucket", "part"), parted.groupBy("bucket", "part")]
     repeated = sides[0].cogroup(sides[1]).applyInArrow(_look_up, _GROUP)
     return materialize_slices(_merged(new.unionByName(repeated), F.sum("n")))
