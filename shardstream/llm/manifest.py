@@ -3,11 +3,10 @@
 Every document is a leaf. The leaves of a source, in order of ``doc_id``, are
 hashed three at a time until one node is left, the source's subroot; subroots,
 in order of source, are hashed the same way into the root. Two tables keep the
-tree: ``leaves``, and ``nodes``, where each inner node names its parent and its
-place there and holds its children's digests. To check documents, a recursive
-query climbs from every leaf by these links. Each step adds a row with the
-siblings passed and the digest folded so far, so rows stay short however high
-the tree is, and a leaf's rows are brought together once, at the end.
+tree: ``leaves``, and ``nodes``, whose rows hold the built levels. A row covers up
+to six levels, 729 nodes wide, and names its parent row and its place there. To
+check documents, a recursive query climbs from every leaf by these links. Each
+step appends the siblings of the row's levels and folds the digest up through them.
 """
 
 from __future__ import annotations
@@ -21,23 +20,40 @@ from shardstream.functions.order import materialize_slices, rank_within
 from shardstream.operators.joins import bounded
 
 FAN = 3
-# A node is numbered by its first leaf and its level; levels over sources come after those below.
-LEVELS, SOURCE_LEVEL = 64, 32
+# Levels that one row of ``nodes`` covers, and the nodes on the lowest of them.
+HEIGHT = 6
+WIDTH = FAN**HEIGHT
+# A row is numbered by its first leaf and its rows below; rows over sources come after the others.
+ROWS, SOURCE_ROWS = 64, 32
 # Stands for a null doc_id.
 NO_ID = -(2**63)
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
+# The level above some digests: each run of three, hashed as hex text.
+NEXT_LEVEL = """
+unhex(array_join(transform(sequence(0, (octet_length({level}) - 1) div 96),
+                           i -> sha2(lower(hex(substring({level}, i * 96 + 1, 96))), 256)), ''))
+"""
+
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT node, 0 AS step, parent, place, digest AS folded, CAST(NULL AS BINARY) AS siblings FROM {claims}
+  SELECT doc_id, leaf, subroot, parent, place, digest AS folded, X'' AS siblings FROM {claims}
   UNION ALL
-  SELECT c.node, c.step + 1, n.parent, n.place,
-         unhex(sha2(lower(hex(concat(left(n.digests, 32 * c.place), c.folded, substring(n.digests, 32 * c.place + 33)))), 256)),
-         concat(left(n.digests, 32 * c.place), substring(n.digests, 32 * c.place + 33))
-  FROM climb c JOIN {nodes} n ON n.node = c.parent
+  SELECT doc_id, leaf, subroot, parent, place, way.folded, way.siblings
+  FROM (
+    SELECT c.doc_id, c.leaf, c.subroot, n.parent, n.place, aggregate(
+      n.levels,
+      named_struct('at', c.place, 'folded', c.folded, 'siblings', c.siblings),
+      (s, level) -> named_struct(
+        'at', s.at div 3,
+        'folded', unhex(sha2(lower(hex(concat(
+          substring(level, s.at div 3 * 96 + 1, s.at % 3 * 32), s.folded, substring(level, s.at * 32 + 33, 64 - s.at % 3 * 32)))), 256)),
+        'siblings', concat(
+          s.siblings, substring(level, s.at div 3 * 96 + 1, s.at % 3 * 32), substring(level, s.at * 32 + 33, 64 - s.at % 3 * 32)))) AS way
+    FROM climb c JOIN {nodes} n ON n.node = c.parent
+  )
 )
-SELECT node, max_by(folded, step) AS folded, listagg(siblings) WITHIN GROUP (ORDER BY step) AS siblings
-FROM climb GROUP BY node
+SELECT doc_id, leaf, subroot, folded, siblings FROM climb WHERE parent IS NULL
 """
 
 
@@ -45,11 +61,6 @@ def hex_text(digest: str | Column) -> Column:
     return F.lower(F.hex(digest))
 
 
-def _hashed(digests: str | Column) -> Column:
-    """The digest of some digests' hex texts."""
-    return F.unhex(F.sha2(hex_text(digests).cast("binary"), 256))
-
-
 def leaf_digest(*columns: str) -> Column:
     """The digest of a row: each value as its UTF-8 length, a colon and itself, or ``-`` for null."""
     values = [F.col(c).cast("string") for c in columns]
@@ -62,26 +73,42 @@ def _digests(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id, F.col("source").cast("string").alias("source"), leaf_digest("doc_id", "source", "lang", "n_chars", "text").alias("digest"))
 
 
-def _levels(nodes: DataFrame, first_level: int) -> list[DataFrame]:
-    """All levels of many trees: ``nodes`` (``start``, ``size``, ``index``, ``digest``), then what they hash into.
+def _rows(nodes: DataFrame, first: int) -> list[DataFrame]:
+    """Many trees, from ``nodes`` (``start``, ``size``, ``index``, ``digest``) up, in rows of ``HEIGHT`` levels.
 
-    ``start`` names a tree, ``size`` is its number of nodes on the level. Adds
-    each node's number and its place in the parent, which is null at the top.
+    ``start`` names a tree, ``size`` is the number of its nodes at the bottom.
+    Returns the given nodes and then, row by row, what they hash into. Each gets
+    its number ``node``, the row above as ``parent`` and its ``place`` there; both
+    are null at the top.
     """
-    levels, level, widest = [], first_level, nodes.agg(F.max("size")).first()[0] or 0
+    found, width, row = [], 1, first
+    largest = nodes.agg(F.max("size")).first()[0] or 0
 
-    def number(index: str, above: int) -> Column:
-        return (F.col("start") + F.expr(index) * FAN ** (level - first_level + above)) * LEVELS + level + above
+    def number(index: str, width: int, row: int) -> Column:
+        return (F.col("start") + F.expr(index) * width) * ROWS + row
 
     while True:
-        parent = F.when(F.col("size") > 1, number(f"index div {FAN}", 1))
-        levels.append(nodes.withColumns({"node": number("index", 0), "parent": parent, "place": (F.col("index") % FAN).cast("int")}))
-        if widest <= 1:
-            return levels
-        runs = nodes.where("size > 1").groupBy("start", "size", F.expr(f"index div {FAN}").alias("index"))
+        more = F.col("size") > 1
+        above = {"parent": F.when(more, number(f"index div {WIDTH}", width * WIDTH, row + 1)), "place": F.when(more, F.col("index") % WIDTH)}
+        found.append(nodes.withColumns({"node": number("index", width, row), **above}))
+        if largest <= 1:
+            return found
+        runs = nodes.where(more).groupBy("start", "size", F.expr(f"index div {WIDTH}").alias("index"))
         runs = runs.agg(F.expr("listagg(digest) WITHIN GROUP (ORDER BY index)").alias("digests"))
-        nodes = materialize_slices(runs.withColumns({"size": F.expr(f"(size + {FAN - 1}) div {FAN}"), "digest": _hashed("digests")}))
-        level, widest = level + 1, -(-widest // FAN)
+        # A tree that ends here has one node left after fewer levels.
+        height = f"size(filter(array({', '.join(str(FAN**k) for k in range(HEIGHT))}), x -> x < size))"
+        step = f"(s, k) -> array_append(s, {NEXT_LEVEL.format(level='element_at(s, -1)')})"
+        levels = runs.withColumn("levels", F.expr(f"aggregate(sequence(1, {height}), array(digests), {step})")).drop("digests")
+        nodes = materialize_slices(
+            levels.withColumns(
+                {
+                    "size": F.expr(f"(size + {WIDTH - 1}) div {WIDTH}"),
+                    "digest": F.element_at("levels", -1),
+                    "levels": F.expr("slice(levels, 1, size(levels) - 1)"),
+                }
+            )
+        )
+        largest, width, row = -(-largest // WIDTH), width * WIDTH, row + 1
 
 
 def write_manifest(docs: DataFrame, path: str) -> None:
@@ -97,26 +124,19 @@ def write_manifest(docs: DataFrame, path: str) -> None:
     sources = ranked.groupBy(F.col("source").alias("__source")).agg(F.min("rank").alias("start"), F.count(F.lit(1)).alias("size"))
     sources = bounded(materialize_slices(sources))
     placed = ranked.join(sources, F.col("source").eqNullSafe(F.col("__source"))).withColumn("index", F.col("rank") - F.col("start"))
-    below = _levels(placed.select("doc_id", "source", "digest", "start", "size", "index"), 0)
-    tops = reduce(DataFrame.unionByName, [level.where("size = 1").select("start", "node", "digest") for level in below])
-    subroots = materialize_slices(rank_within(materialize_slices(tops), [], [F.col("start")]))
-    n = subroots.count()
-    above = subroots.select(F.lit(0).cast("long").alias("start"), F.lit(n).cast("long").alias("size"), (F.col("rank") - 1).alias("index"), "digest", "node")
-    over = _levels(above.drop("node"), SOURCE_LEVEL)
+    below = _rows(placed.select("doc_id", "digest", "start", "size", "index"), 0)
+    tops = reduce(DataFrame.unionByName, [row.where("size = 1").select("start", "node", "digest") for row in below])
+    subroots = materialize_slices(rank_within(materialize_slices(tops), [], [F.col("start")], "place"))
+    count = {"size": F.lit(subroots.count()).cast("long"), "index": F.col("place") - 1, "start": F.lit(0).cast("long")}
+    over = _rows(subroots.withColumn("subtree", F.col("start")).withColumns(count), SOURCE_ROWS)
     # A subroot goes on in the tree over the sources.
-    links = over[0].select(F.col("index").alias("rank"), F.col("parent").alias("up"), F.col("place").alias("at"))
-    links = subroots.withColumn("rank", F.col("rank") - 1).join(links, "rank").select("node", "up", "at")
+    links = over[0].select(F.col("subtree").alias("start"), F.col("digest").alias("subroot"), F.col("parent").alias("up"), F.col("place").alias("at"))
     links = bounded(materialize_slices(links))
-
-    def linked(rows: DataFrame) -> DataFrame:
-        up = {"parent": F.coalesce("parent", "up"), "place": F.when(F.col("parent").isNull(), F.col("at")).otherwise(F.col("place"))}
-        return rows.join(links, "node", "left").withColumns(up).drop("up", "at")
-
-    leaf_rows = linked(below[0]).join(bounded(subroots.select("start", F.col("digest").alias("subroot"))), "start")
-    leaf_rows.select("node", "parent", "place", "doc_id", "source", "digest", "subroot").write.parquet(f"{path}/leaves")
-    columns = ["node", "parent", "place", "digests"]
-    inner = [linked(level).select(columns) for level in below[1:]] + [level.select(columns) for level in over[1:]]
-    none = docs.sparkSession.createDataFrame([], "node long, parent long, place int, digests binary")
+    up = {"parent": F.when(F.col("size") == 1, F.col("up")).otherwise(F.col("parent")), "place": F.when(F.col("size") == 1, F.col("at")).otherwise(F.col("place"))}
+    below = [row.join(links, "start").withColumns(up) for row in below]
+    below[0].select("parent", "place", "doc_id", F.col("digest").alias("leaf"), "subroot").write.parquet(f"{path}/leaves")
+    none = docs.sparkSession.createDataFrame([], "node long, parent long, place long, levels array<binary>")
+    inner = [row.select(none.columns) for row in (*below[1:], *over[1:])]
     reduce(DataFrame.unionByName, inner, none).write.parquet(f"{path}/nodes")
     over[-1].select("digest").write.parquet(f"{path}/root")
 
@@ -143,17 +163,18 @@ def verify(docs: DataFrame, path: str) -> DataFrame:
     """
     spark = docs.sparkSession
     leaves, nodes = (spark.read.parquet(f"{path}/{t}") for t in ("leaves", "nodes"))
-    now = materialize_slices(_digests(docs).groupBy("doc_id", "digest").agg(F.lit(True).alias("same")))
-    found = leaves.join(now, ["doc_id", "digest"], "left").join(now.groupBy("doc_id").agg(F.min("digest").alias("now")), "doc_id", "left")
-    claims = found.select("node", "parent", "place", F.when(F.col("same"), F.col("digest")).otherwise(F.col("now")).alias("digest"))
+    now = materialize_slices(_digests(docs).select("doc_id", "digest"))
+    same = now.select("doc_id", F.col("digest").alias("leaf"), F.lit(True).alias("same")).distinct()
+    found = leaves.join(same, ["doc_id", "leaf"], "left").join(now.groupBy("doc_id").agg(F.min("digest").alias("now")), "doc_id", "left")
+    claims = found.withColumn("digest", F.when(F.col("same"), F.col("leaf")).otherwise(F.col("now"))).drop("same", "now")
     root = spark.read.parquet(f"{path}/root").first()
     root = F.lit(bytes(root.digest) if root else None).cast("binary")
-    return leaves.join(_climb(claims, nodes), "node").select(
+    return _climb(claims, nodes).select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
-        hex_text("digest").alias("leaf"),
+        hex_text("leaf").alias("leaf"),
         hex_text("subroot").alias("subroot"),
         hex_text(root).alias("root"),
-        F.coalesce("siblings", F.lit(b"")).alias("siblings"),
+        "siblings",
         hex_text("folded").alias("folded_root"),
         F.coalesce(F.col("folded") == root, F.lit(False)).alias("verified"),
     )

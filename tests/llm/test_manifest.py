@@ -48,7 +48,7 @@ def expected(rows):
     )
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 3, "é": 28, None: 1, "b": 10, "": 2}])
+@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 3, "é": 2300, None: 1, "b": 10, "": 2, "c": 729, "d": 730}])
 def test_matches_direct_computation(spark, sizes):
     rows = [(10 * i + k, s, None if i % 5 == 0 else "en", i, None if i == 4 else f"é {i}\n" * (i % 4)) for k, (s, n) in enumerate(sizes.items()) for i in range(n)]
     if len(rows) > 1:
