@@ -43,6 +43,9 @@ COLUMNS = 4096
 # Signatures may understate a pair's similarity by this many standard deviations.
 SLACK = 4.0
 
+# Keys of wanted texts that are broadcast, so that only those texts are moved; about 50 MB.
+MAX_KEYS = 2_000_000
+
 # Stands for a null doc_id.
 NO_ID = -(2**63)
 _PRINTS = "doc_id long, row long, node long, n_shingles long, labels binary, marks binary"
@@ -230,6 +233,12 @@ def _meet(size: int, similarity: float):
     return run
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the documents that ``wanted`` names by ``doc_id`` and ``row``; the others stay where they are."""
+    keys = bounded(materialize_slices(wanted.select(F.xxhash64("doc_id", "row").alias("key")).distinct()), MAX_KEYS)
+    return docs.join(keys, F.xxhash64("doc_id", "row") == F.col("key"), "left_semi").join(wanted, ["doc_id", "row"])
+
+
 def _crowds(trees: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The prefixes that more than ``RUN`` classes share, and the crowd of each class that has one."""
     shared = trees.groupBy("tree", "label").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"))
@@ -243,7 +252,7 @@ def _crowd_links(docs: DataFrame, classes: DataFrame, crowds: DataFrame, similar
     members = classes.join(crowds, "node").select("crowd", "node", "doc_id", "row", "copies", "n_shingles")
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_TEXTS, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
     members = members.join(bounded(members.groupBy("crowd").agg(parts.alias("parts"))), "crowd")
-    texts = docs.join(members, ["doc_id", "row"]).dropDuplicates(["node"])
+    texts = _texts(docs, members).dropDuplicates(["node"])
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = texts.select("crowd", "node", "copies", "text", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     task = [F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")]
@@ -266,7 +275,7 @@ def _links(docs: DataFrame, classes: DataFrame, similarity: float, recall: float
     larger = pairs.select("tile", F.col("b").alias("node"), F.col("a").alias("partner"))
     smaller = pairs.select("tile", F.col("a").alias("node"), F.lit(None).cast("long").alias("partner"))
     needed = larger.unionByName(smaller).groupBy("tile", "node").agg(F.collect_list("partner").alias("partners"))
-    texts = docs.join(needed.join(classes.select("node", "doc_id", "row"), "node"), ["doc_id", "row"])
+    texts = _texts(docs, needed.join(classes.select("node", "doc_id", "row"), "node"))
     together = texts.select("tile", "node", "partners", "text").repartition("tile").sortWithinPartitions("tile", "node")
     links = materialize_slices(together.mapInArrow(_verify(SHINGLE, similarity), "a long, b long").distinct())
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -316,11 +325,18 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``."""
-    heads = near_copies(docs).where("first").select(F.col("doc_id").alias("__doc"), F.col("row").alias("__row")).distinct()
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``.
+
+    Null and empty texts are copies of nothing, so they all stay; of repeated rows one does.
+    """
+    rows = near_copies(docs).groupBy(F.col("doc_id").alias("__doc"), F.col("row").alias("__row"))
+    rows = rows.agg(F.min("first").alias("__first"), F.count(F.lit(1)).alias("n"))
+    # Only documents that go, and those that are repeated, are looked up.
+    found = bounded(materialize_slices(rows.where("NOT __first OR n > 1").drop("n")), MAX_KEYS)
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.xxhash64("text") == F.col("__row"))
-    found = docs.join(heads, same).withColumn("__again", F.when(F.length("text") > 0, F.lit(0)).otherwise(F.monotonically_increasing_id()))
-    return found.dropDuplicates(["__doc", "__row", "__again"]).select(*docs.columns)
+    marked = docs.join(found, same, "left").where("__first IS NULL OR __first")
+    alone = F.col("__first").isNull() | (F.coalesce(F.length("text"), F.lit(0)) == 0)
+    return marked.where(alone).unionByName(marked.where(~alone).dropDuplicates(["__doc", "__row"])).select(*docs.columns)
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,10 @@ A piece that follows a space is encoded with that space, which gives the ids
 the whole text would get: tokenizers of this kind start a new word at every
 change from text to a space. Only texts with three or more white-space
 characters in a row need their neighbours, so they are encoded whole.
+
+Other tokenizers drop white space and case. Their texts are also cut where a
+letter or digit is followed by punctuation, and pieces differ only by letters.
+Texts that hold the string of a special token are encoded whole in either case.
 """
 
 from __future__ import annotations
@@ -16,8 +20,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shardstream.llm import words
+
 # Distinct pieces kept per Python worker, about 150 bytes each; the store starts afresh beyond it.
 MAX_PIECES = 1_000_000
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_PUNCTUATION = words.SPACED & ~_LETTERS
+_PUNCTUATION[[*range(0x21), *range(0x7F, 256)]] = False
 _SPACE_RUN = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]{3}"
 
 
@@ -49,15 +59,40 @@ class _Store:
         self.number.update(zip(pieces, range(known, known + n), strict=True))
 
 
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces without white space, and the number of pieces up to the end of each text."""
+    data, offsets = words.utf8(texts)
+    inside = words.SPACED[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | (_LETTERS[data[:-1]] & _PUNCTUATION[data[1:]])
+    edges = offsets[:-1][np.diff(offsets) > 0]
+    begins[edges] = inside[edges]
+    # A letter keeps its case before a character that might be joined to it.
+    upper = (data >= 0x41) & (data <= 0x5A)
+    upper[:-1] &= data[1:] < 0x80
+    starts = np.flatnonzero(begins[inside])
+    bounds = np.append(starts, np.count_nonzero(inside)).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer((data + upper * np.uint8(32))[inside]))
+    return pieces, np.searchsorted(np.flatnonzero(begins), offsets[1:])
+
+
 class Encoder:
-    """Encodes Arrow string arrays with a ``tokenizers`` file."""
+    """Encodes Arrow string arrays with a ``tokenizers`` file.
+
+    Strings of special tokens in a text become their ids, as the library has it,
+    or with ``plain`` ordinary text.
+    """
 
-    def __init__(self, path: str, max_pieces: int = MAX_PIECES) -> None:
+    def __init__(self, path: str, plain: bool = False, max_pieces: int = MAX_PIECES) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        special = [] if plain else self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content.lower() for token in special]
+        apart, joined = self._encode(["Ab", "cd", "!", "ab Cd!"])[:3], self._encode(["ab Cd!"])[0]
+        self.drops_space = sum(apart, []) == joined
         self.max_pieces = max_pieces
         self.first, self.later = _Store(), _Store()
 
@@ -81,19 +116,26 @@ class Encoder:
         """
         texts = pc.fill_null(texts, "")
         n = len(texts)
-        whole = np.flatnonzero(pc.match_substring_regex(texts, _SPACE_RUN).to_numpy(zero_copy_only=False))
+        whole = np.zeros(n, dtype=bool) if self.drops_space else pc.match_substring_regex(texts, _SPACE_RUN).to_numpy(zero_copy_only=False)
+        lower = pc.ascii_lower(texts) if self.special else texts
+        for token in self.special:
+            whole = whole | pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
+        whole = np.flatnonzero(whole)
         if len(whole):
             rest = pc.if_else(pa.array(np.isin(np.arange(n), whole)), "", texts)
         else:
             rest = texts
         if max(len(self.later.number), len(self.first.number)) > self.max_pieces:
             self.first, self.later = _Store(), _Store()
-        pieces = pc.split_pattern(rest, " ")
-        ends = np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)
-        heads = np.concatenate([[0], ends[:-1]]) if n else ends
-        flat = pieces.flatten()
-        is_head = np.zeros(len(flat), dtype=bool)
-        is_head[heads] = True
+        if self.drops_space:
+            flat, ends = _cut(rest)
+            is_head = np.ones(len(flat), dtype=bool)
+        else:
+            pieces = pc.split_pattern(rest, " ")
+            ends = np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)
+            flat = pieces.flatten()
+            is_head = np.zeros(len(flat), dtype=bool)
+            is_head[np.concatenate([[0], ends[:-1]]) if n else ends] = True
         begin, length = np.zeros(len(flat), np.int64), np.zeros(len(flat), np.int64)
         tables = []
         shift = 0
@@ -133,6 +175,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """This Python worker's encoder for a file; what it has encoded serves later tasks too."""
-    return Encoder(path)
+    return Encoder(path, plain)
