@@ -25,6 +25,8 @@ HEIGHT = 6
 WIDTH = FAN**HEIGHT
 # A row is numbered by its first leaf and its rows below; rows over sources come after the others.
 ROWS, SOURCE_ROWS = 64, 32
+# Rows above the first that are broadcast, 35 KB each; they do for 500 million leaves.
+MAX_ROWS = 1000
 # Stands for a null doc_id.
 NO_ID = -(2**63)
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
@@ -35,23 +37,25 @@ unhex(array_join(transform(sequence(0, (octet_length({level}) - 1) div 96),
                            i -> sha2(lower(hex(substring({level}, i * 96 + 1, 96))), 256)), ''))
 """
 
-CLIMB = """
+# From ``c`` through the levels of the row above it, ``n``: one digest up a level at a time, past its siblings.
+STEP = """
+SELECT c.doc_id, c.leaf, c.subroot, n.parent, n.place, aggregate(
+  n.levels,
+  named_struct('at', c.place, 'folded', c.folded, 'siblings', c.siblings),
+  (s, level) -> named_struct(
+    'at', s.at div 3,
+    'folded', unhex(sha2(lower(hex(concat(
+      substring(level, s.at div 3 * 96 + 1, s.at % 3 * 32), s.folded, substring(level, s.at * 32 + 33, 64 - s.at % 3 * 32)))), 256)),
+    'siblings', concat(
+      s.siblings, substring(level, s.at div 3 * 96 + 1, s.at % 3 * 32), substring(level, s.at * 32 + 33, 64 - s.at % 3 * 32)))) AS way
+"""
+
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT doc_id, leaf, subroot, parent, place, digest AS folded, X'' AS siblings FROM {claims}
+  SELECT doc_id, leaf, subroot, parent, place, folded, siblings FROM {{claims}}
   UNION ALL
   SELECT doc_id, leaf, subroot, parent, place, way.folded, way.siblings
-  FROM (
-    SELECT c.doc_id, c.leaf, c.subroot, n.parent, n.place, aggregate(
-      n.levels,
-      named_struct('at', c.place, 'folded', c.folded, 'siblings', c.siblings),
-      (s, level) -> named_struct(
-        'at', s.at div 3,
-        'folded', unhex(sha2(lower(hex(concat(
-          substring(level, s.at div 3 * 96 + 1, s.at % 3 * 32), s.folded, substring(level, s.at * 32 + 33, 64 - s.at % 3 * 32)))), 256)),
-        'siblings', concat(
-          s.siblings, substring(level, s.at div 3 * 96 + 1, s.at % 3 * 32), substring(level, s.at * 32 + 33, 64 - s.at % 3 * 32)))) AS way
-    FROM climb c JOIN {nodes} n ON n.node = c.parent
-  )
+  FROM ({STEP} FROM climb c JOIN {{nodes}} n ON n.node = c.parent)
 )
 SELECT doc_id, leaf, subroot, folded, siblings FROM climb WHERE parent IS NULL
 """
@@ -142,8 +146,17 @@ def write_manifest(docs: DataFrame, path: str) -> None:
 
 
 def _climb(claims: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each claim's ``folded`` digest at the top, and the ``siblings`` passed on the way."""
+    """Each claim's ``folded`` digest at the top, and the ``siblings`` passed on the way.
+
+    Many leaves meet in few rows further up, so those rows are broadcast where
+    they fit; only the first rows, 729 leaves each, are met by a shuffle.
+    """
     spark = claims.sparkSession
+    first = F.col("node") % ROWS == 1
+    met = spark.sql(f"{STEP} FROM {{claims}} c JOIN {{nodes}} n ON n.node = c.parent", claims=claims, nodes=nodes.where(first))
+    met = met.select("doc_id", "leaf", "subroot", "parent", "place", "way.folded", "way.siblings")
+    claims = met.unionByName(claims.where(f"parent IS NULL OR parent % {ROWS} <> 1"))
+    nodes = bounded(nodes.where(~first), MAX_ROWS)
     limit = spark.conf.get(_ROW_LIMIT)
     spark.conf.set(_ROW_LIMIT, "-1")  # the climb ends at the root; its rows grow with the leaves
     try:
@@ -166,7 +179,7 @@ def verify(docs: DataFrame, path: str) -> DataFrame:
     now = materialize_slices(_digests(docs).select("doc_id", "digest"))
     same = now.select("doc_id", F.col("digest").alias("leaf"), F.lit(True).alias("same")).distinct()
     found = leaves.join(same, ["doc_id", "leaf"], "left").join(now.groupBy("doc_id").agg(F.min("digest").alias("now")), "doc_id", "left")
-    claims = found.withColumn("digest", F.when(F.col("same"), F.col("leaf")).otherwise(F.col("now"))).drop("same", "now")
+    claims = found.withColumns({"folded": F.when(F.col("same"), F.col("leaf")).otherwise(F.col("now")), "siblings": F.lit(b"")}).drop("same", "now")
     root = spark.read.parquet(f"{path}/root").first()
     root = F.lit(bytes(root.digest) if root else None).cast("binary")
     return _climb(claims, nodes).select(
