@@ -33,15 +33,20 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(PHYSICAL_KEY)
 
 
-def _out_of_range(records, lo: str | None, hi: str | None) -> bool:
-    if lo is None or hi is None:
-        return False
-    low, high = int(lo, 16), int(hi, 16)
-    for key, ehk, _ in records:
-        h = fr.entry_hash_int(key, ehk)
-        if h is None or h < low or h > high:
-            return True
-    return False
+def _first_fault(entries, low: str | None, high: str | None) -> tuple[int, bool] | None:
+    """The first entry whose hash key is at fault, and whether that drops the frame.
+
+    A key outside the range does; an explicit key that is no integer ends the
+    frame there, as an index past its table would. None if all is well.
+    """
+    if low is None or high is None:
+        return None
+    least, most = int(low, 16), int(high, 16)
+    for i, (key, explicit, _) in enumerate(entries):
+        h = fr.entry_hash_int(key, explicit)
+        if h is None or not least <= h <= most:
+            return i, h is not None
+    return None
 
 
 _ENTRY = T.StructType([f for f in USER_SCHEMA if f.name in ("partitionKey", "subSequenceNumber", "explicitHashKey", "data")])
@@ -54,9 +59,10 @@ def _frame_entries(frames: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Arra
     for payload, low, high in zip(frames.to_pylist(), lows.to_pylist(), highs.to_pylist(), strict=True):
         if payload is not None:
             outcome, entries = fr.decode_frame(payload)
-            if outcome == fr.PARSE_ERROR or not _out_of_range(entries, low, high):
-                rows += [(key, i, explicit, data) for i, (key, explicit, data) in enumerate(entries)]
-                if outcome != fr.OK:
+            end, dropped = _first_fault(entries, low, high) or (len(entries), False)
+            if not dropped:
+                rows += [(key, i, explicit, data) for i, (key, explicit, data) in enumerate(entries[:end])]
+                if outcome != fr.OK or end < len(entries):
                     rows.append((None, None, None, None))
         ends.append(len(rows))
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows, entry), mask=frames.is_null())
@@ -82,8 +88,10 @@ def unpack(records: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     them as a plain row. A frame with no entries yields nothing. Every other
     row passes through with null subSequenceNumber and explicitHashKey.
 
-    With ``listing``, a frame is dropped whole when any entry's hash key falls
-    outside its shard's inclusive hash range; plain rows are never dropped.
+    With ``listing``, entries' hash keys are checked in order, and the first
+    fault decides: a key outside its shard's inclusive hash range drops the frame
+    whole, and an explicit key that isn't a decimal integer counts as an index past
+    its table. Plain rows are never dropped.
     """
     ship_package(records.sparkSession)
     bounds = [F.lit(None).cast("string")] * 2
@@ -149,13 +157,14 @@ def _classify_batches(batches, check_range: bool, keep_data: bool, carry: tuple[
                 counts.append(None)
             n_out, drop = None, None
             if check_range:
-                drop = outcome != fr.PARSE_ERROR and _out_of_range(recs, lows[i], highs[i])
+                fault = _first_fault(recs, lows[i], highs[i])
+                drop = outcome == fr.OK and fault is not None and fault[1]
                 if outcome == fr.OK and lows[i] is not None and highs[i] is not None:
                     low, high = int(lows[i], 16), int(highs[i], 16)
                     n_out = 0
                     for key, ehk, _ in recs:
                         h = fr.entry_hash_int(key, ehk)
-                        if h is None or h < low or h > high:
+                        if h is not None and not low <= h <= high:
                             n_out += 1
                 elif outcome == fr.OK:
                     n_out = 0

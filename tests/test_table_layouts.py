@@ -75,3 +75,23 @@ def test_sink_keeps_order_and_every_writers_rows(spark, small_dir, tmp_path):
         user = unpack(written.where(F.col("sequenceNumber").endswith(ending))).orderBy(*seq_sort("sequenceNumber"), "subSequenceNumber")
         assert [int(bytes(r.data)[:6]) for r in user.collect()] == list(range(len(sizes)))
     assert unpack(written).count() == 2 * len(sizes) and os.path.isdir(f"{tmp_path}/out")
+
+
+def test_batch_in_three_parts_is_written_whole_and_once(spark, small_dir, tmp_path):
+    """One file per micro-batch, with a stop after each, then everything again from a new checkpoint."""
+    schema = "batch long, i long, delivery long, streamName string, partitionKey string, data binary"
+    rows = [(b, i, d, "checkout-events", f"key {i}", bytearray(f"{b} {i} {d}".encode())) for b in (1, 2) for i in range(30) for d in (1, 2)]
+    listing = tables.listing(spark, small_dir)
+
+    def run(checkpoint):
+        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tmp_path}/in")
+        options = {"batch_col": "batch", "row_id_col": "i", "delivery_col": "delivery", "writer": "w"}
+        jobs.run_available(write_stream(source, f"{tmp_path}/out", listing, f"{tmp_path}/{checkpoint}", **options))
+
+    for part in range(3):
+        spark.createDataFrame(rows[part::3], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        run("first")
+    run("second")
+    user = unpack(spark.read.parquet(f"{tmp_path}/out").select(*RECORDS_SCHEMA.names)).collect()
+    assert sorted(bytes(r.data).decode() for r in user) == sorted(f"{b} {i} 1" for b in (1, 2) for i in range(30))
+    assert len({(r.shardId, r.sequenceNumber, r.subSequenceNumber) for r in user}) == 60

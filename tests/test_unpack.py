@@ -92,6 +92,24 @@ def test_range_check_drops_whole_frame(spark):
     assert [d for *_, d in _user(unpack(rows, listing))] == [b"plain"]
 
 
+@pytest.mark.parametrize(
+    "keys,expected",
+    [
+        (["5", "x", "99"], [None, 0]),  # no integer: the first entry stays, then the frame follows
+        (["99", "x", "5"], []),  # the first fault drops the frame
+        (["5", "6", "-1"], []),
+        (["5", "6", "7"], [0, 1, 2]),
+    ],
+)
+def test_first_faulty_hash_key_decides(spark, keys, expected):
+    frame = fr.encode_frame([("k", key, b"x") for key in keys])
+    listing = spark.createDataFrame(
+        [("s", "shardId-000000000000", "0", "10")], "streamName string, shardId string, startingHashKey string, endingHashKey string"
+    )
+    got = unpack(_rows(spark, [(frame, "k")]), listing).collect()
+    assert sorted((r.subSequenceNumber for r in got), key=lambda n: (n is not None, n)) == expected
+
+
 @pytest.mark.parametrize("hi,expected", [((1 << 127) - 1, 3), ((1 << 126) - 1, 0)])
 def test_range_check_keeps_frames_in_range(spark, hi, expected):
     frame = fr.encode_frame([("pk-a", None, b"first"), ("pk-b", None, b"second"), ("pk-a", None, b"third")])
