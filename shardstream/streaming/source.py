@@ -7,13 +7,15 @@ Options follow the connector's names and ignore case:
   or an offset document (JSON) with one position per shard;
 * ``aggregationEnabled``: ``true`` (default) unpacks frames;
 * ``failOnDataLoss``: ``true`` (default) refuses an offset document that names
-  shards missing from the listing; ``false`` skips them and reads the rest.
+  shards missing from the listing; ``false`` skips them and reads the rest;
+* ``maxFilesPerTrigger``: how many files one micro-batch reads at most.
 
 The record table is watched as a file stream with a fixed schema; a
-user-supplied schema is rejected before the stream starts. On a stream,
-time positions are row filters on the arrival time: records that arrive at
-or after the start. ``latest`` is pinned once per checkpoint, so a restart
-does not move it.
+user-supplied schema is rejected before the stream starts. Positions given as
+a time are looked up in the log once: each shard starts at its first record that
+arrived at or after the time, and everything after it counts, also late records
+and those without an arrival time. The places found are kept beside the
+checkpoint, so a restart does not move them.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardstream.functions.order import seq_ge, seq_gt
+from shardstream.functions.order import seq_ge, seq_gt, seq_key
 from shardstream.operators.positions import POSITION_SCHEMA, normalize_type, require_stream_name
 from shardstream.operators.progress import check_data_loss, lost_shards
 from shardstream.operators.projection import check_source_schema, to_source_rows
@@ -34,6 +36,7 @@ from shardstream.schema import RECORDS_SCHEMA
 from shardstream.sources import tables
 
 _START_FILE = "shardstream-start.json"
+_PLACES_FILE = "shardstream-places.json"
 
 
 class OptionError(ValueError):
@@ -129,27 +132,72 @@ def start_positions(spark: SparkSession, folder: str | None, opts: dict[str, str
     return [(stream, shard, "SHARD_END", "") if shard in gone else (stream, shard, kind, at) for stream, shard, kind, at in rows]
 
 
-def _apply_positions(records: DataFrame, spark: SparkSession, rows, default: tuple[str, str | None], now):
-    pos = spark.createDataFrame(rows, POSITION_SCHEMA) if rows else spark.createDataFrame([], POSITION_SCHEMA)
-    pos = pos.select(
-        "streamName", "shardId", F.col("iteratorType").alias("__type"), F.col("iteratorPosition").alias("__pos")
-    )
-    # One row per shard named in the option's document, already held by the driver.
-    j = records.join(F.broadcast(pos), ["streamName", "shardId"], "left")
-    typ = F.coalesce(F.col("__type"), F.lit(default[0]))
-    val = F.when(F.col("__type").isNull(), F.lit(default[1]).cast("string")).otherwise(F.col("__pos"))
-    seq = F.col("sequenceNumber")
-    arrival = F.col("approximateArrivalTimestamp")
-    now_lit = F.lit(now).cast("timestamp") if now is not None else F.lit(None).cast("timestamp")
+def places(
+    records: DataFrame, shards: list[str], positions: list[tuple[str, str, str]], default: str = "LATEST", now: dt.datetime | None = None
+) -> list[tuple[str, str, str]]:
+    """Where to start in each shard of one stream, by sequence number instead of time.
+
+    ``positions`` holds (shard, type, position); other shards of ``shards`` or
+    ``records`` start at ``default``. A shard without records at or after its time
+    starts after its last record. One row per shard reaches the driver.
+    """
+    spark = records.sparkSession
+    now = now or dt.datetime.now(dt.timezone.utc)
+    named = {shard: (kind, position) for shard, kind, position in positions}
+    times = {s: int(p) * 1000 for s, (k, p) in named.items() if k == "AT_TIMESTAMP"}
+    latest = int(now.timestamp() * 1_000_000)
+    times |= {s: latest for s, (k, _) in named.items() if k == "LATEST"}
+    asked = spark.createDataFrame([(s, times.get(s)) for s in named], "shardId string, __time long")
+    arrival, seq = F.unix_micros("approximateArrivalTimestamp"), seq_key("sequenceNumber")
+    after = arrival >= F.coalesce("__time", F.lit(latest))
+    found = records.select("shardId", "sequenceNumber", "approximateArrivalTimestamp").join(F.broadcast(asked), "shardId", "left")
+    found = found.groupBy("shardId").agg(F.min(F.when(after, seq))["seq"].alias("first"), F.max(seq)["seq"].alias("last"))
+    ends = {r.shardId: (r["first"], r["last"]) for r in found.collect()}
+    out = []
+    for shard in sorted({*shards, *named, *ends}):
+        kind, position = named.get(shard, (default, ""))
+        if kind in ("LATEST", "AT_TIMESTAMP"):
+            first, last = ends.get(shard, (None, None))
+            kind, position = ("AT_SEQUENCE_NUMBER", first) if first else ("AFTER_SEQUENCE_NUMBER", last) if last else ("TRIM_HORIZON", "")
+        out.append((shard, kind, position))
+    return out
+
+
+def kept_places(spark: SparkSession, checkpoint: str | None, find) -> list[tuple[str, str, str]]:
+    """The places stored beside the checkpoint, or those that ``find`` returns, which are then stored."""
+    path = checkpoint and f"{checkpoint.rstrip('/')}/{_PLACES_FILE}"
+    stored = read_text(spark, path) if path else None
+    if stored:
+        return [tuple(place) for place in json.loads(stored)]
+    found = find()
+    if path:
+        write_text(spark, path, json.dumps(found))
+    return found
+
+
+def start_at(records: DataFrame, found: list[tuple[str, str, str]]) -> DataFrame:
+    """The records from each shard's place on. Shards opened since are read from their first record."""
+    schema = "shardId string, __type string, __pos string"
+    # One row per shard, already held by the driver.
+    rows = records.join(F.broadcast(records.sparkSession.createDataFrame(found, schema)), "shardId", "left")
+    kind, at, seq = F.col("__type"), F.col("__pos"), F.col("sequenceNumber")
     keep = (
-        F.when(typ == "TRIM_HORIZON", F.lit(True))
-        .when(typ == "LATEST", arrival >= now_lit)
-        .when(typ == "AT_TIMESTAMP", arrival >= F.timestamp_millis(val.try_cast("bigint")))
-        .when(typ == "AT_SEQUENCE_NUMBER", seq_ge(seq, val))
-        .when(typ == "AFTER_SEQUENCE_NUMBER", seq_gt(seq, val))
+        F.when(kind.isNull() | (kind == "TRIM_HORIZON"), F.lit(True))
+        .when(kind == "AT_SEQUENCE_NUMBER", seq_ge(seq, at))
+        .when(kind == "AFTER_SEQUENCE_NUMBER", seq_gt(seq, at))
         .otherwise(F.lit(False))
     )
-    return j.filter(F.coalesce(keep, F.lit(False))).select(*records.columns)
+    return rows.where(keep).select(*records.columns)
+
+
+def record_stream(spark: SparkSession, folder: str | None, name: str, limit: int | None = None, records_dir: str | None = None) -> DataFrame:
+    """The physical records of one stream as they come, at most ``limit`` files at once."""
+    if records_dir is None:
+        records = tables.stream_records(spark, folder, limit)
+    else:
+        reader = spark.readStream.schema(RECORDS_SCHEMA)
+        records = (reader.option("maxFilesPerTrigger", str(limit)) if limit else reader).parquet(records_dir)
+    return records.filter(F.col("streamName") == name)
 
 
 def read_stream(
@@ -179,29 +227,19 @@ def read_stream(
     if unpack_frames not in ("true", "false"):
         raise OptionError("aggregationEnabled must be 'true' or 'false'")
     start = str(opts.get("startingposition", "latest")).strip()
-    if records_dir is not None:
-        reader = spark.readStream.schema(RECORDS_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        records = reader.parquet(records_dir)
-    else:
-        records = tables.stream_records(spark, folder, max_files_per_trigger)
-    records = records.filter(F.col("streamName") == name)
-    now = None
-    if start.startswith("{"):
-        # A restarted query has long read from these shards; they may expire meanwhile.
-        restarted = checkpoint is not None and read_text(spark, f"{checkpoint.rstrip('/')}/{_START_FILE}") is not None
-        rows = start_positions(spark, None if records_dir or restarted else folder, opts, name)
-        # Shards the document does not name start at LATEST, so the start time is always needed.
-        now = pinned_start(spark, checkpoint) if checkpoint else dt.datetime.now(dt.timezone.utc)
-        records = _apply_positions(records, spark, rows, ("LATEST", None), now)
-    else:
-        kind = normalize_type(start)
-        if kind == "LATEST":
-            now = pinned_start(spark, checkpoint) if checkpoint else dt.datetime.now(dt.timezone.utc)
-            records = records.filter(F.col("approximateArrivalTimestamp") >= F.lit(now).cast("timestamp"))
-        elif kind != "TRIM_HORIZON":
-            raise OptionError("startingPosition must be latest, trim_horizon, earliest or an offset document")
+    limit = max_files_per_trigger or (int(opts["maxfilespertrigger"]) if "maxfilespertrigger" in opts else None)
+    records = record_stream(spark, folder, name, limit, records_dir)
+    if start.startswith("{") or normalize_type(start) == "LATEST":
+        rows = []
+        if start.startswith("{"):
+            # A restarted query has long read from these shards; they may expire meanwhile.
+            restarted = checkpoint is not None and read_text(spark, f"{checkpoint.rstrip('/')}/{_START_FILE}") is not None
+            rows = [row[1:] for row in start_positions(spark, None if records_dir or restarted else folder, opts, name)]
+        now = pinned_start(spark, checkpoint) if checkpoint else None
+        log = (spark.read.schema(RECORDS_SCHEMA).parquet(records_dir) if records_dir else tables.records(spark, folder)).where(F.col("streamName") == name)
+        records = start_at(records, kept_places(spark, checkpoint, lambda: places(log, [], rows, "LATEST", now)))
+    elif normalize_type(start) != "TRIM_HORIZON":
+        raise OptionError("startingPosition must be latest, trim_horizon, earliest or an offset document")
     if unpack_frames == "true":
         rows = unpack(records)
     else:
