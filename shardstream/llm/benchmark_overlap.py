@@ -145,7 +145,7 @@ def _scan(shared: Broadcast[_Index]):
             s, n = start[own], index.sizes[window[own]]
             covered = np.repeat(s - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
             hits[t] = np.unique(covered) - found.first[t]
-            items[t] = sorted({index.items[i] for i in np.unique(window[own])})
+            items[t] = sorted({index.items[i] for i in np.unique(window[own])} - {None})
         arrays = [pa.array(found.counts), pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
         return pa.StructArray.from_arrays(arrays, ["n_words", "hits", "items"])
 
@@ -161,13 +161,14 @@ def overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_windows
 
     It holds ``n_words``, ``hits`` (word numbers from 0), ``items`` (their ids as
     strings, sorted) and ``contaminated``. Null texts have no words; items
-    without words or without an id match nothing; repeated items count once.
+    without words match nothing; those without an id hit words but aren't listed;
+    repeated items count once.
     """
     sc = docs.sparkSession.sparkContext
     ship_package(docs.sparkSession)
     text = F.col("text").cast("string")
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    windows = _item_windows(items.where("item_id IS NOT NULL"), window).distinct()
+    windows = _item_windows(items, window).distinct()
     blocks = max(1, -(-windows.count() // max_windows))
     parts = []
     for block in range(blocks):

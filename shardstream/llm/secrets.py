@@ -116,8 +116,11 @@ def text_evidence(string: str, alphabet: str, counts: dict[str, int], total: int
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
     """Strings outside the known forms that pass the battery: (start, end, evidence); failures have evidence 0."""
     out, counts = [], None
+    known, passed, reach = sorted(known), 0, 0
     for m in _CANDIDATE.finditer(text):
-        if any(s < m.end() and m.start() < e for s, _, e in known):
+        while passed < len(known) and known[passed][0] < m.end():
+            reach, passed = max(reach, known[passed][2]), passed + 1
+        if reach > m.start():
             continue
         name = encoding(m[0])
         if counts is None:
