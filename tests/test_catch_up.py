@@ -12,10 +12,11 @@ from shardstream.operators.progress import DataLossError, sync_positions
 from shardstream.operators.unpack import USER_KEY, unpack
 from shardstream.schema import RECORDS_SCHEMA
 from shardstream.sources import tables
-from shardstream.streaming.catch_up import catch_up
+from shardstream.plans.checkpoints import migrate_positions
+from shardstream.streaming.catch_up import HAND_OVER, catch_up, hand_over_checkpoints, take_over
 from shardstream.streaming.ingest import table_rows
 from shardstream.streaming.jobs import run_available
-from shardstream.streaming.source import places, start_at
+from shardstream.streaming.source import OptionError, places, start_at
 
 CONSUMER = "cp-checkout-audit"
 
@@ -51,3 +52,15 @@ def test_times_become_places_in_the_log(spark):
         ("f", "TRIM_HORIZON", ""),
     ]
     assert sorted((r.shardId, r.sequenceNumber) for r in start_at(log, found).collect()) == [("a", "10"), ("a", "11"), ("a", "9"), ("c", "7"), ("d", "6")]
+
+
+def test_new_queries_go_on_where_checkpoints_end(spark, small_dir):
+    got = [tuple(r) for r in hand_over_checkpoints(spark, small_dir).select("checkpoint", *USER_KEY).collect()]
+    positions, want = migrate_positions(spark, small_dir).where("streamName IS NOT NULL").persist(), set()
+    for checkpoint, stream in {(r.checkpoint, r.streamName) for r in positions.collect()}:
+        log = tables.records(spark, small_dir).where(F.col("streamName") == stream)
+        own = positions.where(F.col("checkpoint") == checkpoint).select("streamName", "shardId", "iteratorType", "iteratorPosition")
+        want |= {(checkpoint, *r) for r in unpack(select_from_positions(log, own, "LATEST", now=HAND_OVER)).select(*USER_KEY).collect()}
+    assert want and set(got) == want and len(got) == len(want)
+    with pytest.raises(OptionError, match="metadata"):
+        take_over(spark, small_dir, "checkout-events", "{}", "/none", "/none")
