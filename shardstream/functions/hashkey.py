@@ -41,6 +41,17 @@ def hex_of_decimal(c: str | Column) -> Column:
     return _decimal_to_hex_udf(col_of(c))
 
 
+@F.pandas_udf(T.StringType())
+def _hex_to_decimal_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda digits: str(int(digits, 16)), na_action="ignore")
+
+
+def decimal_of_hex(c: str | Column) -> Column:
+    """Column: a hash key in hex as a decimal without leading zeros."""
+    ship_package(SparkSession.active())
+    return _hex_to_decimal_udf(col_of(c))
+
+
 def is_valid_decimal_key(c: str | Column) -> Column:
     """Column: true when the text is a plain decimal digit string in [0, 2^128 - 1].
 

@@ -7,7 +7,7 @@ without leading zeros; plain string order would put '9' after '10'.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,29 +140,70 @@ def rank_within(
     )
 
 
-def max_before(
+def _before(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[Column],
     value_col: str,
-    out_col: str = "max_before",
-    num_partitions: int | None = None,
+    out_col: str,
+    num_partitions: int | None,
+    total: Column,
+    scan: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add the greatest non-null ``value_col`` among earlier rows of the same group.
+    """Add what ``scan`` makes of ``value_col`` over the earlier rows of the same group.
 
-    A running maximum over a whole group would need the group in one task.
-    Instead the rows are range-partitioned on (group, order) into slices;
-    each slice computes its own running maximum, and a small table of slice
-    maxima, scanned per group, supplies what came before the slice.
+    A running value over a whole group would need the group in one task.
+    Instead the rows are range-partitioned on (group, order) into slices; each
+    slice computes its own running value, and a small table of slice totals,
+    scanned per group, supplies what came before the slice.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group_cols] + list(order_cols)
     base = materialize_slices(df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()))
     local = Window.partitionBy("__pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    sliced = base.withColumn("__local", F.max(value_col).over(local))
-    tops = base.groupBy("__pid", *group_cols).agg(F.max(value_col).alias("__top"))
+    sliced = base.withColumn("__local", scan(value_col).over(local))
+    tops = base.groupBy("__pid", *group_cols).agg(total.alias("__top"))
     earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    tops = tops.withColumn("__prior", F.max("__top").over(earlier)).drop("__top")
+    tops = tops.withColumn("__prior", scan("__top").over(earlier)).drop("__top")
     out = null_safe_join(sliced, tops, ["__pid", *group_cols])
-    return out.withColumn(out_col, F.greatest("__local", "__prior")).drop("__pid", "__local", "__prior")
+    return out.withColumn(out_col, combine(F.col("__local"), F.col("__prior"))).drop("__pid", "__local", "__prior")
+
+
+def max_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value_col: str,
+    out_col: str = "max_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the greatest non-null ``value_col`` among earlier rows of the same group."""
+    return _before(df, group_cols, order_cols, value_col, out_col, num_partitions, F.max(value_col), F.max, F.greatest)
+
+
+def sum_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value_col: str,
+    out_col: str = "sum_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the sum of ``value_col`` over the earlier rows of the same group; 0 for the first."""
+    add = lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    return _before(df, group_cols, order_cols, value_col, out_col, num_partitions, F.sum(value_col), F.sum, add)
+
+
+def last_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value_col: str,
+    out_col: str = "last_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the previous row's ``value_col``, which holds no nulls; null for the first row of a group."""
+    scan = lambda c: F.last(c, ignorenulls=True)
+    last = F.max_by(value_col, F.struct(*order_cols))
+    return _before(df, group_cols, order_cols, value_col, out_col, num_partitions, last, scan, F.coalesce)
