@@ -135,58 +135,30 @@ KIND_SCHEMA = T.StructType(
 )
 
 
-def _classify_batches(batches, check_range: bool, keep_data: bool, carry: tuple[str, ...] = ()):
-    for batch in batches:
-        payloads = batch.column("data").to_pylist()
-        if check_range:
-            lows = batch.column("__lo").to_pylist()
-            highs = batch.column("__hi").to_pylist()
-        kinds, reasons, counts, outside, drops = [], [], [], [], []
-        sizes = [len(p) for p in payloads]
-        users = []
-        for i, payload in enumerate(payloads):
-            outcome, recs = fr.decode_frame(payload)
-            users.append(len(recs) + (0 if outcome == fr.OK else 1))
-            if outcome == fr.OK:
-                kinds.append("frame")
-                reasons.append(None)
-                counts.append(len(recs))
-            else:
-                kinds.append("unparsable")
-                reasons.append(outcome)
-                counts.append(None)
-            n_out, drop = None, None
-            if check_range:
-                fault = _first_fault(recs, lows[i], highs[i])
-                drop = outcome == fr.OK and fault is not None and fault[1]
-                if outcome == fr.OK and lows[i] is not None and highs[i] is not None:
-                    low, high = int(lows[i], 16), int(highs[i], 16)
-                    n_out = 0
-                    for key, ehk, _ in recs:
-                        h = fr.entry_hash_int(key, ehk)
-                        if h is not None and not low <= h <= high:
-                            n_out += 1
-                elif outcome == fr.OK:
-                    n_out = 0
-            outside.append(n_out)
-            drops.append(drop)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("streamName"),
-                batch.column("shardId"),
-                batch.column("sequenceNumber"),
-                pa.array(kinds, type=pa.string()),
-                pa.array(reasons, type=pa.string()),
-                pa.array(counts, type=pa.int32()),
-                pa.array(outside, type=pa.int32()),
-                pa.array(drops, type=pa.bool_()),
-                pa.array(sizes, type=pa.int32()),
-                pa.array(users, type=pa.int32()),
-            ]
-            + ([batch.column("data")] if keep_data else [])
-            + [batch.column(c) for c in carry],
-            names=KIND_SCHEMA.names + (["data"] if keep_data else []) + list(carry),
-        )
+_LABEL = T.StructType([f for f in KIND_SCHEMA if f.name not in (*PHYSICAL_KEY, "payload_bytes")])
+
+
+def _frame_labels(frames: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+    """What ``classify`` says of each frame whose digest holds; null for a null."""
+    labels = []
+    for payload, low, high in zip(frames.to_pylist(), lows.to_pylist(), highs.to_pylist(), strict=True):
+        if payload is None:
+            labels.append(None)
+            continue
+        outcome, entries = fr.decode_frame(payload)
+        if outcome != fr.OK:
+            labels.append({"kind": "unparsable", "reason": outcome, "range_drop": False, "user_rows": len(entries) + 1})
+            continue
+        outside = 0
+        if low is not None and high is not None:
+            least, most = int(low, 16), int(high, 16)
+            hashes = [fr.entry_hash_int(key, explicit) for key, explicit, _ in entries]
+            outside = sum(h is not None and not least <= h <= most for h in hashes)
+        fault = _first_fault(entries, low, high)
+        label = {"kind": "frame", "entries": len(entries), "entries_outside": outside, "user_rows": len(entries)}
+        labels.append(label | {"range_drop": fault is not None and fault[1]})
+    kinds = {"string": pa.string(), "int": pa.int32(), "boolean": pa.bool_()}
+    return pa.array(labels, pa.struct([(f.name, kinds[f.dataType.simpleString()]) for f in _LABEL]))
 
 
 def classify(
@@ -205,37 +177,26 @@ def classify(
     Apply it to distinct records when each physical record must count once.
     """
     ship_package(records.sparkSession)
-    d = F.col("data")
-    base = (
-        F.when(d.isNull(), F.lit("null"))
-        .when(~fr.looks_packed(d), F.lit("plain"))
-        .when(~fr.digest_holds(d), F.lit("corrupt"))
-    )
-    marked = records.select(*PHYSICAL_KEY, "data", *carry, base.alias("kind"))
-    known = marked.filter(F.col("kind").isNotNull()).select(
+    bounds = [F.lit(None).cast("string")] * 2
+    if listing is not None:
+        records = join_small(records, _shard_bounds(listing), ["streamName", "shardId"], "left")
+        bounds = [F.col("__lo"), F.col("__hi")]
+    framed = F.when(fr.is_frame_candidate("data"), F.col("data"))
+    rows = records.withColumn("__label", F.arrow_udf(_frame_labels, _LABEL)(framed, *bounds))
+    label = F.col("__label")
+    corrupt = F.coalesce(fr.looks_packed("data"), F.lit(False))  # for rows without a label
+    kind = F.when(F.col("data").isNull(), "null").when(label.isNotNull(), label["kind"]).when(corrupt, "corrupt").otherwise("plain")
+    return rows.select(
         *PHYSICAL_KEY,
-        "kind",
-        F.when(F.col("kind") == "corrupt", F.lit("digest_mismatch")).alias("reason"),
-        F.lit(None).cast("int").alias("entries"),
-        F.lit(None).cast("int").alias("entries_outside"),
-        F.lit(None).cast("boolean").alias("range_drop"),
+        kind.alias("kind"),
+        F.when(label.isNotNull(), label["reason"]).when(corrupt, "digest_mismatch").alias("reason"),
+        label["entries"].alias("entries"),
+        *([label["entries_outside"].alias("entries_outside"), label["range_drop"].alias("range_drop")] if listing is not None else []),
         F.length("data").alias("payload_bytes"),
-        F.lit(1).alias("user_rows"),
+        F.coalesce(label["user_rows"], F.lit(1)).alias("user_rows"),
         *(["data"] if keep_data else []),
         *carry,
     )
-    framed = marked.filter(F.col("kind").isNull()).drop("kind")
-    check_range = listing is not None
-    if check_range:
-        framed = join_small(framed, _shard_bounds(listing), ["streamName", "shardId"], "left")
-    extra = [T.StructField("data", T.BinaryType())] if keep_data else []
-    extra += [records.schema[c] for c in carry]
-    schema = T.StructType(KIND_SCHEMA.fields + extra)
-    parsed = framed.mapInArrow(lambda it: _classify_batches(it, check_range, keep_data, carry), schema)
-    out = known.unionByName(parsed)
-    if not check_range:
-        out = out.drop("entries_outside", "range_drop")
-    return out
 
 
 def distinct_kinds(
