@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardstream.operators import lineage, offsets, progress
+from shardstream.operators.backlog import shard_report
 from shardstream.operators.joins import join_small
 from shardstream.operators.pack import pack
 from shardstream.operators.positions import SHARD_KEY, select_from, select_from_positions, skip_ended
@@ -115,21 +116,8 @@ def advance(read_records: DataFrame, positions: DataFrame, listing: DataFrame) -
 
 def backlog(records: DataFrame, positions: DataFrame, listing: DataFrame, now=None) -> DataFrame:
     """Per tracked, listed shard: open or closed, unread records and arrivals, whether new data exists."""
-    keys = ["consumer"] if "consumer" in positions.columns else []
-    pos = positions.join(listing.select(*SHARD_KEY), SHARD_KEY, "left_semi")
-    read = progress.read_positions(records, pos, now, extra_keys=tuple(keys))
-    read = read.select(*keys, *PHYSICAL_KEY, "approximateArrivalTimestamp").dropDuplicates([*keys, *PHYSICAL_KEY])
-    unread = read.groupBy(*keys, *SHARD_KEY).agg(
-        F.count(F.lit(1)).alias("unread_records"), F.min("approximateArrivalTimestamp").alias("oldest_unread_arrival")
-    )
-    tips = records.groupBy(*SHARD_KEY).agg(F.max("approximateArrivalTimestamp").alias("tip_arrival"))
-    is_open = listing.select(*SHARD_KEY, F.col("endingSequenceNumber").isNull().alias("is_open"))
-    out = pos.select(*keys, *SHARD_KEY).join(unread, [*keys, *SHARD_KEY], "left").join(tips, SHARD_KEY, "left")
-    n = F.coalesce(F.col("unread_records"), F.lit(0)).cast("bigint")
-    return join_small(out, is_open, SHARD_KEY, "left").select(
-        *keys, *SHARD_KEY, "is_open", n.alias("unread_records"), "oldest_unread_arrival", "tip_arrival",
-        (n > 0).alias("has_new_data"),
-    )
+    owner = ["consumer"] if "consumer" in positions.columns else []
+    return shard_report(records, positions, listing, owner, now)
 
 
 def limit_per_shard(records: DataFrame, max_records: int, page_size: int) -> DataFrame:

@@ -68,7 +68,8 @@ def validate_positions(positions: DataFrame) -> set[str]:
     return found
 
 
-def _ts_literal(now: dt.datetime | str | None) -> Column:
+def start_time(now: dt.datetime | str | None) -> Column:
+    """The time that LATEST stands for."""
     if now is None:
         raise PositionError("LATEST needs the query's start time ('now')")
     if isinstance(now, str):
@@ -116,12 +117,12 @@ def select_from_positions(
     typ, pos_col, seq = F.col("__type"), F.col("__pos"), F.col("sequenceNumber")
     needs_time = bool(types & set(TIME_TYPES))
     if needs_time:
-        now_col = _ts_literal(now) if "LATEST" in types else F.lit(None).cast("timestamp")
-        start_time = (
+        now_col = start_time(now) if "LATEST" in types else F.lit(None).cast("timestamp")
+        since = (
             F.when(typ == "LATEST", now_col)
             .when(typ == "AT_TIMESTAMP", F.timestamp_millis(pos_col.try_cast("bigint")))
         )
-        recs = recs.withColumn("__t", start_time)
+        recs = recs.withColumn("__t", since)
         starts = (
             recs.filter(F.col("__t").isNotNull() & (F.col("approximateArrivalTimestamp") >= F.col("__t")))
             .groupBy(*keys)
@@ -159,21 +160,6 @@ def skip_ended(records: DataFrame, positions: DataFrame) -> DataFrame:
     return join_small(records, ended_shards(positions), SHARD_KEY, "left_anti")
 
 
-def unread_stats(records: DataFrame, positions: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
-    """Per tracked shard: unread distinct records and the oldest unread arrival.
-
-    ``records`` should be distinct physical records. Shards with nothing
-    unread are absent; callers left-join to keep them.
-    """
-    tracked = positions.select(*SHARD_KEY).distinct()
-    recs = join_small(records, tracked, SHARD_KEY, "left_semi")
-    picked = select_from_positions(recs, positions, "SHARD_END", None, now)
-    return picked.groupBy(*SHARD_KEY).agg(
-        F.count(F.lit(1)).alias("unread_records"),
-        F.min("approximateArrivalTimestamp").alias("oldest_unread_arrival"),
-    )
-
-
 POSITION_SCHEMA = T.StructType(
     [
         T.StructField("streamName", T.StringType()),
@@ -192,7 +178,6 @@ __all__ = [
     "select_from",
     "select_from_positions",
     "skip_ended",
-    "unread_stats",
     "upper_types",
     "validate_positions",
     "seq_key",

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from shardstream.functions.order import seq_max
 from shardstream.operators import lineage, progress
+from shardstream.operators.backlog import shard_report
 from shardstream.operators.joins import bounded, join_small
 from shardstream.operators.offsets import positions_document
-from shardstream.operators.positions import SHARD_KEY, upper_types
+from shardstream.operators.positions import SHARD_KEY
 from shardstream.operators.unpack import PHYSICAL_KEY, USER_KEY, unpack
 from shardstream.plans.reads import PINNED_NOW
 from shardstream.schema import USER_COLUMNS
@@ -323,35 +324,8 @@ LEFT JOIN tip ON tip.streamName = pl.streamName AND tip.shardId = pl.shardId
 
 def shard_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Per consumer and listed tracked shard: unread records, oldest unread and tip arrival."""
-    listing = tables.listing(spark, folder)
-    pos = upper_types(tables.positions(spark, folder)).join(listing.select(*SHARD_KEY), SHARD_KEY, "left_semi")
-    recs = consumer_records(spark, folder, pos)
-    read = progress.read_positions(recs, pos, PINNED_NOW)
-    read = read.select("consumer", *PHYSICAL_KEY, "approximateArrivalTimestamp").dropDuplicates(
-        ["consumer", *PHYSICAL_KEY]
-    )
-    unread = read.groupBy("consumer", *SHARD_KEY).agg(
-        F.count(F.lit(1)).alias("unread_records"),
-        F.min("approximateArrivalTimestamp").alias("oldest_unread_arrival"),
-    )
-    tips = recs.groupBy(*SHARD_KEY).agg(F.max("approximateArrivalTimestamp").alias("tip_arrival"))
-    is_open = listing.select(*SHARD_KEY, F.col("endingSequenceNumber").isNull().alias("is_open"))
-    out = (
-        pos.select("consumer", *SHARD_KEY)
-        .join(unread, ["consumer", *SHARD_KEY], "left")
-        .join(tips, SHARD_KEY, "left")
-        .join(is_open, SHARD_KEY, "left")
-    )
-    unread_n = F.coalesce(F.col("unread_records"), F.lit(0)).cast("bigint")
-    return out.select(
-        "consumer",
-        *SHARD_KEY,
-        "is_open",
-        unread_n.alias("unread_records"),
-        "oldest_unread_arrival",
-        "tip_arrival",
-        (unread_n > 0).alias("has_new_data"),
-    )
+    pos = tables.positions(spark, folder)
+    return shard_report(consumer_records(spark, folder, pos), pos, tables.listing(spark, folder), ["consumer"], PINNED_NOW)
 
 
 def fetch_limit(spark: SparkSession, folder: str) -> DataFrame:
