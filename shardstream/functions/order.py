@@ -207,3 +207,31 @@ def last_before(
     scan = lambda c: F.last(c, ignorenulls=True)
     last = F.max_by(value_col, F.struct(*order_cols))
     return _before(df, group_cols, order_cols, value_col, out_col, num_partitions, last, scan, F.coalesce)
+
+
+def latest_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value_col: str,
+    n: int,
+    out_col: str = "latest_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``value_col`` of the ``n`` rows before, oldest first, in the same group; fewer at its start.
+
+    ``value_col`` holds no nulls, and the order no ties. Rows are range-partitioned
+    into slices; the last values of earlier slices fill up a slice's first rows.
+    """
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group_cols] + list(order_cols)
+    base = materialize_slices(df.repartitionByRange(parts, *keys).withColumn("__pid", F.spark_partition_id()))
+    local = Window.partitionBy("__pid", *group_cols).orderBy(*order_cols)
+    values = F.collect_list(value_col)
+    sliced = base.withColumn("__local", values.over(local.rowsBetween(-n, -1)))
+    ends = base.select("__pid", *group_cols, values.over(local.rowsBetween(1 - n, 0)).alias("__end"), F.lead(F.lit(1)).over(local).alias("__more"))
+    earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(-n, -1)
+    ends = ends.where("__more IS NULL").select("__pid", *group_cols, F.flatten(F.collect_list("__end").over(earlier)).alias("__prior"))
+    out = null_safe_join(sliced, ends, ["__pid", *group_cols]).withColumn(out_col, F.concat("__prior", "__local"))
+    skip = F.greatest(F.size(out_col) - n, F.lit(0))
+    return out.withColumn(out_col, F.slice(out_col, skip + 1, F.lit(n))).drop("__pid", "__local", "__prior")

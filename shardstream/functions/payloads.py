@@ -51,12 +51,12 @@ def read_object(payload: bytes | None) -> tuple | None:
     return value if isinstance(value, tuple) else None
 
 
-def _typed(members, kinds: dict[str, type]) -> dict | None:
+def _typed(members, kinds: dict[str, type | tuple[type, ...]]) -> dict | None:
     """The named members, if all are there with just these types. Of a repeated name the last one counts."""
     if not isinstance(members, tuple):
         return None
     values = dict(members)
-    if any(type(values.get(name)) is not kind for name, kind in kinds.items()):
+    if any(type(values.get(name)) not in (kind if isinstance(kind, tuple) else (kind,)) for name, kind in kinds.items()):
         return None
     return {name: values[name] for name in kinds}
 
@@ -64,6 +64,8 @@ def _typed(members, kinds: dict[str, type]) -> dict | None:
 _LINE = {"sku": str, "name": str, "qty": int}
 _ORDER = {"order_ref": str, "customer": str, "ts": int, "amount": str, "currency": str, "status": str, "items": list}
 _READING = {"dev": str, "ts": int, "bat": int}
+_CLIMATE = {"dev": str, "ts": int, "t_c": (int, float), "rh": (int, float)}
+_FIRMWARE = {"dev": str, "ts": int, "fw": str}
 
 
 def read_order(payload: bytes | None) -> dict | None:
@@ -83,6 +85,18 @@ def read_reading(payload: bytes | None) -> dict | None:
     return reading if reading and reading["ts"] in _MILLIS and reading["bat"] in _LONG else None
 
 
+def read_climate(payload: bytes | None) -> dict | None:
+    """A device's temperature and humidity; None for a payload without them."""
+    reading = _typed(read_object(payload), _CLIMATE)
+    return reading | {k: float(reading[k]) for k in ("t_c", "rh")} if reading and reading["ts"] in _MILLIS else None
+
+
+def read_firmware(payload: bytes | None) -> dict | None:
+    """The firmware that a device reports; None for a payload without it."""
+    reading = _typed(read_object(payload), _FIRMWARE)
+    return reading if reading and reading["ts"] in _MILLIS else None
+
+
 _TYPES = {str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null", tuple: "object", list: "array"}
 
 
@@ -111,6 +125,8 @@ _ORDER_TYPE = pa.struct({
     "currency": pa.string(), "status": pa.string(), "items": pa.list_(_ITEM_TYPE),
 })
 _READING_TYPE = pa.struct({"dev": pa.string(), "ts": pa.int64(), "bat": pa.int64()})
+_CLIMATE_TYPE = pa.struct({"dev": pa.string(), "ts": pa.int64(), "t_c": pa.float64(), "rh": pa.float64()})
+_FIRMWARE_TYPE = pa.struct({"dev": pa.string(), "ts": pa.int64(), "fw": pa.string()})
 _FIELDS_TYPE = pa.list_(pa.struct({"path": pa.string(), "type": pa.string()}))
 
 
@@ -122,6 +138,14 @@ def _readings(data: pa.Array) -> pa.Array:
     return pa.array([read_reading(p) for p in data.to_pylist()], _READING_TYPE)
 
 
+def _climates(data: pa.Array) -> pa.Array:
+    return pa.array([read_climate(p) for p in data.to_pylist()], _CLIMATE_TYPE)
+
+
+def _firmwares(data: pa.Array) -> pa.Array:
+    return pa.array([read_firmware(p) for p in data.to_pylist()], _FIRMWARE_TYPE)
+
+
 def _fields(data: pa.Array) -> pa.Array:
     return pa.array([field_types(p) for p in data.to_pylist()], _FIELDS_TYPE)
 
@@ -138,6 +162,16 @@ def reading_of(data: str | Column) -> Column:
     return F.arrow_udf(_readings, "struct<dev: string, ts: long, bat: long>")(col_of(data))
 
 
+def climate_of(data: str | Column) -> Column:
+    """Column: the temperature and humidity in a payload, its ``ts`` in epoch milliseconds; null if there are none."""
+    return F.arrow_udf(_climates, "struct<dev: string, ts: long, t_c: double, rh: double>")(col_of(data))
+
+
+def firmware_of(data: str | Column) -> Column:
+    """Column: the firmware version in a payload, its ``ts`` in epoch milliseconds; null if there is none."""
+    return F.arrow_udf(_firmwares, "struct<dev: string, ts: long, fw: string>")(col_of(data))
+
+
 def fields_of(data: str | Column) -> Column:
     """Column: the paths and types in a JSON object; null for another payload."""
     return F.arrow_udf(_fields, "array<struct<path: string, type: string>>")(col_of(data))

@@ -1,26 +1,35 @@
-"""How far checkpointed queries were behind over time."""
+"""What checkpointed queries had read over time: how far they were behind, and which batch read a record."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardstream.operators.backlog import unread
+from shardstream.functions.order import max_before
+from shardstream.operators.backlog import place, starts, unread
+from shardstream.operators.joins import join_small
 from shardstream.operators.offsets import parse_offset_docs
+from shardstream.operators.positions import SHARD_KEY
+from shardstream.operators.unpack import PHYSICAL_KEY
 from shardstream.sources import tables
 
 BATCH = ["checkpoint", "batchId"]
 
 
-def lag_history(docs: DataFrame, records: DataFrame) -> DataFrame:
-    """Per well-formed offset document, the records unread at ``writtenAt``.
+def batch_starts(docs: DataFrame) -> DataFrame:
+    """The well-formed offset documents, each with the stream that its checkpoint reads.
 
-    A checkpoint reads the stream that most of its documents name; of equal ones, the first by name.
+    That is the stream that most of its documents name; of equal ones, the first by name.
     """
     good = parse_offset_docs(docs.dropDuplicates(BATCH)).where("reason IS NULL")
     votes = good.groupBy("checkpoint", "metaStreamName").agg(F.count(F.lit(1)).alias("n"))
     streams = votes.groupBy("checkpoint").agg(F.min(F.struct(-F.col("n"), "metaStreamName"))["metaStreamName"].alias("streamName"))
-    batches = good.join(streams, "checkpoint").withColumnRenamed("writtenAt", "batch_start")
+    return good.join(streams, "checkpoint")
+
+
+def lag_history(docs: DataFrame, records: DataFrame) -> DataFrame:
+    """Per well-formed offset document, the records unread at ``writtenAt``."""
+    batches = batch_starts(docs).withColumnRenamed("writtenAt", "batch_start")
     positions = batches.select(*BATCH, "streamName", F.col("batch_start").alias("until"), F.inline("members"))
     found = unread(records, positions, BATCH)
     age = F.expr("(unix_micros(batch_start) - unix_micros(oldest)) div 1000")
@@ -32,3 +41,33 @@ def lag_history(docs: DataFrame, records: DataFrame) -> DataFrame:
 def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every batch of every checkpoint: how many records were unread when it started, and the oldest one's age."""
     return lag_history(tables.offset_docs(spark, folder), tables.records(spark, folder))
+
+
+def reading_batches(docs: DataFrame, records: DataFrame) -> DataFrame:
+    """Per checkpoint and physical record it has read, the batches that can have read it.
+
+    A document's positions lie between the records of a shard. Both are sorted
+    together, and the last batch that starts at or before a record read it. Where
+    the next document is missing, a later batch may have. Records that the last
+    document still reaches may be unread and are left out.
+    """
+    batches = batch_starts(docs).select(*BATCH, "streamName", "members")
+    following = F.lead("batchId").over(Window.partitionBy("checkpoint").orderBy("batchId"))
+    spans = batches.select("checkpoint", F.col("batchId").alias("first_batch"), (following - 1).alias("last_batch"))
+    log = records.select(*PHYSICAL_KEY, F.col("approximateArrivalTimestamp").alias("arrival")).dropDuplicates(PHYSICAL_KEY)
+
+    asked = starts(log, batches.select(*BATCH, "streamName", F.inline("members")))
+    asked = asked.select("checkpoint", *SHARD_KEY, F.lit(None).cast("string").alias("sequenceNumber"), F.col("after").alias("at"), "batchId")
+    readers = join_small(log, batches.select("checkpoint", "streamName").distinct(), ["streamName"])
+    at = place("sequenceNumber", 1).alias("at")
+    rows = readers.select("checkpoint", *PHYSICAL_KEY, at, F.lit(None).cast("long").alias("batchId")).unionByName(asked)
+    # A position just after a record doesn't reach it, so records come first.
+    order = [F.col("at"), F.col("batchId").isNotNull()]
+    read = max_before(rows, ["checkpoint", *SHARD_KEY], order, "batchId", "first_batch").where("sequenceNumber IS NOT NULL")
+    found = join_small(read, spans.where("last_batch IS NOT NULL"), ["checkpoint", "first_batch"])
+    return found.select("checkpoint", *PHYSICAL_KEY, "first_batch", "last_batch")
+
+
+def trace_records_to_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Which batch of each checkpointed query read each record."""
+    return reading_batches(tables.offset_docs(spark, folder), tables.records(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardstream.functions.order import last_before, null_safe_join, seq_sort, utc_date
+from shardstream.functions.order import last_before, latest_before, null_safe_join, seq_sort, utc_date
 from shardstream.functions.payloads import order_of, reading_of
 from shardstream.operators.unpack import USER_KEY
 from shardstream.session import run_dir
@@ -34,6 +34,10 @@ AUDIT_SCHEMA = (
 )
 READINGS_SCHEMA = f"streamName string, {_RECORD}, dev string, alert_time timestamp, bat long, data binary"
 UNREAD_SCHEMA = f"streamName string, {_RECORD}, data binary"
+FAILURES_SCHEMA = f"streamName string, {_RECORD}, customer string, order_ref string, alert_time timestamp, amount decimal(18,2)"
+FAILURE_ALERTS_SCHEMA = (
+    f"streamName string, {_RECORD}, customer string, order_ref string, alert_time timestamp, first_failure timestamp, failed_amount decimal(28,2)"
+)
 ALERTS = "battery-alerts"
 
 
@@ -105,7 +109,7 @@ def audit_lines(rows: DataFrame) -> DataFrame:
     return rows.where("parsed IS NOT NULL").select(*RECORD_ID, "parsed.*")
 
 
-def _run(spark: SparkSession, folder: str, stream_name: str, job: str, parse, outputs) -> str:
+def work_off(spark: SparkSession, folder: str, stream_name: str, job: str, parse, outputs) -> str:
     """Work off what is there of a stream, and return the folder of the job's tables."""
     base = run_dir(spark, job)
     records = record_stream(spark, folder, stream_name, FILES_PER_TRIGGER)
@@ -115,7 +119,7 @@ def _run(spark: SparkSession, folder: str, stream_name: str, job: str, parse, ou
 
 def checkout_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """checkout-events as a typed table of order lines; records that aren't orders are quarantined."""
-    base = _run(spark, folder, "checkout-events", "checkout_order_lines", with_order, {"lines": order_lines, "quarantine": unread})
+    base = work_off(spark, folder, "checkout-events", "checkout_order_lines", with_order, {"lines": order_lines, "quarantine": unread})
     return stored(spark, f"{base}/lines", LINES_SCHEMA)
 
 
@@ -125,13 +129,13 @@ def checkout_revenue_per_day(spark: SparkSession, folder: str) -> DataFrame:
     Each micro-batch writes its own totals, which are added up when read, so a
     late record only adds a row, and no state is kept or expires.
     """
-    base = _run(spark, folder, "checkout-events", "checkout_revenue_per_day", with_order, {"totals": daily_totals})
+    base = work_off(spark, folder, "checkout-events", "checkout_revenue_per_day", with_order, {"totals": daily_totals})
     return merged_totals(stored(spark, f"{base}/totals", TOTALS_SCHEMA))
 
 
 def audit_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """audit-trail-v1 as a typed table, old Latin-1 lines included; broken lines are quarantined."""
-    base = _run(spark, folder, "audit-trail-v1", "audit_log_table", with_audit_line, {"lines": audit_lines, "quarantine": unread})
+    base = work_off(spark, folder, "audit-trail-v1", "audit_log_table", with_audit_line, {"lines": audit_lines, "quarantine": unread})
     return stored(spark, f"{base}/lines", AUDIT_SCHEMA)
 
 
@@ -184,3 +188,45 @@ def low_battery_alerts(spark: SparkSession, folder: str) -> DataFrame:
     records = record_stream(spark, folder, "telemetry-ingest", FILES_PER_TRIGGER)
     alerts = watch_batteries(spark, records, shards, base, f"{base}/stream")
     return alerts.select(*RECORD_ID, "dev", "alert_time", "bat", "data")
+
+
+def failed_payments(rows: DataFrame) -> DataFrame:
+    time, amount = F.timestamp_millis("parsed.ts").alias("alert_time"), F.col("parsed.amount").cast("decimal(18,2)").alias("amount")
+    return rows.where("parsed.status = 'failed'").select(*USER_KEY, "parsed.customer", "parsed.order_ref", time, amount)
+
+
+def failure_bursts(failed: DataFrame) -> DataFrame:
+    """Failed orders that are a customer's third within 24 hours, unless the one before already was.
+
+    The order before then has at most one recent failure besides itself, so an
+    alert always stands for three orders, and three earlier ones decide it.
+    """
+    order = [F.col("alert_time"), F.col("shardId"), *seq_sort("sequenceNumber"), F.col("subSequenceNumber")]
+    failed = failed.withColumn("own", F.struct("alert_time", "amount"))
+    rows = latest_before(failed, ["customer"], order, "own", 3, "before")
+    day = F.expr("INTERVAL 24 HOURS")
+    within = lambda time: F.filter("before", lambda o: o["alert_time"] >= time - day)
+    rows = rows.withColumns({"recent": within(F.col("alert_time")), "previous": within(F.try_element_at("before", F.lit(-1))["alert_time"])})
+    total = F.aggregate("recent", F.col("amount").cast("decimal(28,2)"), lambda sum_, o: (sum_ + o["amount"]).cast("decimal(28,2)"))
+    return rows.where((F.size("recent") >= 2) & (F.size("previous") < 3)).select(
+        *USER_KEY, "customer", "order_ref", "alert_time", F.col("recent")[0]["alert_time"].alias("first_failure"), total.alias("failed_amount")
+    )
+
+
+def watch_payments(spark: SparkSession, records: DataFrame, base: str) -> DataFrame:
+    """Read new orders from a stream of records, write new alerts, and return all of them.
+
+    As with batteries, alerts are decided once the orders at hand are stored, and
+    a further run with the same ``base`` writes only what is new.
+    """
+    run_available(write_typed(records, with_order, {"failed": failed_payments}, base, f"{base}/checkpoint"))
+    alerts = stored(spark, f"{base}/alerts", FAILURE_ALERTS_SCHEMA)
+    found = failure_bursts(stored(spark, f"{base}/failed", FAILURES_SCHEMA))
+    null_safe_join(found, alerts, USER_KEY, "left_anti").write.mode("append").parquet(f"{base}/alerts")
+    return stored(spark, f"{base}/alerts", FAILURE_ALERTS_SCHEMA)
+
+
+def payment_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert each time a customer of checkout-events reaches three failed payments within 24 hours."""
+    base = run_dir(spark, "payment_failure_alerts")
+    return watch_payments(spark, record_stream(spark, folder, "checkout-events", FILES_PER_TRIGGER), base).drop("streamName")

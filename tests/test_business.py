@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shardstream.functions.frames import encode_frame
+from shardstream.functions.payloads import read_order
 from shardstream.operators.unpack import distinct_records, unpack
 from shardstream.schema import RECORDS_SCHEMA
 from shardstream.sources import tables
@@ -163,3 +164,51 @@ def test_alerts_are_published_once(spark, small_dir, tmp_path):
     assert run() == [3, 5]
     _deliver(spark, log, [reading(6, 50, 10), reading(7, 60, 9), reading(3, 30, 5)])
     assert run() == [3, 5, 7]
+
+
+def _bursts(orders):
+    """Alerts by looking at each customer's failed orders one after the other."""
+    found, by_customer = {}, defaultdict(list)
+    for place, customer, ts, amount in orders:
+        by_customer[customer].append((ts, place, Decimal(amount)))
+    for rows in by_customer.values():
+        rows.sort()
+        recent = [[r for r in rows[: i + 1] if r[0] >= row[0] - 86_400_000] for i, row in enumerate(rows)]
+        for i, row in enumerate(rows):
+            if len(recent[i]) >= 3 and (i == 0 or len(recent[i - 1]) < 3):
+                found[row[1]] = (recent[i][0][0], sum(r[2] for r in recent[i]))
+    return found
+
+
+def test_failed_payments_in_parts(spark, tmp_path):
+    hour = 3_600_000
+    # Customer a: a burst of four, a pause, then exactly 24 hours between first and third. b: two at one time. c: just over a day.
+    times = {"a": [0, 1, 2, 3, 100, 112, 124], "b": [5, 5], "c": [0, 1, 24.001]}
+    orders = [((n, customer), customer, int((500_000 + t) * hour), f"{n}.10") for customer, ts in times.items() for n, t in enumerate(ts)]
+    payload = lambda c, ts, amount, status: json.dumps({"order_ref": "r", "customer": c, "ts": ts, "amount": amount, "currency": "EUR", "status": status, "items": []}).encode()
+    rows = [_record(i, payload(c, ts, amount, " Failed")) for i, (_, c, ts, amount) in enumerate(orders)]
+    rows.append(_record(99, payload("b", orders[7][2], "1.00", "paid")))
+    want = {i: found for i, found in ((i, _bursts(orders).get(o[0])) for i, o in enumerate(orders)) if found}
+    assert sorted(want) == [2, 6]
+
+    def run():
+        records = spark.readStream.schema(RECORDS_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{tmp_path}/log")
+        alerts = business.watch_payments(spark, records, f"{tmp_path}/out").collect()
+        return {int(r.sequenceNumber): (round(r.first_failure.timestamp() * 1000), r.failed_amount) for r in alerts}, len(alerts)
+
+    _deliver(spark, f"{tmp_path}/log", rows[5:] + rows[:1])
+    _deliver(spark, f"{tmp_path}/log", rows[1:5] + rows[3:6])
+    assert run() == (want, 2)
+    _deliver(spark, f"{tmp_path}/log", rows)
+    assert run() == (want, 2)
+
+
+def test_payment_job_equals_a_walk_over_each_customer(spark, mid_dir):
+    orders = []
+    for r in _user_rows(spark, mid_dir, "checkout-events"):
+        o = read_order(r.data and bytes(r.data))
+        if o and o["status"] == "failed":
+            orders.append(((r.shardId, len(r.sequenceNumber), r.sequenceNumber), o["customer"], o["ts"], o["amount"]))
+    got = business.payment_failure_alerts(spark, mid_dir).collect()
+    found = {(r.shardId, len(r.sequenceNumber), r.sequenceNumber): (round(r.first_failure.timestamp() * 1000), r.failed_amount) for r in got}
+    assert found == _bursts(orders) and len(found) == len(got) and found

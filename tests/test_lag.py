@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import Counter
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shardstream.operators import backlog
-from shardstream.plans.lag import consumer_lag_history
+from shardstream.plans.lag import consumer_lag_history, trace_records_to_batches
 
 TYPES = {"TRIM_HORIZON", "LATEST", "AT_TIMESTAMP", "AT_SEQUENCE_NUMBER", "AFTER_SEQUENCE_NUMBER", "SHARD_END"}
 
@@ -57,3 +58,30 @@ def test_matches_full_count(spark, data_root, which, monkeypatch):
         want.append((checkpoint, batch, stream, len(arrivals), oldest and int((start - oldest).total_seconds() * 1000 + 1e-4)))
     got = [(r.checkpoint, r.batchId, r.streamName, r.unread_records, r.age_ms) for r in consumer_lag_history(spark, folder).collect()]
     assert want and sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_records_traced_to_batches_match_every_document(spark, data_root, which):
+    folder = os.path.join(data_root, which)
+    read = lambda name: pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+    never = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)  # records without an arrival time
+    log = {}
+    for r in read("stream_records"):
+        log.setdefault((r["streamName"], r["shardId"]), set()).add((r["sequenceNumber"], r["approximateArrivalTimestamp"] or never))
+    docs = {(d["checkpoint"], d["batchId"]): well_formed(d["doc"]) for d in read("offset_docs")}
+    by_checkpoint = {}
+    for (checkpoint, batch), doc in docs.items():
+        if doc:
+            by_checkpoint.setdefault(checkpoint, {})[batch] = doc
+    want = {}
+    for checkpoint, batches in by_checkpoint.items():
+        votes = Counter(stream for stream, _ in batches.values())
+        stream = min(votes, key=lambda s: (-votes[s], s))
+        order = sorted(batches)
+        for batch, following in zip(order, [*order[1:], None]):
+            for shard, at in batches[batch][1].items():
+                for number, _ in selected(log.get((stream, shard), ()), *at):
+                    want[checkpoint, stream, shard, number] = following and (batch, following - 1)
+    want = {(*k, *v) for k, v in want.items() if v}
+    got = [tuple(r) for r in trace_records_to_batches(spark, folder).collect()]
+    assert want and set(got) == want and len(got) == len(want)
