@@ -7,13 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shardstream.operators.positions import select_from_positions
+from shardstream.operators.positions import select_from, select_from_positions
 from shardstream.operators.progress import DataLossError, sync_positions
 from shardstream.operators.unpack import USER_KEY, unpack
 from shardstream.schema import RECORDS_SCHEMA
 from shardstream.sources import tables
 from shardstream.plans.checkpoints import migrate_positions
-from shardstream.streaming.catch_up import HAND_OVER, catch_up, hand_over_checkpoints, take_over
+from shardstream.streaming.catch_up import HAND_OVER, REWIND_TO, catch_up, hand_over_checkpoints, rewind, take_over
 from shardstream.streaming.ingest import table_rows
 from shardstream.streaming.jobs import run_available
 from shardstream.streaming.source import OptionError, places, start_at
@@ -64,3 +64,24 @@ def test_new_queries_go_on_where_checkpoints_end(spark, small_dir):
     assert want and set(got) == want and len(got) == len(want)
     with pytest.raises(OptionError, match="metadata"):
         take_over(spark, small_dir, "checkout-events", "{}", "/none", "/none")
+
+
+def test_rewound_streams_read_what_a_time_selects(spark, small_dir, tmp_path):
+    log, listing = tables.records(spark, small_dir), tables.listing(spark, small_dir)
+    folder, base = f"{tmp_path}/in", f"{tmp_path}/out"
+    log.repartition(3).write.parquet(f"{folder}/stream_records.parquet")
+    listing.write.parquet(f"{folder}/shard_listing.parquet")
+    since = select_from(log, "AT_TIMESTAMP", str(int(REWIND_TO.timestamp() * 1000)))
+    want = sorted((r.shardId, r.streamName, r.sequenceNumber, str(r.subSequenceNumber)) for r in unpack(since).select(*USER_KEY).collect())
+    for _ in range(2):
+        positions = {(r.streamName, r.shardId): (r.iteratorType, r.iteratorPosition) for r in rewind(spark, folder, REWIND_TO, base, 1).collect()}
+        read = spark.read.option("basePath", f"{base}/records").parquet(*[f"{base}/records/streamName={s}" for s in {k[0] for k in positions} - {"dormant-feed"}])
+        assert want and sorted((r.shardId, r.streamName, r.sequenceNumber, str(r.subSequenceNumber)) for r in read.collect()) == want
+    starts = {}
+    for r in since.collect():
+        key = (r.streamName, r.shardId)
+        starts[key] = min(starts.get(key, (99, "")), (len(r.sequenceNumber), r.sequenceNumber))
+    for r in listing.collect():
+        key = (r.streamName, r.shardId)
+        at = ("AT_SEQUENCE_NUMBER", starts[key][1]) if key in starts else ("SHARD_END", "") if r.endingSequenceNumber else ("TRIM_HORIZON", "")
+        assert positions[key] == at or (positions[key][0] == "AFTER_SEQUENCE_NUMBER" and at[0] == "TRIM_HORIZON")
