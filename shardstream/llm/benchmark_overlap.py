@@ -12,6 +12,7 @@ are compared one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardstream.functions.order import materialize_slices
 from shardstream.llm import words
+from shardstream.operators.joins import join_small
 from shardstream.session import ship_package
 
 WINDOW = 13
 # A document is contaminated when at least one word in 20 is hit.
 WORDS_PER_HIT = 20
-# Windows sent to every executor at once, 120 bytes each; more items are joined in further blocks.
+# Windows sent to every executor at once, 120 bytes each; more items are searched for in further blocks.
 MAX_WINDOWS = 200_000
 
 LETTERS_AND_DIGITS = words.byte_class([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -156,13 +159,22 @@ def _scan(shared: Broadcast[_Index]):
     return F.arrow_udf(run, HITS)
 
 
-def overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_windows: int = MAX_WINDOWS) -> Column:
-    """A column for ``docs`` (``text``): the words that lie in windows of ``items`` (``item_id``, ``text``).
+def _judged(n_words: Column, hits: Column, items: Column) -> Column:
+    contaminated = (F.size(hits) > 0) & (F.size(hits) * WORDS_PER_HIT >= n_words)
+    return F.struct(n_words.alias("n_words"), hits.alias("hits"), items.alias("items"), contaminated.alias("contaminated"))
+
+
+def with_overlap(docs: DataFrame, items: DataFrame, name: str = "overlap", window: int = WINDOW, max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """``docs`` (``text``) with a column on the words that lie in windows of ``items`` (``item_id``, ``text``).
 
     It holds ``n_words``, ``hits`` (word numbers from 0), ``items`` (their ids as
     strings, sorted) and ``contaminated``. Null texts have no words; items
     without words match nothing; those without an id hit words but aren't listed;
     repeated items count once.
+
+    About ``max_windows`` windows are held at once by the driver and each executor.
+    More of them are searched for block by block, and the hits of each block are
+    stored before the next one is sent out.
     """
     sc = docs.sparkSession.sparkContext
     ship_package(docs.sparkSession)
@@ -170,28 +182,41 @@ def overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_windows
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     windows = _item_windows(items, window).distinct()
     blocks = max(1, -(-windows.count() // max_windows))
-    parts = []
-    for block in range(blocks):
+
+    def send(block: int) -> Broadcast[_Index]:
         rows = windows.where(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(blocks)) == block).collect()  # about max_windows at most
         vocabulary = np.array(sorted({h for r in rows for h in r.hashes}), np.int64).view(np.uint64)
-        index = _Index(rows, _rarity(docs.select(text.alias("text")), vocabulary) if rows else {}, window)
-        parts.append(_scan(sc.broadcast(index))(text))
-    joined = lambda name: F.array_sort(F.array_distinct(F.concat(*(p[name] for p in parts)))) if blocks > 1 else parts[0][name]
-    n_words, hits = parts[0]["n_words"], joined("hits")
-    contaminated = (F.size(hits) > 0) & (F.size(hits) * WORDS_PER_HIT >= n_words)
-    return F.struct(n_words.alias("n_words"), hits.alias("hits"), joined("items").alias("items"), contaminated.alias("contaminated"))
+        return sc.broadcast(_Index(rows, _rarity(docs.select(text.alias("text")), vocabulary) if rows else {}, window))
+
+    if blocks == 1:
+        found = _scan(send(0))(text)
+        return docs.withColumn(name, _judged(found["n_words"], found["hits"], found["items"]))
+
+    digest, parts = F.sha2(text.cast("binary"), 256), []
+    for block in range(blocks):
+        shared = send(block)
+        # Not deterministic for the optimizer, which would else search once for the filter and once for the result.
+        found = docs.select(digest.alias("__digest"), _scan(shared).asNondeterministic()(text).alias("found")).where(F.size("found.hits") > 0)
+        parts.append(materialize_slices(found.dropDuplicates(["__digest"])))
+        shared.unpersist()
+    every = lambda field: F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"found.{field}")))).alias(f"__{field}")
+    hits = reduce(DataFrame.unionByName, parts).groupBy("__digest").agg(every("hits"), every("items"))
+    none = _scan(sc.broadcast(_Index([], {}, window)))(text)
+    joined = join_small(docs.withColumns({"__digest": digest, "__none": none}), hits, ["__digest"], "left")
+    either = lambda field: F.coalesce(f"__{field}", F.col("__none")[field])
+    return joined.withColumn(name, _judged(F.col("__none")["n_words"], either("hits"), either("items"))).select(*docs.columns, name)
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their columns unchanged. Texts are never shuffled."""
-    return docs.where(~overlap(docs, items)["contaminated"])
+    """The documents that are not contaminated, with their columns unchanged."""
+    return with_overlap(docs, items, "__overlap").where("NOT __overlap.contaminated").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = docs.select("doc_id", overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).alias("found"))
-    return found.select("doc_id", "found.*").select(
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = with_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", "overlap.*").select(
         "doc_id", "n_words",
         F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from shardstream.llm.benchmark_overlap import overlap
+from shardstream.llm.benchmark_overlap import with_overlap
 from shardstream.llm.secrets import candidates
 
 
@@ -24,7 +24,7 @@ def test_empty_table(spark, small_dir, tmp_path):
 def test_items_without_an_id_hit_words(spark):
     docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
     items = spark.createDataFrame([(None, "Two"), ("b", "three")], "item_id string, text string")
-    found = docs.select(overlap(docs, items).alias("found")).first().found
+    found = with_overlap(docs, items).first().overlap
     assert (found.hits, found["items"]) == ([1, 2], ["b"])
 
 
