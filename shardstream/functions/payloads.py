@@ -68,15 +68,21 @@ _CLIMATE = {"dev": str, "ts": int, "t_c": (int, float), "rh": (int, float)}
 _FIRMWARE = {"dev": str, "ts": int, "fw": str}
 
 
-def read_order(payload: bytes | None) -> dict | None:
-    """An order and its items; None for a payload that is none."""
+def read_exact_order(payload: bytes | None) -> dict | None:
+    """An order and its items as written; None for a payload that is none."""
     order = _typed(read_object(payload), _ORDER)
     if order is None or order["ts"] not in _MILLIS or not _AMOUNT.fullmatch(order["amount"]):
         return None
     items = [_typed(item, _LINE) for item in order["items"]]
     if any(item is None or item["qty"] not in _LONG for item in items):
         return None
-    return order | {"status": order["status"].strip().lower(), "items": items}
+    return order | {"items": items}
+
+
+def read_order(payload: bytes | None) -> dict | None:
+    """An order with its status in lower case and without white space around it."""
+    order = read_exact_order(payload)
+    return order and order | {"status": order["status"].strip().lower()}
 
 
 def read_reading(payload: bytes | None) -> dict | None:
@@ -134,6 +140,10 @@ def _orders(data: pa.Array) -> pa.Array:
     return pa.array([read_order(p) for p in data.to_pylist()], _ORDER_TYPE)
 
 
+def _exact_orders(data: pa.Array) -> pa.Array:
+    return pa.array([read_exact_order(p) for p in data.to_pylist()], _ORDER_TYPE)
+
+
 def _readings(data: pa.Array) -> pa.Array:
     return pa.array([read_reading(p) for p in data.to_pylist()], _READING_TYPE)
 
@@ -150,11 +160,14 @@ def _fields(data: pa.Array) -> pa.Array:
     return pa.array([field_types(p) for p in data.to_pylist()], _FIELDS_TYPE)
 
 
-def order_of(data: str | Column) -> Column:
-    """Column: the order in a payload, its ``ts`` in epoch milliseconds; null if there is none."""
+def order_of(data: str | Column, exact: bool = False) -> Column:
+    """Column: the order in a payload, its ``ts`` in epoch milliseconds; null if there is none.
+
+    With ``exact`` its status is kept as written.
+    """
     line = "struct<sku: string, name: string, qty: long>"
     order = f"struct<order_ref: string, customer: string, ts: long, amount: string, currency: string, status: string, items: array<{line}>>"
-    return F.arrow_udf(_orders, order)(col_of(data))
+    return F.arrow_udf(_exact_orders if exact else _orders, order)(col_of(data))
 
 
 def reading_of(data: str | Column) -> Column:
