@@ -51,6 +51,17 @@ def starts(log: DataFrame, positions: DataFrame, now: Column | None = None) -> D
     return positions.join(first, [*SHARD_KEY, "__time"], "left").withColumn("after", after).where("after IS NOT NULL")
 
 
+def in_blocks(log: DataFrame, size: int) -> DataFrame:
+    """The log sorted by shard and ``place``, cut into a ``slice`` per task and ``block``s of about ``size`` records.
+
+    ``log`` is read twice and should be stored.
+    """
+    order = [*SHARD_KEY, "place"]
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    sliced = log.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize_slices(sliced.select("*", F.spark_partition_id().alias("slice"), F.floor(number / size).alias("block")))
+
+
 def unread(records: DataFrame, positions: DataFrame, keys: list[str], now: Column | None = None) -> DataFrame:
     """Per ``keys`` of ``positions``: the unread records ``n`` and the ``oldest`` arrival among them.
 
@@ -61,10 +72,7 @@ def unread(records: DataFrame, positions: DataFrame, keys: list[str], now: Colum
     log = records.select(*SHARD_KEY, "sequenceNumber", F.coalesce("approximateArrivalTimestamp", F.lit(_NEVER)).alias("arrival"))
     log = log.dropDuplicates([*SHARD_KEY, "sequenceNumber"])
     log = materialize_slices(log.withColumn("place", place("sequenceNumber", 1)))  # range partitioning reads it twice
-    order = [*SHARD_KEY, "place"]
-    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    sliced = log.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize_slices(sliced.select("*", F.spark_partition_id().alias("slice"), F.floor(number / BLOCK).alias("block")))
+    sliced = in_blocks(log, BLOCK)
 
     asked = starts(log, positions, now).withColumn("until", F.coalesce("until", F.lit(_NEVER)))
     asked = materialize_slices(asked.select(*dict.fromkeys([*keys, *SHARD_KEY]), "after", "until"))

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shardstream.operators import backlog
-from shardstream.plans.lag import consumer_lag_history, trace_records_to_batches
+from shardstream.plans.lag import consumer_lag_history, reading_batches, trace_records_to_batches
+from shardstream.schema import RECORDS_SCHEMA
 
 TYPES = {"TRIM_HORIZON", "LATEST", "AT_TIMESTAMP", "AT_SEQUENCE_NUMBER", "AFTER_SEQUENCE_NUMBER", "SHARD_END"}
 
@@ -85,3 +86,23 @@ def test_records_traced_to_batches_match_every_document(spark, data_root, which)
     want = {(*k, *v) for k, v in want.items() if v}
     got = [tuple(r) for r in trace_records_to_batches(spark, folder).collect()]
     assert want and set(got) == want and len(got) == len(want)
+
+
+def test_tracing_stores_no_row_per_checkpoint_and_record(spark, monkeypatch):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(bytearray(b"x"), "s", "k", str(n), at, "a") for n in range(1000, 1600)], RECORDS_SCHEMA)
+    doc = lambda batch, n: json.dumps({"metadata": {"batchId": str(batch), "streamName": "s"}, "a": {"iteratorType": "AT_SEQUENCE_NUMBER", "iteratorPosition": str(n)}})
+    docs = [(f"c{c}", b, doc(b, n), at) for c in range(40) for b, n in enumerate((1000, 1300, 1600))]
+    stored, frame = [], type(log)
+    checkpoint = frame.checkpoint
+
+    def counted(df, eager=True):
+        out = checkpoint(df, eager)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    found = reading_batches(spark.createDataFrame(docs, "checkpoint string, batchId long, doc string, writtenAt timestamp"), log)
+    got = Counter((r.first_batch, r.last_batch) for r in found.collect())
+    assert got == {(0, 0): 40 * 300, (1, 1): 40 * 300}
+    assert max(stored) <= 600
