@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from shardstream.operators.unpack import USER_KEY, unpack
 from shardstream.schema import RECORDS_SCHEMA
 from shardstream.sources import tables
 from shardstream.plans.checkpoints import migrate_positions
+from shardstream.streaming import catch_up as hand_over
 from shardstream.streaming.catch_up import HAND_OVER, REWIND_TO, catch_up, hand_over_checkpoints, rewind, take_over
 from shardstream.streaming.ingest import table_rows
 from shardstream.streaming.jobs import run_available
@@ -66,6 +68,15 @@ def test_new_queries_go_on_where_checkpoints_end(spark, small_dir):
         take_over(spark, small_dir, "checkout-events", "{}", "/none", "/none")
 
 
+def test_new_queries_run_side_by_side(spark, small_dir, monkeypatch):
+    rows = [(name, "checkout-events", '{"metadata": {}}') for name in "ab"]
+    old = spark.createDataFrame(rows, "checkpoint string, streamName string, doc string")
+    monkeypatch.setattr(hand_over, "migrate_checkpoint_positions", lambda *_: old)
+    both = threading.Barrier(2, timeout=60)  # passed only by two at a time
+    monkeypatch.setattr(hand_over, "run_available", lambda writer: both.wait())
+    assert hand_over_checkpoints(spark, small_dir).isEmpty()
+
+
 def test_rewound_streams_read_what_a_time_selects(spark, small_dir, tmp_path):
     log, listing = tables.records(spark, small_dir), tables.listing(spark, small_dir)
     folder, base = f"{tmp_path}/in", f"{tmp_path}/out"
