@@ -95,3 +95,19 @@ def test_batch_in_three_parts_is_written_whole_and_once(spark, small_dir, tmp_pa
     user = unpack(spark.read.parquet(f"{tmp_path}/out").select(*RECORDS_SCHEMA.names)).collect()
     assert sorted(bytes(r.data).decode() for r in user) == sorted(f"{b} {i} 1" for b in (1, 2) for i in range(30))
     assert len({(r.shardId, r.sequenceNumber, r.subSequenceNumber) for r in user}) == 60
+
+
+def _numbered_batches(spark, path, batches):
+    schema = "batch long, i long, streamName string, partitionKey string, data binary"
+    rows = [(b, i, "checkout-events", f"key {i}", bytearray(f"{b} {i}".encode())) for b in batches for i in range(5)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    return spark.readStream.schema(schema)
+
+
+def test_files_do_not_grow_with_the_batch_ids_of_a_micro_batch(spark, small_dir, tmp_path):
+    source = _numbered_batches(spark, f"{tmp_path}/in", range(100)).parquet(f"{tmp_path}/in")
+    writer = write_stream(source, f"{tmp_path}/out", tables.listing(spark, small_dir), f"{tmp_path}/run", batch_col="batch", row_id_col="i")
+    jobs.run_available(writer)
+    assert unpack(spark.read.parquet(f"{tmp_path}/out").select(*RECORDS_SCHEMA.names)).count() == 500
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list(tmp_path.glob("out/*=*/**/*.parquet"))) <= 2 * tasks  # frames, and rows too large for one
