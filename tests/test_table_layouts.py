@@ -111,3 +111,21 @@ def test_files_do_not_grow_with_the_batch_ids_of_a_micro_batch(spark, small_dir,
     assert unpack(spark.read.parquet(f"{tmp_path}/out").select(*RECORDS_SCHEMA.names)).count() == 500
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(list(tmp_path.glob("out/*=*/**/*.parquet"))) <= 2 * tasks  # frames, and rows too large for one
+
+
+def test_write_stopped_before_its_ledger_entry_is_replaced(spark, small_dir, tmp_path):
+    """A query with a new checkpoint and smaller micro-batches takes over from one that stopped there."""
+    _numbered_batches(spark, f"{tmp_path}/in", range(3))
+    source = _numbered_batches(spark, f"{tmp_path}/in", range(3, 6))
+
+    def run(checkpoint, files):
+        rows = source.option("maxFilesPerTrigger", files).parquet(f"{tmp_path}/in")
+        options = {"batch_col": "batch", "row_id_col": "i", "writer": "w"}
+        jobs.run_available(write_stream(rows, f"{tmp_path}/out", tables.listing(spark, small_dir), f"{tmp_path}/{checkpoint}", **options))
+
+    run("first", 2)
+    os.rename(f"{tmp_path}/out/_written_batches", f"{tmp_path}/never_written")
+    for checkpoint in ("second", "third"):
+        run(checkpoint, 1)
+        user = unpack(spark.read.parquet(f"{tmp_path}/out").select(*RECORDS_SCHEMA.names)).collect()
+        assert sorted(bytes(r.data).decode() for r in user) == [f"{b} {i}" for b in range(6) for i in range(5)]
